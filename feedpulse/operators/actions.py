@@ -21,8 +21,12 @@ def first_per_key(df: DataFrame, keys: list[str], order: list) -> DataFrame:
 
 
 def valid_feed_rows(feed: DataFrame, max_delay_days: int = 7) -> DataFrame:
-    """Valid feed rows, every copy kept, with normalised labels and the event day."""
+    """Valid feed rows, every copy kept, with normalised labels and the event day.
+
+    ``os`` becomes Android/iOS/NULL; ``os_raw`` keeps the delivered text.
+    """
     return (feed.filter(feed_action_valid(max_delay_days))
+            .withColumn("os_raw", F.col("os"))
             .withColumn("action", norm_label("action"))
             .withColumn("os", canonical_os("os"))
             .withColumn("day", utc_day("event_time")))
