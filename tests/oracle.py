@@ -27,8 +27,8 @@ def _norm(df: pd.DataFrame) -> pd.DataFrame:
         s = out[c]
         if isinstance(s.dtype, pd.DatetimeTZDtype):
             out[c] = s.dt.tz_convert("UTC").dt.tz_localize(None)
-        elif s.dtype == object:
-            out[c] = s.map(lambda v: v if not isinstance(v, float) or not math.isnan(v) else None)
+        else:
+            out[c] = s.astype(object).map(lambda v: None if _missing(v) else v)
     for c in out.columns:
         if pd.api.types.is_datetime64_any_dtype(out[c]):
             out[c] = out[c].astype("datetime64[us]").astype(str).where(out[c].notna(), None)
@@ -38,6 +38,12 @@ def _norm(df: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
+def _missing(v) -> bool:
+    if v is None or v is pd.NA or v is pd.NaT:
+        return True
+    return isinstance(v, float) and math.isnan(v)
+
+
 def assert_same(actual: pd.DataFrame, expected: pd.DataFrame, rel: float = 1e-6) -> None:
     """Equal as multisets of rows, floats to a relative tolerance."""
     assert list(actual.columns) == list(expected.columns), (list(actual.columns), list(expected.columns))
@@ -50,8 +56,8 @@ def assert_same(actual: pd.DataFrame, expected: pd.DataFrame, rel: float = 1e-6)
     e = e.sort_values(keys, na_position="first", key=lambda s: s.astype(str)).reset_index(drop=True)
     for c in a.columns:
         for i, (x, y) in enumerate(zip(a[c], e[c])):
-            xn = x is None or (isinstance(x, float) and math.isnan(x))
-            yn = y is None or (isinstance(y, float) and math.isnan(y))
+            xn = _missing(x)
+            yn = _missing(y)
             if xn or yn:
                 assert xn and yn, (c, i, x, y, a.iloc[i].to_dict())
             elif isinstance(x, float) or isinstance(y, float):
