@@ -16,19 +16,20 @@ from pyspark.sql import functions as F
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
-def global_positions(df: DataFrame, keys: list[str], value: str) -> tuple[DataFrame, DataFrame]:
-    """Rows of (keys, value, _pos) with the position in the sorted order, and per
-    group (keys, _first, _n): the position of its first row and its size."""
-    ordered = df.select(*keys, value).orderBy(*keys, value)
+def global_positions(df: DataFrame, keys: list[str], value: str,
+                     carry: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """Rows of (keys, value, carry, _pos) with the position in the sorted order, and
+    per group (keys, _first, _n): the position of its first row and its size."""
+    ordered = df.select(*keys, value, *carry).orderBy(*keys, value)
     tagged = ordered.withColumn("_mid", F.monotonically_increasing_id()).select(
-        *keys, value,
+        *keys, value, *carry,
         F.shiftright("_mid", _LOCAL_BITS).alias("_part"),
         F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)).alias("_local"))
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     placed = tagged.join(F.broadcast(offsets), "_part").select(
-        *keys, value, (F.col("_offset") + F.col("_local")).alias("_pos"))
+        *keys, value, *carry, (F.col("_offset") + F.col("_local")).alias("_pos"))
     groups = placed.groupBy(*keys).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
     return placed, groups
 
