@@ -42,9 +42,12 @@ def work_dir(spark: SparkSession, name: str, base: str | None = None) -> str:
     """A fresh folder for a job's own tables and streaming checkpoints.
 
     It lies below ``base`` when given, else below the shared checkpoint folder of
-    the cluster, so every executor sees it. A machine-local folder is never used.
+    the cluster (or, when none is set, the SQL warehouse folder), so every
+    executor sees it. A machine-local temporary folder is never used.
     """
     root = base or checkpoint_dir(spark)
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
         raise ValueError(
             "no output folder: pass one or set spark.checkpoint.dir to a shared folder")
