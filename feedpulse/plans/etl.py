@@ -18,7 +18,7 @@ from feedpulse.functions.columns import (
 from feedpulse.operators.actions import CLEAN_ACTIONS_CTE, clean_actions, first_per_key
 from feedpulse.operators.calendar import as_date, resolve_range, utc_timestamp
 from feedpulse.session import work_dir
-from feedpulse.sources.collector import parse_collector_lines
+from feedpulse.sources.collector import COLLECTOR_PARSED_CTE, parse_collector_lines
 from feedpulse.sources.store import (
     partition_counts, read_partitions, read_small, write_partitions, write_small)
 from feedpulse.sources.tables import SCHEMAS, Tables
@@ -372,3 +372,17 @@ SELECT day, dimension, dimension_value, count(*) AS users,
        CAST(sum(users_sent) AS BIGINT) AS users_sent, CAST(sum(users_received) AS BIGINT) AS users_received
 FROM l GROUP BY 1, 2, 3
 """
+
+
+INGEST_COLLECTOR_LINES_SQL = f"""
+WITH {COLLECTOR_PARSED_CTE.strip()},
+g AS (SELECT line_id, received_at, json_extract(line, '$.id')::BIGINT AS action_id,
+             json_extract(line, '$.uid')::BIGINT AS user_id, json_extract(line, '$.post')::BIGINT AS post_id,
+             lower(trim(json_extract_string(line, '$.act'))) AS action, json_extract_string(line, '$.ts') AS ts
+      FROM p WHERE reason IS NULL
+      QUALIFY row_number() OVER (PARTITION BY json_extract(line, '$.id')::BIGINT ORDER BY received_at, line_id) = 1),
+t AS (SELECT *, CASE WHEN regexp_matches(ts, '^\\d{{1,15}}$') THEN make_timestamptz(ts::BIGINT * 1000)
+                     ELSE date_trunc('millisecond', ts::TIMESTAMPTZ) END AS event_time FROM g)
+SELECT action_id, user_id, post_id, action, event_time, received_at, line_id,
+       CAST(timezone('UTC', event_time) AS DATE) AS day FROM t
+"""
