@@ -1,0 +1,54 @@
+"""A HyperLogLog distinct-count estimate that does not depend on partitioning.
+
+Spark's sketch aggregates switch estimators depending on how partial sketches
+are merged, so the same users can give slightly different estimates when the
+data is split differently. Here the sketch is its register table: register
+index = top ``p`` bits of ``xxhash64(value)``, register value = position of the
+first 1-bit of the remaining bits, kept with ``max``. A max is order-free and
+ignores repeats, so the estimate depends only on the set of values, and register
+tables of several groups merge by another max. Standard error is about
+1.04 / sqrt(2^p) (0.8% for p = 14).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def _bit_length(x: Column) -> Column:
+    """Number of significant bits of a positive long below 2^52, exactly (powers of two
+    below 2^53 are exact doubles, so the log2 estimate is corrected by comparison)."""
+    b = F.floor(F.log2(x)).cast("int")
+    b = F.when(F.pow(F.lit(2.0), b) > x, b - 1).otherwise(b)
+    b = F.when(F.pow(F.lit(2.0), b + 1) <= x, b + 1).otherwise(b)
+    return b + 1
+
+
+def registers(df: DataFrame, keys: list[str], value: str, p: int = 14) -> DataFrame:
+    """(keys, idx, rank): the register table of ``value`` per group of ``keys``."""
+    h = F.xxhash64(F.col(value))
+    rest_bits = 64 - p
+    idx = F.shiftrightunsigned(h, rest_bits)
+    rest = h.bitwiseAND(F.lit((1 << rest_bits) - 1))
+    rank = F.when(rest == 0, F.lit(rest_bits + 1)).otherwise(rest_bits - _bit_length(rest) + 1)
+    return (df.filter(F.col(value).isNotNull())
+            .groupBy(*keys, idx.alias("idx")).agg(F.max(rank).alias("rank")))
+
+
+def merge(regs: DataFrame, keys: list[str]) -> DataFrame:
+    """Register table of the union of the groups that share ``keys``."""
+    return regs.groupBy(*keys, "idx").agg(F.max("rank").alias("rank"))
+
+
+def estimate(regs: DataFrame, keys: list[str], p: int = 14, name: str = "estimate") -> DataFrame:
+    """HyperLogLog estimate per group, with linear counting for small sets."""
+    m = float(1 << p)
+    alpha = 0.7213 / (1 + 1.079 / m)
+    per = regs.groupBy(*keys).agg(F.count(F.lit(1)).alias("_used"),
+                                  F.sum(F.pow(F.lit(2.0), -F.col("rank"))).alias("_z"))
+    empty = F.lit(m) - F.col("_used")
+    raw = F.lit(alpha * m * m) / (F.col("_z") + empty)
+    small = F.lit(m) * F.log(F.lit(m) / empty)
+    est = F.when((raw <= 2.5 * m) & (empty > 0), small).otherwise(raw)
+    return per.select(*keys, F.round(est).cast("bigint").alias(name))

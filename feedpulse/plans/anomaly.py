@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from feedpulse.functions.columns import safe_div, slice_label
 from feedpulse.operators.actions import CLEAN_ACTIONS_CTE, clean_actions, valid_feed_rows
 from feedpulse.operators.calendar import bucket_start, resolve_range, utc_timestamp
+from feedpulse.operators import sketches
 from feedpulse.operators.detectors import alert_incidents, detect_iqr, detect_seasonal, detect_sigma
 from feedpulse.sources.tables import Tables
 
@@ -205,19 +206,19 @@ def alert_check_job(spark: SparkSession, base: str, start=None, end=None,
 
 # --------------------------------------------------------- approximate
 
-def approx_daily_uniques(feed_rows: DataFrame, lg_k: int = 14) -> DataFrame:
+def approx_daily_uniques(feed_rows: DataFrame, p: int = 14) -> DataFrame:
     """HyperLogLog estimate of distinct users per day and os, plus ``all``.
 
-    Sketches are built per (day, os) and merged for the day total, so the log is
-    read once and only sketches are shuffled. With lg_k 14 the relative error is
-    about 0.8%; copies of a row never change a sketch.
+    The log is read once into register tables per (day, os); the ``all`` row
+    merges those tables, so only registers are shuffled. The estimate depends
+    only on the set of users (about 0.8% standard error with p = 14): copies
+    of a row and the way the data is split never change it.
     """
-    per_os = (feed_rows.groupBy("day", slice_label("os_raw").alias("os"))
-              .agg(F.hll_sketch_agg("user_id", lg_k).alias("sk")))
-    total = per_os.groupBy("day").agg(F.hll_union_agg("sk").alias("sk")).select(
-        "day", F.lit("all").alias("os"), "sk")
-    return per_os.unionByName(total).select(
-        "day", "os", F.hll_sketch_estimate("sk").cast("bigint").alias("users_est"))
+    keyed = feed_rows.select("day", slice_label("os_raw").alias("os"), "user_id")
+    per_os = sketches.registers(keyed, ["day", "os"], "user_id", p)
+    total = sketches.merge(per_os, ["day"]).withColumn("os", F.lit("all"))
+    regs = per_os.unionByName(total)
+    return sketches.estimate(regs, ["day", "os"], p, "users_est")
 
 
 def approx_daily_uniques_job(spark: SparkSession, base: str) -> DataFrame:
