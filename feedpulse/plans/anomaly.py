@@ -12,13 +12,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedpulse.functions.columns import safe_div, slice_label
 from feedpulse.operators.actions import CLEAN_ACTIONS_CTE, clean_actions, valid_feed_rows
 from feedpulse.operators.calendar import bucket_start, resolve_range, utc_timestamp
 from feedpulse.operators import sketches
 from feedpulse.operators.detectors import alert_incidents, detect_iqr, detect_seasonal, detect_sigma
-from feedpulse.sources.tables import Tables
+from feedpulse.sources.tables import Tables, literal_table
 
 FEED_METRICS = ("feed_users", "views", "likes", "ctr")
 MESSAGE_METRICS = ("msg_users", "messages")
@@ -165,33 +166,84 @@ def alert_drilldown_job(spark: SparkSession, base: str, start=None, end=None,
 
 # ------------------------------------------------------------- alert job
 
-DETECTORS = {"sigma": detect_sigma, "iqr": detect_iqr, "seasonal": detect_seasonal}
+def _by_lookback(values: dict[int, F.Column]) -> F.Column:
+    """Pick, per row, the expression computed for that row's rule lookback."""
+    out = None
+    for lookback, expr in values.items():
+        cond = F.col("lookback") == lookback
+        out = F.when(cond, expr) if out is None else out.when(cond, expr)
+    return out
+
+
+def score_rules(scoped: DataFrame, row_lookbacks: list[int], day_lookbacks: list[int]) -> DataFrame:
+    """Bounds of every rule's buckets in one pass over the series.
+
+    ``scoped`` has (rule_id, detector, lookback, k, slice, bucket, value). For
+    each distinct lookback the rules use, built-in window aggregates over the
+    previous buckets (or the same clock time on previous days) are computed in
+    the same window operators, and every row keeps those of its own rule.
+    """
+    day_no = F.floor(F.unix_seconds("bucket") / F.lit(86400))
+    s = (scoped.withColumn("_day", day_no)
+         .withColumn("_clock", F.unix_seconds("bucket") - day_no * 86400))
+    by_rows = Window.partitionBy("rule_id", "slice").orderBy("bucket")
+    by_days = Window.partitionBy("rule_id", "slice", "_clock").orderBy("_day")
+    quart = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
+    rows_w = {n: by_rows.rowsBetween(-n, -1) for n in row_lookbacks}
+    days_w = {n: by_days.rangeBetween(-n, -1) for n in day_lookbacks}
+    s = s.select(
+        "*",
+        _by_lookback({n: F.count("value").over(w) for n, w in rows_w.items()}).alias("_n"),
+        _by_lookback({n: F.avg("value").over(w) for n, w in rows_w.items()}).alias("_mean"),
+        _by_lookback({n: F.stddev_samp("value").over(w) for n, w in rows_w.items()}).alias("_sd"),
+        _by_lookback({n: F.percentile("value", quart).over(w) for n, w in rows_w.items()}).alias("_q"),
+        _by_lookback({n: F.count("value").over(w) for n, w in days_w.items()}).alias("_dn"),
+        _by_lookback({n: F.percentile("value", F.lit(0.5)).over(w) for n, w in days_w.items()}).alias("_med"))
+    det, k, L = F.col("detector"), F.col("k"), F.col("lookback")
+    full = F.when(det == "seasonal", F.col("_dn") == L).otherwise(F.col("_n") == L)
+    q1, q3, med = F.col("_q")[0], F.col("_q")[2], F.col("_med")
+    lower = (F.when(~full, None).when(det == "sigma", F.col("_mean") - k * F.col("_sd"))
+             .when(det == "iqr", q1 - k * (q3 - q1)).when(det == "seasonal", med - k * F.abs(med)))
+    upper = (F.when(~full, None).when(det == "sigma", F.col("_mean") + k * F.col("_sd"))
+             .when(det == "iqr", q3 + k * (q3 - q1)).when(det == "seasonal", med + k * F.abs(med)))
+    return s.select("rule_id", "slice", "bucket", "value", lower.alias("lower"), upper.alias("upper"))
+
+
+RULE_SCHEMA = T.StructType([
+    T.StructField("rule_id", T.IntegerType()), T.StructField("cfg", T.IntegerType()),
+    T.StructField("metric", T.StringType()), T.StructField("detector", T.StringType()),
+    T.StructField("lookback", T.IntegerType()), T.StructField("k", T.DoubleType()),
+    T.StructField("channel", T.StringType())])
 
 
 def alert_check(actions: DataFrame, messages: DataFrame, rules: list, start, end) -> DataFrame:
     """Breaching buckets of every enabled rule over [start, end).
 
-    ``rules`` are rows of the rule table (a small, fixed configuration table).
+    ``rules`` are rows of the rule table, a small fixed configuration table. The
+    logs are aggregated once for all (bucket width, slicing) pairs the rules
+    use, and all rules are scored in one pass over that series.
     """
+    spark = actions.sparkSession
     rules = [r for r in rules if r["enabled"]]
     configs = sorted({(int(r["bucket_minutes"]), r["slice_by"]) for r in rules},
                      key=lambda c: (c[0], c[1] or ""))
     if not rules:
-        return actions.sparkSession.createDataFrame(
+        return spark.createDataFrame(
             [], "rule_id int, slice_value string, bucket_start timestamp, value double, "
                 "lower double, upper double, channel string")
+    table = literal_table(spark, [
+        (int(r["rule_id"]), configs.index((int(r["bucket_minutes"]), r["slice_by"])), r["metric"],
+         r["detector"], int(r["lookback"]), float(r["k"]), r["channel"]) for r in rules], RULE_SCHEMA)
     series = series_for_configs(actions, messages, start, end, configs)
-    out = None
-    for r in rules:
-        cfg = configs.index((int(r["bucket_minutes"]), r["slice_by"]))
-        s = series.filter((F.col("cfg") == cfg) & (F.col("metric") == r["metric"])).drop("cfg")
-        scored = DETECTORS[r["detector"]](s, int(r["lookback"]), float(r["k"]))
-        hits = scored.filter(F.col("is_anomaly")).select(
-            F.lit(r["rule_id"]).cast("int").alias("rule_id"), F.col("slice").alias("slice_value"),
-            F.col("bucket").alias("bucket_start"), "value", "lower", "upper",
-            F.lit(r["channel"]).alias("channel"))
-        out = hits if out is None else out.unionByName(hits)
-    return out
+    scoped = series.join(F.broadcast(table), ["cfg", "metric"])
+    row_lookbacks = sorted({int(r["lookback"]) for r in rules if r["detector"] != "seasonal"}) or [1]
+    day_lookbacks = sorted({int(r["lookback"]) for r in rules if r["detector"] == "seasonal"}) or [1]
+    scored = score_rules(scoped, row_lookbacks, day_lookbacks)
+    hits = scored.filter((F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper")))
+    channels = table.select("rule_id", "channel")
+    return hits.join(F.broadcast(channels), "rule_id").select(
+        "rule_id", F.col("slice").alias("slice_value"), F.col("bucket").alias("bucket_start"), "value",
+        "lower", "upper", "channel")
 
 
 def alert_check_job(spark: SparkSession, base: str, start=None, end=None,
