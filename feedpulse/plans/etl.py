@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +26,9 @@ from feedpulse.sources.tables import SCHEMAS, Tables
 FEED_COLUMNS = ["action_id", "user_id", "post_id", "action", "event_time", "received_at", "os",
                 "source", "app_version"]
 CLEAN_SCHEMA = T.StructType(SCHEMAS["feed_actions"].fields + [T.StructField("day", T.DateType())])
+STORED_ROWS_SCHEMA = T.StructType(SCHEMAS["feed_actions"].fields + [
+    T.StructField("reason", T.StringType()), T.StructField("kind", T.StringType()),
+    T.StructField("day", T.DateType())])
 
 
 # ------------------------------------------------------------ clean feed
@@ -41,6 +44,21 @@ def reject_reason(max_delay_days: int = 7) -> F.Column:
             .when(~clock_ok(e, r, max_delay_days), "too_old"))
 
 
+def mark_feed_rows(feed: DataFrame, max_delay_days: int = 7) -> DataFrame:
+    """Every raw row with its reject ``reason``, whether it is its action's kept
+    row (``_keep``) and whether its action has any usable row (``_has_ok``).
+
+    One window over each action_id (usable rows first, then by arrival) decides
+    both, so cleaning is a single shuffle of the log.
+    """
+    ok = F.col("reason").isNull()
+    per_action = Window.partitionBy("action_id")
+    first = per_action.orderBy(ok.desc(), F.col("received_at"))
+    return (feed.withColumn("reason", reject_reason(max_delay_days))
+            .withColumn("_keep", ok & (F.row_number().over(first) == 1))
+            .withColumn("_has_ok", F.max(ok.cast("int")).over(per_action) == 1))
+
+
 def clean_feed_actions(feed: DataFrame, max_delay_days: int = 7) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(clean, rejects, stats) of a raw feed delivery log.
 
@@ -48,34 +66,48 @@ def clean_feed_actions(feed: DataFrame, max_delay_days: int = 7) -> tuple[DataFr
     rejects: unusable rows of action ids that kept no row, with a reason.
     stats: one row with input rows, clean rows, rejects and dropped repeats.
     """
-    marked = feed.withColumn("reason", reject_reason(max_delay_days))
-    usable = marked.filter(F.col("reason").isNull()).drop("reason")
-    clean = (first_per_key(usable, ["action_id"], [F.col("received_at")])
-             .select("action_id", "user_id", "post_id", norm_label("action").alias("action"), "event_time",
-                     "received_at", canonical_os("os").alias("os"), "source", "app_version",
-                     utc_day("event_time").alias("day")))
-    kept_ids = usable.select("action_id").distinct()
-    rejects = marked.filter(F.col("reason").isNotNull()).join(kept_ids, "action_id", "left_anti")
-    one, none = F.lit(1), F.lit(0)
-    tally = (marked.select(one.alias("r"), none.alias("c"), none.alias("j"))
-             .unionByName(clean.select(none.alias("r"), one.alias("c"), none.alias("j")))
-             .unionByName(rejects.select(none.alias("r"), none.alias("c"), one.alias("j"))))
-    stats = (tally.agg(F.sum("r").alias("rows"), F.sum("c").alias("clean"), F.sum("j").alias("rejected"))
-             .select(*[F.coalesce(F.col(c), none).cast("bigint").alias(c) for c in ("rows", "clean", "rejected")])
-             .withColumn("repeats", F.col("rows") - F.col("clean") - F.col("rejected")))
+    marked = mark_feed_rows(feed, max_delay_days)
+    clean = marked.filter("_keep").select(
+        "action_id", "user_id", "post_id", norm_label("action").alias("action"), "event_time",
+        "received_at", canonical_os("os").alias("os"), "source", "app_version",
+        utc_day("event_time").alias("day"))
+    rejects = marked.filter(~F.col("_has_ok")).drop("_keep", "_has_ok")
+    kind = F.when(F.col("_keep"), "clean").when(~F.col("_has_ok"), "rejected").otherwise("repeat")
+    stats = (marked.groupBy().agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(kind == "clean").alias("clean"),
+        F.count_if(kind == "rejected").alias("rejected"), F.count_if(kind == "repeat").alias("repeats")))
     return clean, rejects, stats
 
 
 def clean_feed_actions_job(spark: SparkSession, base: str, out: str | None = None,
                            max_delay_days: int = 7) -> DataFrame:
-    """Clean the feed log into ``out``/clean (by day) with ``out``/rejects and ``out``/stats."""
+    """Clean the feed log in one pass into ``out``/rows, partitioned by kind and day.
+
+    ``out``/rows/kind=clean is the clean table (partitioned by day) and
+    ``out``/rows/kind=rejected holds rejected rows as delivered with their
+    reason; ``out``/stats has the row accounting. Returns the clean table.
+    """
     out = out or work_dir(spark, "clean_feed_actions")
-    clean, rejects, stats = clean_feed_actions(Tables(spark, base).feed_actions, max_delay_days)
-    write_partitions(clean, f"{out}/clean")
-    write_partitions(rejects.withColumn("received_day", utc_day("received_at")), f"{out}/rejects",
-                     "received_day")
-    stats.write.mode("overwrite").parquet(f"{out}/stats")
-    return read_partitions(spark, f"{out}/clean", CLEAN_SCHEMA).select(*FEED_COLUMNS, "day")
+    feed = Tables(spark, base).feed_actions
+    marked = mark_feed_rows(feed, max_delay_days)
+    keep = F.col("_keep")
+    rows = marked.filter(keep | ~F.col("_has_ok")).select(
+        F.when(keep, "clean").otherwise("rejected").alias("kind"),
+        "action_id", "user_id", "post_id",
+        F.when(keep, norm_label("action")).otherwise(F.col("action")).alias("action"),
+        "event_time", "received_at",
+        F.when(keep, canonical_os("os")).otherwise(F.col("os")).alias("os"),
+        "source", "app_version", "reason", utc_day("event_time").alias("day"))
+    write_partitions(rows, f"{out}/rows", ["kind", "day"])
+    clean = read_partitions(spark, f"{out}/rows/kind=clean", CLEAN_SCHEMA)
+    stored = read_partitions(spark, f"{out}/rows", STORED_ROWS_SCHEMA)
+    counts = {r["kind"]: r["n"] for r in stored.groupBy("kind").agg(F.count(F.lit(1)).alias("n")).collect()}
+    total = feed.count()
+    n_clean, n_rejected = counts.get("clean", 0), counts.get("rejected", 0)
+    spark.createDataFrame([(total, n_clean, n_rejected, total - n_clean - n_rejected)],
+                          "rows bigint, clean bigint, rejected bigint, repeats bigint") \
+        .write.mode("overwrite").parquet(f"{out}/stats")
+    return clean.select(*FEED_COLUMNS, "day")
 
 
 CLEAN_FEED_ACTIONS_SQL = f"""

@@ -74,10 +74,10 @@ def ingestion_lag_report(feed: DataFrame) -> DataFrame:
     delay = (F.unix_micros("received_at") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
     rows = first.select(utc_day("event_time").alias("day"), slice_label("os").alias("os"),
                         delay.alias("delay"))
-    stats = rows.groupBy("day", "os").agg(F.max("delay").alias("max_delay"),
-                                          F.avg((F.col("delay") > 3600).cast("double")).alias("late_share"))
-    pct = exact_percentiles(rows, ["day", "os"], "delay", {"p50": 0.5, "p95": 0.95, "p99": 0.99})
-    return pct.join(stats, ["day", "os"]).select(
+    pct = exact_percentiles(rows, ["day", "os"], "delay", {"p50": 0.5, "p95": 0.95, "p99": 0.99},
+                            extra=(F.max("delay").alias("max_delay"),
+                                   F.avg((F.col("delay") > 3600).cast("double")).alias("late_share")))
+    return pct.select(
         "day", "os", F.col("_n").alias("actions"), "p50", "p95", "p99", "max_delay", "late_share")
 
 

@@ -330,15 +330,24 @@ FROM cal LEFT JOIN ua USING (day) LEFT JOIN ms USING (day) LEFT JOIN nu USING (d
 
 # ------------------------------------------------------ segment rollup (geo)
 
-def segment_rollup_breakdown(actions: DataFrame, users: DataFrame, start, end) -> DataFrame:
+def _in_days(df: DataFrame, start, end) -> DataFrame:
+    """Rows of days [start, end); an open end keeps everything on that side."""
+    if start is not None:
+        df = df.filter(F.col("day") >= F.lit(as_date(start)))
+    if end is not None:
+        df = df.filter(F.col("day") < F.lit(as_date(end)))
+    return df
+
+
+def segment_rollup_breakdown(actions: DataFrame, users: DataFrame, start=None, end=None) -> DataFrame:
     """Views by country and city with subtotals, share of parent and rank in parent.
 
     Actions are first reduced to one row per user, so the join with the user
-    dimension is one-to-one and a very active user cannot skew it.
+    dimension is one-to-one and a very active user cannot skew it. A parent's
+    views equal the sum over its children, so share and rank come from one
+    window over the rolled-up rows instead of a self-join.
     """
-    s, e = as_date(start), as_date(end)
-    per_user = (actions.filter((F.col("day") >= F.lit(s)) & (F.col("day") < F.lit(e)))
-                .groupBy("user_id").agg(*_views_likes()))
+    per_user = _in_days(actions, start, end).groupBy("user_id").agg(*_views_likes())
     geo = users.select("user_id", slice_label("country").alias("country"),
                        slice_label("city").alias("city"))
     rows = (per_user.join(geo, "user_id", "left")
@@ -353,27 +362,21 @@ def segment_rollup_breakdown(actions: DataFrame, users: DataFrame, start, end) -
                       F.when(F.col("gid") == 3, "all").otherwise(F.col("country")).alias("country"),
                       F.when(F.col("gid") >= 1, "all").otherwise(F.col("city")).alias("city"),
                       "users", "views", "likes")
-    parent_key = F.when(F.col("level") == 2, F.col("country")).otherwise(F.lit(""))
-    t = t.withColumn("pkey", parent_key)
+    t = t.withColumn("pkey", F.when(F.col("level") == 2, F.col("country")).otherwise(F.lit("")))
     name = F.when(F.col("level") == 2, F.col("city")).otherwise(F.col("country"))
-    ranked = Window.partitionBy("level", "pkey").orderBy(F.desc("views"), name.asc())
-    parents = t.filter("level < 2").select(
-        (F.col("level") + 1).alias("plevel"),
-        F.when(F.col("level") == 1, F.col("country")).otherwise(F.lit("")).alias("ppkey"),
-        F.col("views").alias("parent_views"))
-    out = t.join(parents, (F.col("plevel") == F.col("level")) & (F.col("ppkey") == F.col("pkey")), "left")
-    return out.select(
+    siblings = Window.partitionBy("level", "pkey")
+    ranked = siblings.orderBy(F.desc("views"), name.asc())
+    return t.select(
         "level", "country", "city", "users", "views", "likes",
         safe_div(F.col("likes"), F.col("views")).alias("ctr"),
-        F.when(F.col("level") > 0, safe_div(F.col("views"), F.col("parent_views"))).alias("share"),
+        F.when(F.col("level") > 0, safe_div(F.col("views"), F.sum("views").over(siblings))).alias("share"),
         F.when(F.col("level") == 0, F.lit(1)).otherwise(F.row_number().over(ranked)).cast("int").alias("rank"))
 
 
 def segment_rollup_breakdown_job(spark: SparkSession, base: str, start=None, end=None) -> DataFrame:
+    """Whole log unless a day range is given."""
     t = Tables(spark, base)
-    feed = t.feed_actions
-    s, e = resolve_range(feed, start, end)
-    return segment_rollup_breakdown(clean_actions(feed), t.app_users, s, e)
+    return segment_rollup_breakdown(clean_actions(t.feed_actions), t.app_users, start, end)
 
 
 SEGMENT_ROLLUP_BREAKDOWN_SQL = f"""
@@ -448,11 +451,9 @@ FROM slots LEFT JOIN dd USING (weekday) LEFT JOIN ps USING (weekday, hour)
 
 # ------------------------------------------------------ CTR by demographics
 
-def ctr_by_demographics(actions: DataFrame, users: DataFrame, start, end) -> DataFrame:
+def ctr_by_demographics(actions: DataFrame, users: DataFrame, start=None, end=None) -> DataFrame:
     """Users, views, likes and CTR by gender, age band and os over [start, end)."""
-    s, e = as_date(start), as_date(end)
-    per_user = (actions.filter((F.col("day") >= F.lit(s)) & (F.col("day") < F.lit(e)))
-                .groupBy("user_id").agg(*_views_likes()))
+    per_user = _in_days(actions, start, end).groupBy("user_id").agg(*_views_likes())
     dims = users.select("user_id", slice_label("gender").alias("gender"),
                         age_band("age").alias("age_band"), slice_label("os").alias("os"))
     rows = per_user.join(dims, "user_id", "left").select(
@@ -466,10 +467,9 @@ def ctr_by_demographics(actions: DataFrame, users: DataFrame, start, end) -> Dat
 
 
 def ctr_by_demographics_job(spark: SparkSession, base: str, start=None, end=None) -> DataFrame:
+    """Whole log unless a day range is given."""
     t = Tables(spark, base)
-    feed = t.feed_actions
-    s, e = resolve_range(feed, start, end)
-    return ctr_by_demographics(clean_actions(feed), t.app_users, s, e)
+    return ctr_by_demographics(clean_actions(t.feed_actions), t.app_users, start, end)
 
 
 AGE_BAND_SQL = """CASE WHEN {a} IS NULL OR {a} < 13 OR {a} > 90 THEN 'unknown'

@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -52,3 +52,19 @@ def work_dir(spark: SparkSession, name: str, base: str | None = None) -> str:
         raise ValueError(
             "no output folder: pass one or set spark.checkpoint.dir to a shared folder")
     return os.path.join(root.rstrip("/"), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Compute ``df`` once and continue from the stored result.
+
+    Used where a plan reads the same intermediate several times and every read
+    must see identical rows (positions from a global sort, say). The result is a
+    reliable checkpoint in the cluster's checkpoint folder, or, when none is
+    configured, a Parquet table in a fresh work folder; never a machine-local copy.
+    """
+    spark = df.sparkSession
+    if checkpoint_dir(spark):
+        return df.checkpoint(eager=True)
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def write_partitions(df: DataFrame, path: str, partition: str = "day") -> None:
+def write_partitions(df: DataFrame, path: str, partition: str | list[str] = "day") -> None:
     """Replace the partitions of ``path`` present in ``df`` and keep all others."""
+    cols = [partition] if isinstance(partition, str) else list(partition)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition).parquet(path))
+     .partitionBy(*cols).parquet(path))
 
 
 def read_partitions(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
