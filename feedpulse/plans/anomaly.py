@@ -300,8 +300,8 @@ def approx_top_posts(actions: DataFrame, min_share: float = 0.01) -> DataFrame:
     """
     views = actions.filter(F.col("action") == "view")
     per_post = views.groupBy("day", "post_id").agg(F.count(F.lit(1)).alias("views_est"))
-    total = F.sum("views_est").over(Window.partitionBy("day"))
-    return (per_post.withColumn("_v", total)
+    totals = per_post.groupBy("day").agg(F.sum("views_est").alias("_v"))
+    return (per_post.join(totals, "day")
             .filter(F.col("views_est") >= F.lit(min_share) * F.col("_v"))
             .select("day", "post_id", "views_est", safe_div(F.col("views_est"), F.col("_v")).alias("share_est")))
 

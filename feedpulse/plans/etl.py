@@ -27,8 +27,10 @@ FEED_COLUMNS = ["action_id", "user_id", "post_id", "action", "event_time", "rece
                 "source", "app_version"]
 CLEAN_SCHEMA = T.StructType(SCHEMAS["feed_actions"].fields + [T.StructField("day", T.DateType())])
 STORED_ROWS_SCHEMA = T.StructType(SCHEMAS["feed_actions"].fields + [
-    T.StructField("reason", T.StringType()), T.StructField("kind", T.StringType()),
-    T.StructField("day", T.DateType())])
+    T.StructField("reason", T.StringType()), T.StructField("os_raw", T.StringType()),
+    T.StructField("kind", T.StringType()), T.StructField("day", T.DateType())])
+STORED_CLEAN_SCHEMA = T.StructType(SCHEMAS["feed_actions"].fields + [
+    T.StructField("os_raw", T.StringType()), T.StructField("day", T.DateType())])
 
 
 # ------------------------------------------------------------ clean feed
@@ -79,6 +81,30 @@ def clean_feed_actions(feed: DataFrame, max_delay_days: int = 7) -> tuple[DataFr
     return clean, rejects, stats
 
 
+def clean_and_rejected_rows(feed: DataFrame, max_delay_days: int = 7) -> DataFrame:
+    """Kept and rejected rows of a feed log in one frame with a ``kind`` column.
+
+    Kept rows have normalised labels; rejected rows stay as delivered with
+    their reason. ``os_raw`` keeps the delivered os text of every row.
+    """
+    marked = mark_feed_rows(feed, max_delay_days)
+    keep = F.col("_keep")
+    return marked.filter(keep | ~F.col("_has_ok")).select(
+        F.when(keep, "clean").otherwise("rejected").alias("kind"),
+        "action_id", "user_id", "post_id",
+        F.when(keep, norm_label("action")).otherwise(F.col("action")).alias("action"),
+        "event_time", "received_at",
+        F.when(keep, canonical_os("os")).otherwise(F.col("os")).alias("os"),
+        "source", "app_version", "reason", F.col("os").alias("os_raw"), utc_day("event_time").alias("day"))
+
+
+def write_clean_rows(spark: SparkSession, feed: DataFrame, out: str, max_delay_days: int = 7) -> DataFrame:
+    """Clean ``feed`` in one pass into ``out``/rows (partitioned by kind and day)
+    and return the stored clean table (day partitions, with ``os_raw``)."""
+    write_partitions(clean_and_rejected_rows(feed, max_delay_days), f"{out}/rows", ["kind", "day"])
+    return read_partitions(spark, f"{out}/rows/kind=clean", STORED_CLEAN_SCHEMA)
+
+
 def clean_feed_actions_job(spark: SparkSession, base: str, out: str | None = None,
                            max_delay_days: int = 7) -> DataFrame:
     """Clean the feed log in one pass into ``out``/rows, partitioned by kind and day.
@@ -89,17 +115,7 @@ def clean_feed_actions_job(spark: SparkSession, base: str, out: str | None = Non
     """
     out = out or work_dir(spark, "clean_feed_actions")
     feed = Tables(spark, base).feed_actions
-    marked = mark_feed_rows(feed, max_delay_days)
-    keep = F.col("_keep")
-    rows = marked.filter(keep | ~F.col("_has_ok")).select(
-        F.when(keep, "clean").otherwise("rejected").alias("kind"),
-        "action_id", "user_id", "post_id",
-        F.when(keep, norm_label("action")).otherwise(F.col("action")).alias("action"),
-        "event_time", "received_at",
-        F.when(keep, canonical_os("os")).otherwise(F.col("os")).alias("os"),
-        "source", "app_version", "reason", utc_day("event_time").alias("day"))
-    write_partitions(rows, f"{out}/rows", ["kind", "day"])
-    clean = read_partitions(spark, f"{out}/rows/kind=clean", CLEAN_SCHEMA)
+    clean = write_clean_rows(spark, feed, out, max_delay_days)
     stored = read_partitions(spark, f"{out}/rows", STORED_ROWS_SCHEMA)
     counts = {r["kind"]: r["n"] for r in stored.groupBy("kind").agg(F.count(F.lit(1)).alias("n")).collect()}
     total = feed.count()

@@ -14,34 +14,42 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.operators.actions import clean_actions
 from feedpulse.operators.calendar import as_date, resolve_range, utc_timestamp
 from feedpulse.plans.anomaly import alert_check
-from feedpulse.plans.etl import clean_feed_actions, etl_slice_mart, etl_user_day_metrics
+from feedpulse.plans.etl import STORED_CLEAN_SCHEMA, etl_slice_mart, etl_user_day_metrics, write_clean_rows
 from feedpulse.plans.reporting import daily_feed_report
 from feedpulse.session import work_dir
-from feedpulse.sources.store import read_small, write_partitions, write_small
+from feedpulse.sources.store import read_partitions, read_small, write_partitions, write_small
 from feedpulse.sources.tables import Tables
 
 STAGES = ("clean", "user_day", "mart", "report", "alerts")
 DEPENDS = {"clean": None, "user_day": "clean", "mart": "user_day", "report": "clean", "alerts": "clean"}
+ALERT_LOOKBACK_DAYS = 7
 
 
 def _stage_outputs(spark: SparkSession, t: Tables, day: dt.date, out: str) -> dict:
-    """Each stage as a function that writes its output and returns its row count."""
+    """Each stage as a function that writes its output and returns its row count.
+
+    Only the clean stage reads the raw feed: the rows whose event time falls in
+    [D - 7 days, D + 1 day), the look-back the report and the alerts need (the
+    filter reaches the Parquet scan). Later stages read the stored clean table.
+    """
     nxt = day + dt.timedelta(days=1)
-    feed = t.feed_actions
+    first = day - dt.timedelta(days=ALERT_LOOKBACK_DAYS)
     d = F.lit(day)
 
+    def clean_table() -> DataFrame:
+        stored = read_partitions(spark, f"{out}/clean/rows/kind=clean", STORED_CLEAN_SCHEMA)
+        return stored.filter((F.col("day") >= F.lit(first)) & (F.col("day") <= d))
+
     def clean():
-        rows, rejects, _ = clean_feed_actions(feed)
-        rows = rows.filter(F.col("day") == d)
-        write_partitions(rows, f"{out}/clean")
-        write_partitions(rejects.filter(F.to_date("received_at") == d).withColumn("day", d), f"{out}/rejects")
-        return spark.read.parquet(f"{out}/clean").filter(F.col("day") == d).count()
+        feed = t.feed_actions.filter((F.col("event_time") >= utc_timestamp(first))
+                                     & (F.col("event_time") < utc_timestamp(nxt)))
+        stored = write_clean_rows(spark, feed, f"{out}/clean")
+        return stored.filter(F.col("day") == d).count()
 
     def user_day():
-        rows = etl_user_day_metrics(clean_actions(feed), t.message_actions, t.app_users, day, nxt)
+        rows = etl_user_day_metrics(clean_table(), t.message_actions, t.app_users, day, nxt)
         write_partitions(rows, f"{out}/user_day")
         return spark.read.parquet(f"{out}/user_day").filter(F.col("day") == d).count()
 
@@ -51,13 +59,12 @@ def _stage_outputs(spark: SparkSession, t: Tables, day: dt.date, out: str) -> di
         return spark.read.parquet(f"{out}/mart").filter(F.col("day") == d).count()
 
     def report():
-        rows = daily_feed_report(spark, clean_actions(feed), day).withColumn("report_day", d)
+        rows = daily_feed_report(spark, clean_table(), day).withColumn("report_day", d)
         write_partitions(rows, f"{out}/report", "report_day")
         return spark.read.parquet(f"{out}/report").filter(F.col("report_day") == d).count()
 
     def alerts():
-        found = alert_check(clean_actions(feed), t.message_actions, t.alert_rules.collect(),
-                            day - dt.timedelta(days=7), nxt)
+        found = alert_check(clean_table(), t.message_actions, t.alert_rules.collect(), first, nxt)
         found = found.filter((F.col("bucket_start") >= utc_timestamp(day))
                              & (F.col("bucket_start") < utc_timestamp(nxt))).withColumn("day", d)
         write_partitions(found, f"{out}/alerts")

@@ -16,7 +16,9 @@ from pyspark.sql import types as T
 def write_partitions(df: DataFrame, path: str, partition: str | list[str] = "day") -> None:
     """Replace the partitions of ``path`` present in ``df`` and keep all others."""
     cols = [partition] if isinstance(partition, str) else list(partition)
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Rebalancing on the partition columns lets each task write few partitions
+    # (no tasks x days small files) while adaptive execution splits large days.
+    (df.hint("rebalance", *cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*cols).parquet(path))
 
 

@@ -188,3 +188,32 @@ def test_digest_text_format(spark, base):
                 str(Decimal(repr(v)).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP)) if m == "ctr" else str(int(v)))
             parts.append(f"{m}={val} (1d {pct(metrics[m][1]['rel_change'])}, 7d {pct(metrics[m][7]['rel_change'])})")
         assert text[day] == "; ".join(parts)
+
+
+def test_nightly_stages_match_standalone_jobs_and_rerun_is_stable(spark, base, scratch_dir):
+    from feedpulse.operators.calendar import utc_timestamp
+    from feedpulse.plans import anomaly, nightly
+    t = Tables(spark, base)
+    day = dt.date(2026, 3, 10)
+    out = os.path.join(scratch_dir, "nightly")
+    first = {r["stage"]: (r["rows"], r["status"]) for r in nightly.nightly_batch_run(spark, t, day, out).collect()}
+    actions = clean_actions(t.feed_actions)
+    nxt = day + dt.timedelta(days=1)
+    ud = etl.etl_user_day_metrics(actions, t.message_actions, t.app_users, day, nxt)
+    alerts = anomaly.alert_check(actions, t.message_actions, t.alert_rules.collect(), day - dt.timedelta(days=7), nxt)
+    expected = {
+        "clean": actions.filter(F.col("day") == F.lit(day)).count(),
+        "user_day": ud.count(),
+        "mart": etl.etl_slice_mart(ud).count(),
+        "report": 7,
+        "alerts": alerts.filter((F.col("bucket_start") >= utc_timestamp(day))
+                                & (F.col("bucket_start") < utc_timestamp(nxt))).count(),
+    }
+    assert first == {k: (v, "ok") for k, v in expected.items()}
+    stored = rows(spark.read.parquet(os.path.join(out, "mart")))
+    again = {r["stage"]: (r["rows"], r["status"]) for r in nightly.nightly_batch_run(spark, t, day, out).collect()}
+    assert again == first
+    assert rows(spark.read.parquet(os.path.join(out, "mart"))) == stored
+    resumed = {r["stage"]: (r["rows"], r["status"]) for r in
+               nightly.nightly_batch_run(spark, t, day, out, resume=True).collect()}
+    assert resumed == first
