@@ -12,6 +12,8 @@ where it left off. Two kinds of job:
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from feedpulse.operators.actions import first_per_key
 from feedpulse.plans.etl import CLEAN_SCHEMA, FEED_COLUMNS, reject_reason
 from feedpulse.plans.profiles import CURRENT_COLUMNS, current_profiles, latest_changes
 from feedpulse.session import prepare, work_dir
-from feedpulse.sources.store import read_small, write_small
+from feedpulse.sources.store import read_partitions, read_small, write_small
 from feedpulse.sources.tables import SCHEMAS, Tables
 
 
@@ -43,28 +45,35 @@ def _run(query) -> None:
 
 # ------------------------------------------------------------ feed ingest
 
-def ingest_feed_batch(batch: DataFrame, batch_id: int, target: str, rejects: str) -> None:
+def ingest_feed_batch(batch: DataFrame, batch_id: int, target: str, rejects: str,
+                      max_delay_days: int = 7) -> None:
     """Merge one micro-batch of raw feed rows into the clean day-partitioned table.
 
     Valid rows are reduced to one per action_id and only ids not yet stored are
-    appended, so a replayed batch adds nothing. Invalid rows go to the batch's
-    own reject folder, which a replay overwrites.
+    appended, so a replayed batch adds nothing. The stored ids are read only
+    from the day partitions within ``max_delay_days`` of the batch's event days
+    (partition pruning), so the check does not grow with the table's history.
+    Invalid rows go to the batch's own reject folder, which a replay overwrites.
     """
     spark = batch.sparkSession
-    marked = batch.withColumn("reason", reject_reason())
-    clean = (first_per_key(marked.filter(F.col("reason").isNull()), ["action_id"], [F.col("received_at")])
-             .select("action_id", "user_id", "post_id", norm_label("action").alias("action"), "event_time",
-                     "received_at", canonical_os("os").alias("os"), "source", "app_version",
-                     utc_day("event_time").alias("day")))
+    batch = batch.persist()
     try:
-        stored = spark.read.schema(CLEAN_SCHEMA).parquet(target).select("action_id")
-        clean = clean.join(stored, "action_id", "left_anti")
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-    clean.write.mode("append").partitionBy("day").parquet(target)
-    (marked.filter(F.col("reason").isNotNull()).write.mode("overwrite")
-     .parquet(f"{rejects}/batch={batch_id}"))
+        marked = batch.withColumn("reason", reject_reason(max_delay_days))
+        clean = (first_per_key(marked.filter(F.col("reason").isNull()), ["action_id"], [F.col("received_at")])
+                 .select("action_id", "user_id", "post_id", norm_label("action").alias("action"), "event_time",
+                         "received_at", canonical_os("os").alias("os"), "source", "app_version",
+                         utc_day("event_time").alias("day")))
+        span = clean.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
+        if span["lo"] is not None:
+            lo = span["lo"] - dt.timedelta(days=max_delay_days)
+            hi = span["hi"] + dt.timedelta(days=max_delay_days)
+            stored = read_partitions(spark, target, CLEAN_SCHEMA).filter(
+                (F.col("day") >= F.lit(lo)) & (F.col("day") <= F.lit(hi))).select("action_id")
+            clean.join(stored, "action_id", "left_anti").write.mode("append").partitionBy("day").parquet(target)
+        (marked.filter(F.col("reason").isNotNull()).write.mode("overwrite")
+         .parquet(f"{rejects}/batch={batch_id}"))
+    finally:
+        batch.unpersist()
 
 
 def stream_ingest_feed(spark: SparkSession, source: str, target: str, checkpoint: str,
