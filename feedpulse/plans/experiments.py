@@ -379,7 +379,7 @@ def ab_linearized_likes_test(units: DataFrame) -> DataFrame:
     """Welch test on likes - kappa * views, kappa the control arm's CTR."""
     k = units.filter(F.col("arm") == CONTROL).groupBy(F.lit(1).alias("_k")).agg(
         safe_div(F.sum("likes"), F.sum("views")).alias("kappa"))
-    s = units.withColumn("_k", F.lit(1)).join(k, "_k", "left").withColumn(
+    s = units.withColumn("_k", F.lit(1)).join(F.broadcast(k), "_k", "left").withColumn(
         "lin", F.col("likes") - F.col("kappa") * F.col("views"))
     m = s.groupBy("arm").agg(F.count(F.lit(1)).alias("n"), F.avg("lin").alias("mean"),
                              F.var_samp("lin").alias("var"))
@@ -428,6 +428,53 @@ def ab_metric_scorecard_job(spark: SparkSession, base: str, exp_id: int = DEFAUL
     return ab_metric_scorecard(units, alpha)
 
 
+def ab_cuped_test(units: DataFrame, pre_units: DataFrame, metric: str = "likes") -> DataFrame:
+    """Welch test of ``metric`` after CUPED adjustment with its pre-experiment value.
+
+    y' = y - theta * (x - mean(x)), with x the unit's same metric before the
+    experiment (0 when inactive) and theta = cov(y, x) / var(x) over all units.
+    The adjustment keeps each arm's expected mean and removes the part of the
+    variance explained by pre-period behaviour. ``variance_reduction`` is
+    1 - se(adjusted)^2 / se(raw)^2.
+    """
+    x = pre_units.select("user_id", F.col(metric).cast("double").alias("x"))
+    rows = (units.select("user_id", "arm", F.col(metric).cast("double").alias("y"))
+            .join(x, "user_id", "left").fillna(0.0, ["x"]))
+    # One row: broadcasting it keeps the units spread over all partitions.
+    fit = rows.groupBy(F.lit(1).alias("_k")).agg(
+        F.covar_samp("y", "x").alias("_c"), F.var_samp("x").alias("_v"), F.avg("x").alias("_mx"))
+    fit = fit.select("_k", F.when(F.col("_v") > 0, F.col("_c") / F.col("_v")).otherwise(F.lit(0.0)).alias("theta"),
+                     "_mx")
+    adj = (rows.withColumn("_k", F.lit(1)).join(F.broadcast(fit), "_k")
+           .withColumn("y_adj", F.col("y") - F.col("theta") * (F.col("x") - F.col("_mx"))))
+    m = adj.groupBy("arm").agg(F.count(F.lit(1)).alias("n"), F.avg("y_adj").alias("mean"),
+                               F.var_samp("y_adj").alias("var"), F.var_samp("y").alias("var_raw"),
+                               F.max("theta").alias("theta"))
+    pairs = against_control(m)
+    out = _welch_columns(pairs, keep=("theta1", "var_raw0", "var_raw1", "var0", "var1"))
+    se2 = F.col("var0") / F.col("n0") + F.col("var1") / F.col("n1")
+    raw2 = F.col("var_raw0") / F.col("n0") + F.col("var_raw1") / F.col("n1")
+    return out.select("arm", "n0", "n1", "mean0", "mean1", "diff", F.col("theta1").alias("theta"),
+                      F.when(raw2 > 0, 1 - se2 / raw2).alias("variance_reduction"),
+                      "t_stat", "df", "p_value")
+
+
+def ab_cuped_test_job(spark: SparkSession, base: str, exp_id: int = DEFAULT_EXPERIMENT, metric: str = "likes",
+                      pre_days: int = 14, as_of=None) -> DataFrame:
+    """CUPED test with the ``pre_days`` before the experiment's start as the pre-period."""
+    t = Tables(spark, base)
+    exp = experiment(t.experiments, exp_id)
+    if exp["end_at"] is None and as_of is None:
+        as_of = resolve_range(t.feed_actions)[1]
+    start, end = period(exp, as_of)
+    units = single_arm_units(t.exp_assignments, exp_id)
+    actions = clean_actions(t.feed_actions)
+    during = ab_unit_metrics(units, actions, t.message_actions, exp_id, start, end)
+    before = ab_unit_metrics(units, actions, t.message_actions, exp_id,
+                             start - dt.timedelta(days=pre_days), start)
+    return ab_cuped_test(during, before, metric)
+
+
 # ------------------------------------------------- cumulative daily effect
 
 def ab_daily_cumulative_effect(spark: SparkSession, units: DataFrame, actions: DataFrame,
