@@ -253,24 +253,48 @@ COLLECTOR_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()), T.StructField("day", T.DateType())])
 
 
+def collector_rows(lines: DataFrame) -> DataFrame:
+    """Kept action rows and quarantined lines of the collector log in one frame.
+
+    A good line is kept when it is the first of its action id (earliest
+    received_at, then lowest line_id). Bad lines are keyed by their own line_id,
+    so lines without an id never pile up in one window partition. ``kind`` is
+    ``action`` or ``quarantine``; ``day`` is the event day of an action and the
+    arrival day of a quarantined line.
+    """
+    parsed = parse_collector_lines(lines)
+    key = F.when(F.col("good"), F.col("action_id")).otherwise(-F.col("line_id") - 1)
+    w = Window.partitionBy(key).orderBy("received_at", "line_id")
+    ranked = parsed.withColumn("_first", F.row_number().over(w) == 1)
+    kept = ranked.filter(~F.col("good") | F.col("_first"))
+    good = F.col("good")
+    return kept.select(
+        F.when(good, "action").otherwise("quarantine").alias("kind"),
+        F.when(good, F.col("action_id")).alias("action_id"), F.when(good, F.col("user_id")).alias("user_id"),
+        F.when(good, F.col("post_id")).alias("post_id"), F.when(good, F.col("action")).alias("action"),
+        F.when(good, F.col("event_time")).alias("event_time"), "received_at", "line_id",
+        F.when(~good, F.col("host")).alias("host"), F.when(~good, F.col("line")).alias("line"), "reason",
+        F.when(good, utc_day("event_time")).otherwise(utc_day("received_at")).alias("day"))
+
+
 def ingest_collector_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(actions, quarantine): one typed row per action id from good lines, and bad lines with a reason."""
-    parsed = parse_collector_lines(lines)
-    good = parsed.filter("good")
-    actions = (first_per_key(good, ["action_id"], [F.col("received_at"), F.col("line_id")])
-               .select("action_id", "user_id", "post_id", "action", "event_time", "received_at", "line_id",
-                       utc_day("event_time").alias("day")))
-    quarantine = parsed.filter(~F.col("good")).select("line_id", "received_at", "host", "line", "reason")
+    rows = collector_rows(lines)
+    actions = rows.filter(F.col("kind") == "action").select(*COLLECTOR_SCHEMA.fieldNames())
+    quarantine = rows.filter(F.col("kind") == "quarantine").select("line_id", "received_at", "host", "line",
+                                                                   "reason")
     return actions, quarantine
 
 
 def ingest_collector_lines_job(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Parse the collector log in one pass into ``out``/rows, partitioned by kind and day.
+
+    ``out``/rows/kind=action is the clean action table (by event day) and
+    ``out``/rows/kind=quarantine holds bad lines with a reason (by arrival day).
+    """
     out = out or work_dir(spark, "collector_ingest")
-    actions, quarantine = ingest_collector_lines(Tables(spark, base).collector_lines)
-    write_partitions(actions, f"{out}/actions")
-    write_partitions(quarantine.withColumn("received_day", utc_day("received_at")),
-                     f"{out}/quarantine", "received_day")
-    return read_partitions(spark, f"{out}/actions", COLLECTOR_SCHEMA)
+    write_partitions(collector_rows(Tables(spark, base).collector_lines), f"{out}/rows", ["kind", "day"])
+    return read_partitions(spark, f"{out}/rows/kind=action", COLLECTOR_SCHEMA)
 
 
 # ---------------------------------------------------------- user-day ETL
