@@ -9,7 +9,7 @@ and bootstrap replicates are aggregated right after they are generated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import poisson1_quantile, unit_uniform
@@ -27,12 +27,17 @@ def arm_moments(units: DataFrame, value: str, arm: str = "arm", by: tuple[str, .
 
 
 def against_control(moments: DataFrame, arm: str = "arm", by: tuple[str, ...] = ()) -> DataFrame:
-    """Pair every treatment arm's row (suffix 1) with the control row (suffix 0)."""
+    """Pair every treatment arm's row (suffix 1) with the control row (suffix 0).
+
+    ``moments`` has one row per arm (and ``by`` group), so the control values are
+    spread to the treatment rows with a window over that small table, not a join.
+    """
     cols = [c for c in moments.columns if c not in (arm, *by)]
-    key = F.lit(1).alias("_k")
-    ctl = moments.filter(F.col(arm) == CONTROL).select(key, *by, *[F.col(c).alias(c + "0") for c in cols])
-    trt = moments.filter(F.col(arm) != CONTROL).select(key, *by, arm, *[F.col(c).alias(c + "1") for c in cols])
-    return trt.join(ctl, ["_k", *by], "left").drop("_k")
+    group = Window.partitionBy(*by).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    control = [F.first(F.when(F.col(arm) == CONTROL, F.col(c)), ignorenulls=True).over(group).alias(c + "0")
+               for c in cols]
+    return (moments.select(*by, arm, *[F.col(c).alias(c + "1") for c in cols], *control)
+            .filter(F.col(arm) != CONTROL))
 
 
 def welch_test(units: DataFrame, value: str, by: tuple[str, ...] = ()) -> DataFrame:

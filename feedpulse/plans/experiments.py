@@ -21,6 +21,7 @@ from feedpulse.operators.abtests import (
     ratio_delta_test, ratio_moments, srm_chi2, welch_test)
 from feedpulse.operators.actions import CLEAN_ACTIONS_CTE, clean_actions
 from feedpulse.operators.calendar import resolve_range, utc_timestamp
+from feedpulse.session import materialize
 from feedpulse.sources.tables import Tables
 
 UNIT_METRICS = ("views", "likes", "ctr", "messages_sent", "active_days")
@@ -377,10 +378,9 @@ def ab_bucket_ctr_test_job(spark: SparkSession, base: str, exp_id: int = DEFAULT
 
 def ab_linearized_likes_test(units: DataFrame) -> DataFrame:
     """Welch test on likes - kappa * views, kappa the control arm's CTR."""
-    k = units.filter(F.col("arm") == CONTROL).groupBy(F.lit(1).alias("_k")).agg(
-        safe_div(F.sum("likes"), F.sum("views")).alias("kappa"))
-    s = units.withColumn("_k", F.lit(1)).join(F.broadcast(k), "_k", "left").withColumn(
-        "lin", F.col("likes") - F.col("kappa") * F.col("views"))
+    kappa = (units.filter(F.col("arm") == CONTROL)
+             .agg(safe_div(F.sum("likes"), F.sum("views")).alias("kappa")).scalar())
+    s = units.withColumn("lin", F.col("likes") - kappa * F.col("views"))
     m = s.groupBy("arm").agg(F.count(F.lit(1)).alias("n"), F.avg("lin").alias("mean"),
                              F.var_samp("lin").alias("var"))
     return _welch_columns(against_control(m))
@@ -440,13 +440,12 @@ def ab_cuped_test(units: DataFrame, pre_units: DataFrame, metric: str = "likes")
     x = pre_units.select("user_id", F.col(metric).cast("double").alias("x"))
     rows = (units.select("user_id", "arm", F.col(metric).cast("double").alias("y"))
             .join(x, "user_id", "left").fillna(0.0, ["x"]))
-    # One row: broadcasting it keeps the units spread over all partitions.
-    fit = rows.groupBy(F.lit(1).alias("_k")).agg(
-        F.covar_samp("y", "x").alias("_c"), F.var_samp("x").alias("_v"), F.avg("x").alias("_mx"))
-    fit = fit.select("_k", F.when(F.col("_v") > 0, F.col("_c") / F.col("_v")).otherwise(F.lit(0.0)).alias("theta"),
-                     "_mx")
-    adj = (rows.withColumn("_k", F.lit(1)).join(F.broadcast(fit), "_k")
-           .withColumn("y_adj", F.col("y") - F.col("theta") * (F.col("x") - F.col("_mx"))))
+    # theta and mean(x) are scalar subqueries: one small aggregate each, no join.
+    fit = rows.agg(F.covar_samp("y", "x").alias("_c"), F.var_samp("x").alias("_v"), F.avg("x").alias("_mx"))
+    theta = fit.select(F.when(F.col("_v") > 0, F.col("_c") / F.col("_v")).otherwise(F.lit(0.0))).scalar()
+    mean_x = fit.select("_mx").scalar()
+    adj = (rows.withColumn("theta", theta)
+           .withColumn("y_adj", F.col("y") - F.col("theta") * (F.col("x") - mean_x)))
     m = adj.groupBy("arm").agg(F.count(F.lit(1)).alias("n"), F.avg("y_adj").alias("mean"),
                                F.var_samp("y_adj").alias("var"), F.var_samp("y").alias("var_raw"),
                                F.max("theta").alias("theta"))
@@ -472,7 +471,9 @@ def ab_cuped_test_job(spark: SparkSession, base: str, exp_id: int = DEFAULT_EXPE
     during = ab_unit_metrics(units, actions, t.message_actions, exp_id, start, end)
     before = ab_unit_metrics(units, actions, t.message_actions, exp_id,
                              start - dt.timedelta(days=pre_days), start)
-    return ab_cuped_test(during, before, metric)
+    keep = ["user_id", "arm", metric]
+    return ab_cuped_test(materialize(during.select(*keep), "cuped_during"),
+                         materialize(before.select("user_id", metric), "cuped_before"), metric)
 
 
 # ------------------------------------------------- cumulative daily effect
@@ -583,8 +584,7 @@ def experiment_readout(units: DataFrame, assignments: DataFrame, experiments: Da
                                           F.col("p_value").alias("t_pvalue"))
     mw = mann_whitney(viewed, "ctr", arms).select("arm", F.col("p_value").alias("mw_pvalue"))
     srm = ab_srm_check(assignments.filter(F.col("exp_id") == exp_id), experiments.filter(F.col("exp_id") == exp_id))
-    out = w.join(mw, "arm", "left").withColumn("_k", F.lit(1)).join(
-        srm.select(F.lit(1).alias("_k"), F.col("p_value").alias("srm_pvalue")), "_k", "left")
+    out = w.join(mw, "arm", "left").withColumn("srm_pvalue", srm.select("p_value").scalar())
     return out.select(F.lit(exp_id).cast("int").alias("exp_id"), F.col("arm").cast("int"), "n_control", "n_treat",
                       "ctr_control", "ctr_treat", "t_pvalue", "mw_pvalue", "srm_pvalue")
 
