@@ -134,14 +134,16 @@ FROM app_users GROUP BY 1
 def collector_quality_hourly(lines: DataFrame) -> DataFrame:
     """Per host and arrival hour: lines, bad lines, empty lines, repeated ids, bad share."""
     parsed = parse_collector_lines(lines)
-    order = Window.partitionBy("action_id").orderBy("received_at", "line_id")
-    good = (parsed.filter("good").select("line_id", F.row_number().over(order).alias("seen")))
-    marked = parsed.join(good, "line_id", "left")
+    # Good lines are ranked within their action id; bad lines are keyed by their own
+    # line_id, so lines without an id never share one window partition.
+    key = F.when(F.col("good"), F.col("action_id")).otherwise(-F.col("line_id") - 1)
+    order = Window.partitionBy(key).orderBy("received_at", "line_id")
+    marked = parsed.withColumn("seen", F.row_number().over(order))
     per = marked.groupBy("host", F.date_trunc("hour", "received_at").alias("hour")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(~F.col("good")).alias("bad"),
         F.count_if(F.trim("line") == "").alias("empty"),
-        F.count_if(F.col("seen") > 1).alias("repeats"))
+        F.count_if(F.col("good") & (F.col("seen") > 1)).alias("repeats"))
     return per.withColumn("bad_share", safe_div(F.col("bad"), F.col("lines")))
 
 
