@@ -59,7 +59,8 @@ CLEAN_ACTIONS_CTE = """
 clean AS (
   SELECT action_id, user_id, post_id, lower(trim(action)) AS action, event_time, received_at,
          CASE lower(trim(os)) WHEN 'android' THEN 'Android' WHEN 'ios' THEN 'iOS' END AS os,
-         source, app_version, CAST(timezone('UTC', event_time) AS DATE) AS day
+         source, app_version, CAST(timezone('UTC', event_time) AS DATE) AS day,
+         feed_actions.os AS os_raw
   FROM feed_actions
   WHERE user_id IS NOT NULL AND event_time IS NOT NULL
     AND lower(trim(action)) IN ('view', 'like')

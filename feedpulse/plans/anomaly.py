@@ -390,3 +390,57 @@ SELECT metric, slice, min(bucket) AS first_bucket, max(bucket) AS last_bucket, c
             ELSE 'mixed' END AS direction
 FROM g GROUP BY metric, slice, inc
 """
+
+
+APPROX_TOP_POSTS_SQL = f"""
+WITH {CLEAN_ACTIONS_CTE},
+p AS (SELECT day, post_id, count(*) AS views_est FROM clean WHERE action = 'view' GROUP BY 1, 2),
+t AS (SELECT day, sum(views_est) AS v FROM p GROUP BY 1)
+SELECT day, post_id, views_est, views_est::DOUBLE / v AS share_est
+FROM p JOIN t USING (day) WHERE views_est >= 0.01 * v
+"""
+
+
+_DIM_SLICE = """CASE d.dim WHEN 'all' THEN 'all'
+           WHEN 'os' THEN coalesce(lower(trim({os})), 'unknown')
+           ELSE coalesce(lower(trim({src})), 'unknown') END"""
+
+ALERT_DRILLDOWN_SQL = f"""
+WITH {CLEAN_ACTIONS_CTE},
+span AS (SELECT min(day)::TIMESTAMPTZ AS lo, (max(day) + 1)::TIMESTAMPTZ AS hi FROM (
+         SELECT CAST(timezone('UTC', event_time) AS DATE) AS day FROM feed_actions
+         WHERE user_id IS NOT NULL AND event_time IS NOT NULL AND lower(trim(action)) IN ('view', 'like')
+           AND event_time <= received_at AND event_time >= received_at - INTERVAL 7 DAY)),
+dims AS (SELECT * FROM (VALUES ('all'), ('os'), ('source')) d(dim)),
+f AS (SELECT d.dim, {_DIM_SLICE.format(os='c.os_raw', src='c.source')} AS slice,
+             time_bucket(INTERVAL 60 MINUTE, c.event_time) AS bucket, c.action
+      FROM clean c, span, dims d WHERE c.event_time >= span.lo AND c.event_time < span.hi),
+fa AS (SELECT dim, slice, bucket, count(*) FILTER (WHERE action = 'view') AS views,
+              count(*) FILTER (WHERE action = 'like') AS likes FROM f GROUP BY 1, 2, 3),
+m AS (SELECT DISTINCT message_id, sent_at, os, source FROM message_actions, span
+      WHERE sent_at >= span.lo AND sent_at < span.hi),
+mf AS (SELECT d.dim, {_DIM_SLICE.format(os='m.os', src='m.source')} AS slice,
+              time_bucket(INTERVAL 60 MINUTE, m.sent_at) AS bucket, m.message_id FROM m, dims d),
+ma AS (SELECT dim, slice, bucket, count(DISTINCT message_id) AS messages FROM mf GROUP BY 1, 2, 3),
+b AS (SELECT t.b AS bucket FROM span, range(span.lo, span.hi, INTERVAL 60 MINUTE) t(b)),
+fg AS (SELECT s.dim, s.slice, b.bucket FROM (SELECT DISTINCT dim, slice FROM fa) s, b),
+mg AS (SELECT s.dim, s.slice, b.bucket FROM (SELECT DISTINCT dim, slice FROM ma) s, b),
+series AS (
+  SELECT dim, 'views' AS metric, slice, bucket, coalesce(views, 0)::DOUBLE AS value
+  FROM fg LEFT JOIN fa USING (dim, slice, bucket) UNION ALL
+  SELECT dim, 'likes', slice, bucket, coalesce(likes, 0)::DOUBLE FROM fg LEFT JOIN fa USING (dim, slice, bucket)
+  UNION ALL
+  SELECT dim, 'messages', slice, bucket, coalesce(messages, 0)::DOUBLE FROM mg LEFT JOIN ma USING (dim, slice, bucket)),
+w AS (SELECT *, quantile_cont(value, 0.25) OVER p AS q1, quantile_cont(value, 0.75) OVER p AS q3,
+             avg(value) OVER p AS baseline, count(value) OVER p AS n FROM series
+      WINDOW p AS (PARTITION BY dim, metric, slice ORDER BY bucket ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING)),
+hits AS (SELECT metric, bucket FROM w WHERE dim = 'all' AND n = 24
+           AND (value < q1 - 1.5 * (q3 - q1) OR value > q3 + 1.5 * (q3 - q1))),
+cand AS (SELECT w.metric, w.bucket, w.dim AS dimension, w.slice, w.value, w.baseline,
+                w.value - w.baseline AS deviation
+         FROM w JOIN hits USING (metric, bucket) WHERE w.dim <> 'all' AND w.n >= 24),
+r AS (SELECT *, row_number() OVER (PARTITION BY metric, bucket, dimension
+                                   ORDER BY abs(deviation) DESC, slice) AS rank FROM cand)
+SELECT metric, bucket, dimension, CAST(rank AS INTEGER) AS rank, slice, value, baseline, deviation
+FROM r WHERE rank <= 3
+"""

@@ -595,3 +595,60 @@ def experiment_readout_job(spark: SparkSession, base: str, exp_id: int = DEFAULT
     units, exp = unit_metrics_for(spark, base, exp_id, as_of)
     return experiment_readout(units, t.exp_assignments, t.experiments, exp_id, [int(g) for g in exp["groups"]])
 
+
+
+def ab_sample_size_sql(metric: str = "likes", mde: float = 1.0, alpha: float = 0.05, power: float = 0.8) -> str:
+    """DuckDB text of the sample-size report over the feed's day span."""
+    k = 2 * (z_quantile(1 - alpha / 2) + z_quantile(power)) ** 2 / (mde * mde)
+    kind = "like" if metric == "likes" else "view"
+    return f"""
+WITH c AS (
+  SELECT user_id, lower(trim(action)) AS action, event_time, coalesce(lower(trim(os)), 'unknown') AS os
+  FROM feed_actions
+  WHERE user_id IS NOT NULL AND event_time IS NOT NULL AND lower(trim(action)) IN ('view', 'like')
+    AND event_time <= received_at AND event_time >= received_at - INTERVAL 7 DAY
+  QUALIFY row_number() OVER (PARTITION BY action_id ORDER BY received_at) = 1),
+u AS (SELECT user_id, count(*) FILTER (WHERE action = '{kind}')::DOUBLE AS value,
+             arg_min(os, (epoch_us(event_time), os)) AS os
+      FROM c GROUP BY user_id),
+g AS (SELECT os, count(*) AS users, var_samp(value) AS variance FROM u GROUP BY os
+      UNION ALL SELECT 'all', count(*), var_samp(value) FROM u)
+SELECT os, users, variance,
+       CASE WHEN users >= 2 THEN CAST(ceil({k!r} * variance) AS BIGINT) END AS n_per_arm FROM g
+"""
+
+
+AB_SAMPLE_SIZE_SQL = ab_sample_size_sql()
+
+
+def ab_daily_cumulative_effect_sql(exp_id: int = DEFAULT_EXPERIMENT) -> str:
+    """DuckDB text of the cumulative effect, expanding every unit over every day of the run."""
+    return f"""
+WITH {CLEAN_ACTIONS_CTE},
+e AS (SELECT start_at, end_at FROM experiments WHERE exp_id = {exp_id}),
+units AS (SELECT user_id, min(exp_group) AS arm FROM exp_assignments WHERE exp_id = {exp_id}
+          GROUP BY user_id HAVING min(exp_group) = max(exp_group)),
+days AS (SELECT CAST(d AS DATE) AS day FROM e,
+         range(CAST(timezone('UTC', e.start_at) AS DATE)::TIMESTAMP,
+               CAST(timezone('UTC', e.end_at) AS DATE)::TIMESTAMP, INTERVAL 1 DAY) t(d)),
+daily AS (SELECT c.user_id, c.day, count(*) FILTER (WHERE action = 'like') AS dy,
+                 count(*) FILTER (WHERE action = 'view') AS dx
+          FROM clean c JOIN units USING (user_id), e
+          WHERE c.event_time >= e.start_at AND c.event_time < e.end_at GROUP BY 1, 2),
+grid AS (SELECT u.user_id, u.arm, d.day FROM units u, days d),
+cum AS (SELECT g.arm, g.day,
+               sum(coalesce(dy, 0)) OVER (PARTITION BY g.user_id ORDER BY g.day)::DOUBLE AS y,
+               sum(coalesce(dx, 0)) OVER (PARTITION BY g.user_id ORDER BY g.day)::DOUBLE AS x
+        FROM grid g LEFT JOIN daily USING (user_id, day)),
+m AS (SELECT day, arm, count(*) AS n, sum(y) AS sy, sum(x) AS sx, avg(x) AS mx, var_samp(y) AS vy,
+             var_samp(x) AS vx, covar_samp(y, x) AS cxy FROM cum GROUP BY 1, 2),
+r AS (SELECT day, arm, CASE WHEN sx <> 0 THEN sy / sx END AS r,
+             CASE WHEN n >= 2 AND sx <> 0 THEN (vy - 2 * (sy / sx) * cxy + (sy / sx) * (sy / sx) * vx)
+                                                / (n * mx * mx) END AS v FROM m)
+SELECT t.day, CAST(t.arm AS INTEGER) AS arm, c.r AS r0, t.r AS r1, t.r - c.r AS diff,
+       CASE WHEN c.v + t.v > 0 THEN (t.r - c.r) / sqrt(c.v + t.v) END AS z
+FROM r t LEFT JOIN r c ON c.day = t.day AND c.arm = 0 WHERE t.arm <> 0
+"""
+
+
+AB_DAILY_CUMULATIVE_EFFECT_SQL = ab_daily_cumulative_effect_sql()

@@ -40,6 +40,10 @@ CASES = [
     (anomaly.detect_iqr_job, anomaly.DETECT_IQR_SQL),
     (anomaly.detect_seasonal_job, anomaly.DETECT_SEASONAL_SQL),
     (anomaly.alert_incidents_job, anomaly.ALERT_INCIDENTS_SQL),
+    (anomaly.alert_drilldown_job, anomaly.ALERT_DRILLDOWN_SQL),
+    (anomaly.approx_top_posts_job, anomaly.APPROX_TOP_POSTS_SQL),
+    (experiments.ab_sample_size_job, experiments.AB_SAMPLE_SIZE_SQL),
+    (experiments.ab_daily_cumulative_effect_job, experiments.AB_DAILY_CUMULATIVE_EFFECT_SQL),
     (experiments.ab_assign_job, experiments.AB_ASSIGN_SQL),
     (experiments.ab_assignment_audit_job, experiments.AB_ASSIGNMENT_AUDIT_SQL),
     (experiments.ab_unit_metrics_job, experiments.AB_UNIT_METRICS_SQL),
