@@ -249,7 +249,8 @@ r AS (SELECT cal.day, coalesce(dau, 0) AS dau, coalesce(views, 0) AS views,
 SELECT day, dau, views, likes, ctr,
        CASE WHEN day = (SELECT d FROM rd) THEN
          strftime(day, '%Y-%m-%d') || ': DAU=' || dau || ', views=' || views || ', likes=' || likes
-         || ', CTR=' || coalesce(CAST(CAST(round(ctr, 3) AS DECIMAL(18, 3)) AS VARCHAR), 'n/a')
+         || ', CTR=' || coalesce(CAST(CAST(round(CAST(CAST(ctr AS VARCHAR) AS DECIMAL(38, 12)), 3)
+                                         AS DECIMAL(38, 3)) AS VARCHAR), 'n/a')
        END AS summary
 FROM r
 """
@@ -487,3 +488,30 @@ SELECT coalesce(lower(trim(u.gender)), 'unknown') AS gender,
        sum(likes)::DOUBLE / NULLIF(sum(views), 0) AS ctr
 FROM pu LEFT JOIN app_users u USING (user_id) GROUP BY 1, 2, 3
 """
+
+
+# Rounding half up on each double's shortest decimal text, as Spark's round does.
+_HALF_UP = "round(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38, 12)), {n})"
+
+REPORT_DIGEST_TEXT_SQL = f"""
+WITH c AS ({METRIC_PERIOD_COMPARISON_SQL}),
+m AS (SELECT day, metric, any_value(value) AS value,
+             max(rel_change) FILTER (WHERE lag = 1) AS r1, max(rel_change) FILTER (WHERE lag = 7) AS r7
+      FROM c GROUP BY day, metric),
+p AS (SELECT day, metric,
+             CASE WHEN value IS NULL THEN 'n/a'
+                  WHEN metric = 'ctr' THEN CAST(CAST({_HALF_UP.format(x='value', n=4)} AS DECIMAL(38, 4)) AS VARCHAR)
+                  ELSE CAST(CAST(value AS BIGINT) AS VARCHAR) END AS v,
+             CASE WHEN r1 IS NULL THEN 'n/a'
+                  WHEN {_HALF_UP.format(x='r1 * 100', n=1)} >= 0
+                    THEN '+' || CAST(CAST({_HALF_UP.format(x='r1 * 100', n=1)} AS DECIMAL(38, 1)) AS VARCHAR) || '%'
+                  ELSE CAST(CAST({_HALF_UP.format(x='r1 * 100', n=1)} AS DECIMAL(38, 1)) AS VARCHAR) || '%' END AS d1,
+             CASE WHEN r7 IS NULL THEN 'n/a'
+                  WHEN {_HALF_UP.format(x='r7 * 100', n=1)} >= 0
+                    THEN '+' || CAST(CAST({_HALF_UP.format(x='r7 * 100', n=1)} AS DECIMAL(38, 1)) AS VARCHAR) || '%'
+                  ELSE CAST(CAST({_HALF_UP.format(x='r7 * 100', n=1)} AS DECIMAL(38, 1)) AS VARCHAR) || '%' END AS d7
+      FROM m)
+SELECT day, string_agg(metric || '=' || v || ' (1d ' || d1 || ', 7d ' || d7 || ')', '; '
+                       ORDER BY CASE metric WHEN 'ctr' THEN 0 WHEN 'dau' THEN 1 WHEN 'likes' THEN 2 ELSE 3 END) AS text
+FROM p GROUP BY day
+"""

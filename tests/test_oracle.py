@@ -14,6 +14,7 @@ CASES = [
     (reporting.active_users_windows_job, reporting.ACTIVE_USERS_WINDOWS_SQL),
     (reporting.metric_period_comparison_job, reporting.METRIC_PERIOD_COMPARISON_SQL),
     (reporting.daily_feed_report_job, reporting.DAILY_FEED_REPORT_SQL),
+    (reporting.report_digest_text_job, reporting.REPORT_DIGEST_TEXT_SQL),
     (reporting.daily_app_report_job, reporting.DAILY_APP_REPORT_SQL),
     (reporting.segment_rollup_breakdown_job, reporting.SEGMENT_ROLLUP_BREAKDOWN_SQL),
     (reporting.hourly_weekday_profile_job, reporting.HOURLY_WEEKDAY_PROFILE_SQL),
