@@ -10,6 +10,7 @@ of the activity logs, and every test from per-arm moments.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -652,3 +653,36 @@ FROM r t LEFT JOIN r c ON c.day = t.day AND c.arm = 0 WHERE t.arm <> 0
 
 
 AB_DAILY_CUMULATIVE_EFFECT_SQL = ab_daily_cumulative_effect_sql()
+
+
+def _poisson1_case_sql(u: str) -> str:
+    """SQL CASE giving the smallest k >= 0 with P(Poisson(1) <= k) > u (the rule of poisson1_quantile)."""
+    parts, k, pmf, cdf = [], 0, math.exp(-1.0), 0.0
+    while k <= 20:
+        cdf += pmf
+        parts.append(f"WHEN {u} < {cdf!r} THEN {k}")
+        k += 1
+        pmf /= k
+    return "CASE " + " ".join(parts) + f" ELSE {k} END"
+
+
+def ab_poisson_bootstrap_sql(exp_id: int = DEFAULT_EXPERIMENT, replicates: int = 200, alpha: float = 0.05) -> str:
+    """DuckDB text of the Poisson bootstrap with the same hashed unit weights."""
+    h = "('0x' || substr(md5('boot' || CAST(b AS VARCHAR) || ':' || CAST(user_id AS VARCHAR)), 1, 8))::BIGINT"
+    w = _poisson1_case_sql(f"({h} / 4294967296.0)")
+    return f"""
+WITH um AS ({unit_metrics_sql(exp_id)}),
+rep AS (SELECT arm, b, {w} AS w, likes, views FROM um, range(0, {replicates}) t(b)),
+s AS (SELECT arm, b, sum(w * likes) AS wy, sum(w * views) AS wx FROM rep GROUP BY 1, 2),
+r AS (SELECT arm, b, CASE WHEN wx <> 0 THEN wy::DOUBLE / wx END AS r FROM s),
+d AS (SELECT t.arm, t.r - c.r AS d FROM r t LEFT JOIN r c ON c.b = t.b AND c.arm = 0 WHERE t.arm <> 0),
+ci AS (SELECT arm, quantile_cont(d, {alpha / 2!r}) AS ci_low, quantile_cont(d, {1 - alpha / 2!r}) AS ci_high,
+              count(*) AS replicates_used FROM d WHERE d IS NOT NULL GROUP BY arm),
+pt AS (SELECT arm, CASE WHEN sum(views) <> 0 THEN sum(likes)::DOUBLE / sum(views) END AS r FROM um GROUP BY arm),
+base AS (SELECT t.arm, t.r - c.r AS diff FROM pt t LEFT JOIN pt c ON c.arm = 0 WHERE t.arm <> 0)
+SELECT CAST(base.arm AS INTEGER) AS arm, diff, ci_low, ci_high, coalesce(replicates_used, 0) AS replicates_used
+FROM base LEFT JOIN ci USING (arm)
+"""
+
+
+AB_POISSON_BOOTSTRAP_SQL = ab_poisson_bootstrap_sql()

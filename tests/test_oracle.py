@@ -49,6 +49,7 @@ CASES = [
     (experiments.ab_assignment_audit_job, experiments.AB_ASSIGNMENT_AUDIT_SQL),
     (experiments.ab_unit_metrics_job, experiments.AB_UNIT_METRICS_SQL),
     (experiments.ab_aa_resplit_job, experiments.AB_AA_RESPLIT_SQL),
+    (experiments.ab_poisson_bootstrap_job, experiments.AB_POISSON_BOOTSTRAP_SQL),
     (etl.clean_feed_actions_job, etl.CLEAN_FEED_ACTIONS_SQL),
     (etl.extract_feed_by_arrival_job, etl.EXTRACT_FEED_BY_ARRIVAL_SQL),
     (etl.etl_load_partitions_job, etl.ETL_LOAD_PARTITIONS_SQL),
