@@ -54,6 +54,13 @@ def unique_messages(messages: DataFrame, cols: list[str] | None = None) -> DataF
     return messages.select(*keep).distinct()
 
 
+
+def activity_days(feed_rows: DataFrame, messages: DataFrame) -> DataFrame:
+    """Distinct (user_id, day) with a valid feed action or a sent message."""
+    feed_days = feed_rows.select("user_id", "day")
+    msg_days = messages.select(F.col("sender_id").alias("user_id"), utc_day("sent_at").alias("day"))
+    return feed_days.unionByName(msg_days).distinct()
+
 # DuckDB text of the same sets, used to check the jobs against an independent engine.
 CLEAN_ACTIONS_CTE = """
 clean AS (

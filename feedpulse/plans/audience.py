@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import norm_label, safe_div, utc_day
 from feedpulse.operators.actions import (
-    CLEAN_ACTIONS_CTE, UNIQUE_MESSAGES_CTE, VALID_ROWS_CTE, clean_actions, valid_feed_rows)
+    CLEAN_ACTIONS_CTE, UNIQUE_MESSAGES_CTE, VALID_ROWS_CTE, activity_days, clean_actions, valid_feed_rows)
 from feedpulse.operators.calendar import as_date, resolve_range
 from feedpulse.sources.tables import Tables
 
@@ -33,13 +33,6 @@ def _views_likes() -> list:
             F.count_if(F.col("action") == "like").alias("likes")]
 
 
-def _activity_days(feed_rows: DataFrame, messages: DataFrame) -> DataFrame:
-    """Distinct (user_id, day) with a valid feed action or a sent message."""
-    feed_days = feed_rows.select("user_id", "day")
-    msg_days = messages.select(F.col("sender_id").alias("user_id"), utc_day("sent_at").alias("day"))
-    return feed_days.unionByName(msg_days).distinct()
-
-
 # --------------------------------------------------------- retention cohorts
 
 def weekly_retention_cohorts(spark: SparkSession, users: DataFrame, activity_days: DataFrame,
@@ -79,7 +72,7 @@ def weekly_retention_cohorts_job(spark: SparkSession, base: str, start=None, end
     t = Tables(spark, base)
     feed = t.feed_actions
     s, e = week_range(feed, start, end)
-    days = _activity_days(valid_feed_rows(feed), t.message_actions)
+    days = activity_days(valid_feed_rows(feed), t.message_actions)
     return weekly_retention_cohorts(spark, t.app_users, days, s, e)
 
 
@@ -344,7 +337,7 @@ def acquisition_source_retention(users: DataFrame, activity_days: DataFrame,
 
 def acquisition_source_retention_job(spark: SparkSession, base: str, start=None, end=None) -> DataFrame:
     t = Tables(spark, base)
-    days = _activity_days(valid_feed_rows(t.feed_actions), t.message_actions)
+    days = activity_days(valid_feed_rows(t.feed_actions), t.message_actions)
     return acquisition_source_retention(t.app_users, days, start, end)
 
 

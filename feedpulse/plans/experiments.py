@@ -20,7 +20,7 @@ from feedpulse.functions.stats import welch, z_quantile
 from feedpulse.operators.abtests import (
     CONTROL, against_control, arm_moments, mann_whitney, poisson_bootstrap, proportion_test,
     ratio_delta_test, ratio_moments, srm_chi2, welch_test)
-from feedpulse.operators.actions import CLEAN_ACTIONS_CTE, clean_actions
+from feedpulse.operators.actions import CLEAN_ACTIONS_CTE, activity_days, clean_actions, valid_feed_rows
 from feedpulse.operators.calendar import resolve_range, utc_timestamp
 from feedpulse.session import materialize
 from feedpulse.sources.tables import Tables
@@ -477,6 +477,41 @@ def ab_cuped_test_job(spark: SparkSession, base: str, exp_id: int = DEFAULT_EXPE
                          materialize(before.select("user_id", metric), "cuped_before"), metric)
 
 
+def ab_retention_by_arm(assignments: DataFrame, units: DataFrame, active_days: DataFrame, exp_id: int,
+                        alpha: float = 0.05) -> DataFrame:
+    """Day-1 and day-7 retention of each arm's units after their first logging,
+    with a two-proportion z-test of day-7 retention against control.
+
+    A unit is retained on day k when it is active (valid feed action or sent
+    message) on the UTC day k days after the day of its first logging.
+    """
+    first = (assignments.filter(F.col("exp_id") == exp_id)
+             .groupBy("user_id").agg(F.to_date(F.min("assigned_at")).alias("a_day")))
+    base = units.select("user_id", "arm").join(first, "user_id")
+    hits = (base.join(active_days, "user_id")
+            .select("user_id", F.datediff("day", "a_day").alias("k"))
+            .filter(F.col("k").isin(1, 7))
+            .groupBy("user_id").agg(F.max((F.col("k") == 1).cast("int")).alias("d1"),
+                                    F.max((F.col("k") == 7).cast("int")).alias("d7")))
+    flags = base.join(hits, "user_id", "left").select(
+        "user_id", "arm", F.coalesce("d1", F.lit(0)).alias("d1"), F.coalesce("d7", F.lit(0)).alias("d7"))
+    per_arm = flags.groupBy("arm").agg(F.count(F.lit(1)).alias("units"), F.sum("d1").cast("bigint").alias("d1"),
+                                       F.sum("d7").cast("bigint").alias("d7"))
+    test = proportion_test(flags, "d7", alpha).select(
+        "arm", F.col("diff").alias("d7_diff"), F.col("z").alias("d7_z"), F.col("p_value").alias("d7_p_value"))
+    return per_arm.join(test, "arm", "left").select(
+        F.col("arm").cast("int"), "units", "d1", "d7",
+        safe_div(F.col("d1"), F.col("units")).alias("d1_rate"), safe_div(F.col("d7"), F.col("units")).alias("d7_rate"),
+        "d7_diff", "d7_z", "d7_p_value")
+
+
+def ab_retention_by_arm_job(spark: SparkSession, base: str, exp_id: int = DEFAULT_EXPERIMENT) -> DataFrame:
+    t = Tables(spark, base)
+    units = single_arm_units(t.exp_assignments, exp_id)
+    days = activity_days(valid_feed_rows(t.feed_actions), t.message_actions)
+    return ab_retention_by_arm(t.exp_assignments, units, days, exp_id)
+
+
 # ------------------------------------------------- cumulative daily effect
 
 def ab_daily_cumulative_effect(spark: SparkSession, units: DataFrame, actions: DataFrame,
