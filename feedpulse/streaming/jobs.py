@@ -28,7 +28,12 @@ from feedpulse.sources.tables import SCHEMAS, Tables
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None,
                 pattern: str | None = None) -> DataFrame:
-    """Stream the Parquet files of ``table`` in ``folder`` (``table*.parquet`` by default)."""
+    """Stream the Parquet files of ``table`` in ``folder`` (``table*.parquet`` by default).
+
+    Files are taken oldest first by modification time. Event-time watermarks
+    assume files land in the order their rows arrived; a file landing after a
+    newer one has its rows behind the watermark, and windows may drop them.
+    """
     prepare(spark)
     reader = (spark.readStream.schema(SCHEMAS[table])
               .option("pathGlobFilter", pattern or f"{table}*.parquet"))

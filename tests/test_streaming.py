@@ -36,9 +36,18 @@ def split_table(table: str, folder: str, parts: int, order: str | None, seed: in
 
 
 def stage(paths: list[str], folder: str) -> None:
+    """Copy files into a stream source in arrival order.
+
+    The file source reads files in modification-time order, so each copy gets a
+    strictly later time than the one before, as files arriving one by one would.
+    """
     os.makedirs(folder, exist_ok=True)
     for p in paths:
-        shutil.copy(p, os.path.join(folder, os.path.basename(p)))
+        target = os.path.join(folder, os.path.basename(p))
+        shutil.copy(p, target)
+        # The index in the name gives the arrival order; two seconds apart per file.
+        arrival = 1_700_000_000 + 2 * int(os.path.basename(p).rsplit("-", 1)[1].split(".")[0])
+        os.utime(target, (arrival, arrival))
 
 
 def test_ingest_survives_a_restart(spark, scratch_dir):
