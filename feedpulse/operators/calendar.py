@@ -27,7 +27,7 @@ def feed_day_span(feed: DataFrame) -> tuple[dt.date, dt.date]:
     """[first, last + 1 day) over the UTC days of valid feed actions.
 
     The default range of the range-based reports. One small aggregate whose
-    two values come back to the driver.
+    two values come back to the Spark driver.
     """
     row = (feed.filter(feed_action_valid())
            .agg(F.min(utc_day("event_time")).alias("lo"), F.max(utc_day("event_time")).alias("hi"))
