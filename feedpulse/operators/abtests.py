@@ -20,9 +20,11 @@ CONTROL = 0
 
 
 def arm_moments(units: DataFrame, value: str, arm: str = "arm", by: tuple[str, ...] = ()) -> DataFrame:
-    """n, mean and sample variance of ``value`` per arm (NULL values left out)."""
-    v = units.filter(F.col(value).isNotNull())
-    return v.groupBy(*by, arm).agg(F.count(F.lit(1)).alias("n"), F.avg(value).alias("mean"),
+    """n, mean and sample variance of ``value`` per arm, over its non-NULL values.
+
+    An arm that has only NULLs keeps its row, with n = 0.
+    """
+    return units.groupBy(*by, arm).agg(F.count(value).alias("n"), F.avg(value).alias("mean"),
                                    F.var_samp(value).alias("var"))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import canonical_os, feed_action_valid, norm_label, utc_day
+from feedpulse.operators.calendar import as_date
 
 
 def first_per_key(df: DataFrame, keys: list[str], order: list) -> DataFrame:
@@ -43,6 +44,23 @@ def clean_actions(feed: DataFrame, max_delay_days: int = 7) -> DataFrame:
                          [F.col("received_at")])
 
 
+def clean_actions_between(feed: DataFrame, start, end, max_delay_days: int = 7) -> DataFrame:
+    """``clean_actions`` with an event day in [start, end), without reading the whole log.
+
+    The days' deliveries, found by pushed-down bounds on both times, give the smallest and
+    largest action id. All copies of these actions lie between them, on whatever day they
+    claim, and since ids rise with time the second scan skips most other row groups.
+    """
+    lo, hi = (F.lit(as_date(d)).cast("timestamp") for d in (start, end))
+    event, arrival = F.col("event_time"), F.col("received_at")
+    wanted = feed.filter((event >= lo) & (event < hi) & (arrival >= lo)
+                         & (arrival < hi + F.make_dt_interval(days=F.lit(max_delay_days + 1))))
+    ids = wanted.agg(F.min("action_id").alias("lo"), F.max("action_id").alias("hi")).first()
+    copies = feed.filter(F.col("action_id").between(ids["lo"], ids["hi"]))
+    in_days = (F.col("day") >= F.lit(as_date(start))) & (F.col("day") < F.lit(as_date(end)))
+    return clean_actions(copies, max_delay_days).filter(in_days)
+
+
 def unique_messages(messages: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """One row per message_id (rows sharing a message_id are copies).
 

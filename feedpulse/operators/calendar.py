@@ -66,8 +66,9 @@ def bucket_grid(spark: SparkSession, start, end, minutes: int, name: str = "buck
 
 
 def utc_timestamp(value):
-    """A timestamp literal read in the session time zone (UTC), not the Python one."""
+    """A timestamp literal in UTC; a datetime without a time zone is taken as UTC too."""
     if isinstance(value, dt.datetime):
+        value = value.astimezone(dt.timezone.utc) if value.tzinfo else value
         text = value.replace(tzinfo=None).isoformat(sep=" ")
     elif isinstance(value, dt.date):
         text = value.isoformat() + " 00:00:00"

@@ -5,8 +5,8 @@ breaks when one group (one day, one os) holds a large part of the data. Here the
 values are sorted globally with a range partitioning; each row gets its global
 position from the partition it landed in plus its place inside that partition,
 and only the rows at the needed positions are joined back. A hot group simply
-spans several sort partitions. The input is materialized first, so every read
-of the sorted rows sees the same partitioning and the same positions.
+spans several sort partitions. The rows are stored after sorting and numbering:
+a second sort may cut the data elsewhere, so nothing is sorted twice.
 """
 
 from __future__ import annotations
@@ -19,15 +19,11 @@ from feedpulse.session import materialize
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
-def global_positions(df: DataFrame, keys: list[str], value: str, carry: tuple[str, ...] = (),
-                     stored: bool = False) -> tuple[DataFrame, DataFrame]:
+def global_positions(df: DataFrame, keys: list[str], value: str, carry: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Rows of (keys, value, carry, _pos) with the position in the sorted order, and
-    per group (keys, _first, _n): the position of its first row and its size.
-
-    ``stored`` says ``df`` is already materialized."""
-    rows = df.select(*keys, value, *carry)
-    ordered = (rows if stored else materialize(rows, "positions")).orderBy(*keys, value)
-    tagged = ordered.withColumn("_mid", F.monotonically_increasing_id()).select(
+    per group (keys, _first, _n): the position of its first row and its size."""
+    ordered = df.select(*keys, value, *carry).orderBy(*keys, value)
+    tagged = materialize(ordered.withColumn("_mid", F.monotonically_increasing_id()), "positions").select(
         *keys, value, *carry,
         F.shiftright("_mid", _LOCAL_BITS).alias("_part"),
         F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)).alias("_local"))
@@ -45,8 +41,7 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str,
     """Per group: ``_n``, for each name in ``probs`` the percentile with linear
     interpolation between order statistics (as numpy's default), and the
     aggregate columns ``extra`` over the same rows."""
-    stored = materialize(df.select(*keys, value), "percentiles")
-    placed, groups = global_positions(stored, keys, value, stored=True)
+    placed, groups = global_positions(df, keys, value)
     names = list(probs)
     targets = groups.select(*keys, "_first", "_n", F.explode(F.array(*[
         F.struct(F.lit(n).alias("name"), F.lit(float(p)).alias("p")) for n, p in probs.items()
@@ -65,5 +60,5 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str,
     out = (got.groupBy(*keys, "_n").pivot("name", names).agg(F.first(interp))
            .select(*keys, "_n", *names))
     if extra:
-        out = out.join(stored.groupBy(*keys).agg(*extra), keys)
+        out = out.join(placed.groupBy(*keys).agg(*extra), keys)
     return out

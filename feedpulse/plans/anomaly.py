@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedpulse.functions.columns import safe_div, slice_label
-from feedpulse.operators.actions import CLEAN_ACTIONS_CTE, clean_actions, valid_feed_rows
+from feedpulse.operators.actions import CLEAN_ACTIONS_CTE, clean_actions, clean_actions_between, valid_feed_rows
 from feedpulse.operators.calendar import bucket_start, resolve_range, utc_timestamp
-from feedpulse.operators import sketches
 from feedpulse.operators.detectors import alert_incidents, detect_iqr, detect_seasonal, detect_sigma
 from feedpulse.sources.tables import Tables, literal_table
 
@@ -102,7 +101,7 @@ def _inputs(spark: SparkSession, base: str, start=None, end=None):
     t = Tables(spark, base)
     feed = t.feed_actions
     s, e = resolve_range(feed, start, end)
-    return t, clean_actions(feed), t.message_actions, s, e
+    return t, clean_actions_between(feed, s, e), t.message_actions, s, e
 
 
 def metric_series_grid_job(spark: SparkSession, base: str, start=None, end=None,
@@ -258,19 +257,15 @@ def alert_check_job(spark: SparkSession, base: str, start=None, end=None,
 
 # --------------------------------------------------------- approximate
 
-def approx_daily_uniques(feed_rows: DataFrame, p: int = 14) -> DataFrame:
-    """HyperLogLog estimate of distinct users per day and os, plus ``all``.
+def approx_daily_uniques(feed_rows: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct users per day and os, plus ``all``, with relative standard error ``rsd``.
 
-    The log is read once into register tables per (day, os); the ``all`` row
-    merges those tables, so only registers are shuffled. The estimate depends
-    only on the set of users (about 0.8% standard error with p = 14): copies
-    of a row and the way the data is split never change it.
+    Partial sketches are merged, so users are never shuffled, and repeated rows never change an estimate.
     """
+    users = F.approx_count_distinct("user_id", rsd).alias("users_est")
     keyed = feed_rows.select("day", slice_label("os_raw").alias("os"), "user_id")
-    per_os = sketches.registers(keyed, ["day", "os"], "user_id", p)
-    total = sketches.merge(per_os, ["day"]).withColumn("os", F.lit("all"))
-    regs = per_os.unionByName(total)
-    return sketches.estimate(regs, ["day", "os"], p, "users_est")
+    return keyed.groupBy("day", "os").agg(users).unionByName(
+        keyed.groupBy("day").agg(users).select("day", F.lit("all").alias("os"), "users_est"))
 
 
 def approx_daily_uniques_job(spark: SparkSession, base: str) -> DataFrame:

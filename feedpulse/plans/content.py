@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import safe_div, slice_label, utc_day
-from feedpulse.operators.actions import CLEAN_ACTIONS_CTE, UNIQUE_MESSAGES_CTE, clean_actions
+from feedpulse.operators.actions import CLEAN_ACTIONS_CTE, UNIQUE_MESSAGES_CTE, clean_actions, clean_actions_between
 from feedpulse.operators.calendar import as_date, resolve_range, utc_timestamp
 from feedpulse.sources.tables import Tables
 
@@ -114,7 +114,7 @@ def author_engagement_job(spark: SparkSession, base: str, start=None, end=None)
     t = Tables(spark, base)
     feed = t.feed_actions
     s, e = resolve_range(feed, start, end)
-    return author_engagement(clean_actions(feed), t.posts, s, e)
+    return author_engagement(clean_actions_between(feed, s, e), t.posts, s, e)
 
 
 AUTHOR_ENGAGEMENT_SQL = f"""

@@ -9,18 +9,18 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedpulse.functions.columns import (
     FEED_KINDS, age_band, canonical_os, clock_ok, norm_label, utc_day)
-from feedpulse.operators.actions import CLEAN_ACTIONS_CTE, clean_actions, first_per_key
+from feedpulse.operators.actions import CLEAN_ACTIONS_CTE, clean_actions, clean_actions_between, first_per_key
 from feedpulse.operators.calendar import as_date, resolve_range, utc_timestamp
 from feedpulse.session import work_dir
 from feedpulse.sources.collector import COLLECTOR_PARSED_CTE, parse_collector_lines
 from feedpulse.sources.store import (
-    partition_counts, read_partitions, read_small, write_partitions, write_small)
+    partition_counts, read_partitions, read_small, replace_days, write_partitions, write_small)
 from feedpulse.sources.tables import SCHEMAS, Tables
 
 FEED_COLUMNS = ["action_id", "user_id", "post_id", "action", "event_time", "received_at", "os",
@@ -85,7 +85,8 @@ def clean_and_rejected_rows(feed: DataFrame, max_delay_days: int = 7) -> DataFra
     """Kept and rejected rows of a feed log in one frame with a ``kind`` column.
 
     Kept rows have normalised labels; rejected rows stay as delivered with
-    their reason. ``os_raw`` keeps the delivered os text of every row.
+    their reason. ``os_raw`` keeps the delivered os text of every row. ``day`` is the event
+    day of a kept row and the arrival day of a rejected one, whose clock may be years off.
     """
     marked = mark_feed_rows(feed, max_delay_days)
     keep = F.col("_keep")
@@ -95,13 +96,19 @@ def clean_and_rejected_rows(feed: DataFrame, max_delay_days: int = 7) -> DataFra
         F.when(keep, norm_label("action")).otherwise(F.col("action")).alias("action"),
         "event_time", "received_at",
         F.when(keep, canonical_os("os")).otherwise(F.col("os")).alias("os"),
-        "source", "app_version", "reason", F.col("os").alias("os_raw"), utc_day("event_time").alias("day"))
+        "source", "app_version", "reason", F.col("os").alias("os_raw"),
+        utc_day(F.when(keep, F.col("event_time")).otherwise(F.col("received_at"))).alias("day"))
 
 
-def write_clean_rows(spark: SparkSession, feed: DataFrame, out: str, max_delay_days: int = 7) -> DataFrame:
+def write_clean_rows(spark: SparkSession, feed: DataFrame, out: str, max_delay_days: int = 7,
+                     counts: Observation | None = None) -> DataFrame:
     """Clean ``feed`` in one pass into ``out``/rows (partitioned by kind and day)
     and return the stored clean table (day partitions, with ``os_raw``)."""
-    write_partitions(clean_and_rejected_rows(feed, max_delay_days), f"{out}/rows", ["kind", "day"])
+    rows = clean_and_rejected_rows(feed, max_delay_days)
+    if counts is not None:
+        rows = rows.observe(counts, F.count_if(F.col("kind") == "clean").alias("clean"),
+                            F.count_if(F.col("kind") == "rejected").alias("rejected"))
+    write_partitions(rows, f"{out}/rows", ["kind", "day"])
     return read_partitions(spark, f"{out}/rows/kind=clean", STORED_CLEAN_SCHEMA)
 
 
@@ -115,11 +122,10 @@ def clean_feed_actions_job(spark: SparkSession, base: str, out: str | None = Non
     """
     out = out or work_dir(spark, "clean_feed_actions")
     feed = Tables(spark, base).feed_actions
-    clean = write_clean_rows(spark, feed, out, max_delay_days)
-    stored = read_partitions(spark, f"{out}/rows", STORED_ROWS_SCHEMA)
-    counts = {r["kind"]: r["n"] for r in stored.groupBy("kind").agg(F.count(F.lit(1)).alias("n")).collect()}
+    counts = Observation("clean_feed_actions")
+    clean = write_clean_rows(spark, feed, out, max_delay_days, counts)
     total = feed.count()
-    n_clean, n_rejected = counts.get("clean", 0), counts.get("rejected", 0)
+    n_clean, n_rejected = counts.get["clean"], counts.get["rejected"]
     spark.createDataFrame([(total, n_clean, n_rejected, total - n_clean - n_rejected)],
                           "rows bigint, clean bigint, rejected bigint, repeats bigint") \
         .write.mode("overwrite").parquet(f"{out}/stats")
@@ -146,19 +152,20 @@ def extract_feed_by_arrival(feed: DataFrame, start, end) -> DataFrame:
 
 
 def extract_feed_by_arrival_job(spark: SparkSession, base: str, start=None, end=None) -> DataFrame:
+    """Without an arrival window, the one that spans every arrival of the log."""
     feed = Tables(spark, base).feed_actions
-    s, e = resolve_range(feed, start, end)
-    return extract_feed_by_arrival(feed, s, e)
+    if start is None or end is None:
+        seen = feed.agg(F.min(utc_day("received_at")).alias("lo"), F.max(utc_day("received_at")).alias("hi")).first()
+        if seen["lo"] is None:
+            return feed.limit(0).select(*FEED_COLUMNS, utc_day("event_time").alias("event_day"))
+        start, end = start or seen["lo"], end or seen["hi"] + dt.timedelta(days=1)
+    return extract_feed_by_arrival(feed, start, end)
 
 
 EXTRACT_FEED_BY_ARRIVAL_SQL = """
-WITH span AS (SELECT min(day)::TIMESTAMPTZ AS lo, (max(day) + 1)::TIMESTAMPTZ AS hi FROM (
-         SELECT CAST(timezone('UTC', event_time) AS DATE) AS day FROM feed_actions
-         WHERE user_id IS NOT NULL AND event_time IS NOT NULL AND lower(trim(action)) IN ('view', 'like')
-           AND event_time <= received_at AND event_time >= received_at - INTERVAL 7 DAY))
 SELECT action_id, user_id, post_id, action, event_time, received_at, os, source, app_version,
        CAST(timezone('UTC', event_time) AS DATE) AS event_day
-FROM feed_actions, span WHERE received_at >= span.lo AND received_at < span.hi
+FROM feed_actions WHERE received_at IS NOT NULL
 """
 
 
@@ -167,9 +174,7 @@ FROM feed_actions, span WHERE received_at >= span.lo AND received_at < span.hi
 def etl_load_partitions(spark: SparkSession, feed: DataFrame, start, end, target: str) -> DataFrame:
     """Load the clean actions of days [start, end) into ``target``; rows per loaded day, read back."""
     s, e = as_date(start), as_date(end)
-    clean = clean_actions(feed).select(*FEED_COLUMNS, "day") \
-        .filter((F.col("day") >= F.lit(s)) & (F.col("day") < F.lit(e)))
-    write_partitions(clean, target)
+    replace_days(clean_actions_between(feed, s, e).select(*FEED_COLUMNS, "day"), target, s, e)
     stored = read_partitions(spark, target, CLEAN_SCHEMA)
     return (stored.filter((F.col("day") >= F.lit(s)) & (F.col("day") < F.lit(e)))
             .groupBy("day").agg(F.count(F.lit(1)).alias("rows")))
@@ -263,8 +268,8 @@ def collector_rows(lines: DataFrame) -> DataFrame:
     arrival day of a quarantined line.
     """
     parsed = parse_collector_lines(lines)
-    key = F.when(F.col("good"), F.col("action_id")).otherwise(-F.col("line_id") - 1)
-    w = Window.partitionBy(key).orderBy("received_at", "line_id")
+    key = F.when(F.col("good"), F.col("action_id")).otherwise(F.col("line_id"))
+    w = Window.partitionBy("good", key).orderBy("received_at", "line_id")
     ranked = parsed.withColumn("_first", F.row_number().over(w) == 1)
     kept = ranked.filter(~F.col("good") | F.col("_first"))
     good = F.col("good")
@@ -349,8 +354,8 @@ def etl_user_day_metrics_job(spark: SparkSession, base: str, start=None, end=Non
     feed = t.feed_actions
     s, e = resolve_range(feed, start, end)
     target = target or work_dir(spark, "user_day")
-    rows = etl_user_day_metrics(clean_actions(feed), t.message_actions, t.app_users, s, e)
-    write_partitions(rows, target)
+    rows = etl_user_day_metrics(clean_actions_between(feed, s, e), t.message_actions, t.app_users, s, e)
+    replace_days(rows, target, s, e)
     stored = read_partitions(spark, target, USER_DAY_SCHEMA)
     return stored.filter((F.col("day") >= F.lit(s)) & (F.col("day") < F.lit(e))).select(*USER_DAY_COLUMNS)
 
@@ -420,8 +425,8 @@ def etl_slice_mart_job(spark: SparkSession, base: str, start=None, end=None,
     feed = t.feed_actions
     s, e = resolve_range(feed, start, end)
     target = target or work_dir(spark, "slice_mart")
-    user_days = etl_user_day_metrics(clean_actions(feed), t.message_actions, t.app_users, s, e)
-    write_partitions(etl_slice_mart(user_days), f"{target}/mart")
+    user_days = etl_user_day_metrics(clean_actions_between(feed, s, e), t.message_actions, t.app_users, s, e)
+    replace_days(etl_slice_mart(user_days), f"{target}/mart", s, e)
     stored = read_partitions(spark, f"{target}/mart", MART_SCHEMA).filter(
         (F.col("day") >= F.lit(s)) & (F.col("day") < F.lit(e)))
     counts = partition_counts(spark, f"{target}/mart", stored.select("day"), schema=MART_SCHEMA)

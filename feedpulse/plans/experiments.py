@@ -20,8 +20,8 @@ from feedpulse.functions.stats import welch, z_quantile
 from feedpulse.operators.abtests import (
     CONTROL, against_control, arm_moments, mann_whitney, poisson_bootstrap, proportion_test,
     ratio_delta_test, ratio_moments, srm_chi2, welch_test)
-from feedpulse.operators.actions import CLEAN_ACTIONS_CTE, activity_days, clean_actions, valid_feed_rows
-from feedpulse.operators.calendar import resolve_range, utc_timestamp
+from feedpulse.operators.actions import CLEAN_ACTIONS_CTE, activity_days, clean_actions, clean_actions_between, valid_feed_rows
+from feedpulse.operators.calendar import as_date, resolve_range, utc_timestamp
 from feedpulse.session import materialize
 from feedpulse.sources.tables import Tables
 
@@ -36,8 +36,12 @@ def z(c: str) -> F.Column:
 
 
 def experiment(experiments: DataFrame, exp_id: int):
-    """The configuration row of one experiment."""
-    row = experiments.filter(F.col("exp_id") == exp_id).first()
+    """The configuration row of one experiment, with start_at and end_at as UTC text.
+
+    Collected timestamps would be turned into the Python process's own time zone.
+    """
+    text = {c: F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS") for c in ("start_at", "end_at")}
+    row = experiments.filter(F.col("exp_id") == exp_id).withColumns(text).first()
     if row is None:
         raise ValueError(f"unknown experiment {exp_id}")
     return row
@@ -51,11 +55,11 @@ def single_arm_units(assignments: DataFrame, exp_id: int) -> DataFrame:
 
 
 def period(exp, as_of=None) -> tuple[dt.datetime, dt.datetime]:
-    """[start_at, end_at or as_of) of an experiment."""
-    end = exp["end_at"] if exp["end_at"] is not None else as_of
+    """[start_at, end_at or as_of) of an experiment, as naive UTC times."""
+    end = dt.datetime.fromisoformat(exp["end_at"]) if exp["end_at"] is not None else as_of
     if end is None:
         raise ValueError("experiment has no end_at: pass as_of")
-    return exp["start_at"], end
+    return dt.datetime.fromisoformat(exp["start_at"]), end
 
 
 # ------------------------------------------------------------- assignment
@@ -191,7 +195,8 @@ def unit_metrics_for(spark: SparkSession, base: str, exp_id: int, as_of=None):
         as_of = resolve_range(t.feed_actions)[1]
     start, end = period(exp, as_of)
     units = single_arm_units(t.exp_assignments, exp_id)
-    metrics = ab_unit_metrics(units, clean_actions(t.feed_actions), t.message_actions, exp_id, start, end)
+    actions = clean_actions_between(t.feed_actions, start, as_date(end) + dt.timedelta(days=1))
+    metrics = ab_unit_metrics(units, actions, t.message_actions, exp_id, start, end)
     return metrics, exp
 
 
@@ -468,7 +473,7 @@ def ab_cuped_test_job(spark: SparkSession, base: str, exp_id: int = DEFAULT_EXPE
         as_of = resolve_range(t.feed_actions)[1]
     start, end = period(exp, as_of)
     units = single_arm_units(t.exp_assignments, exp_id)
-    actions = clean_actions(t.feed_actions)
+    actions = clean_actions_between(t.feed_actions, start - dt.timedelta(days=pre_days), as_date(end) + dt.timedelta(days=1))
     during = ab_unit_metrics(units, actions, t.message_actions, exp_id, start, end)
     before = ab_unit_metrics(units, actions, t.message_actions, exp_id,
                              start - dt.timedelta(days=pre_days), start)
@@ -576,7 +581,8 @@ def ab_daily_cumulative_effect_job(spark: SparkSession, base: str, exp_id: int =
         as_of = resolve_range(t.feed_actions)[1]
     start, end = period(exp, as_of)
     units = single_arm_units(t.exp_assignments, exp_id)
-    return ab_daily_cumulative_effect(spark, units, clean_actions(t.feed_actions), start, end)
+    actions = clean_actions_between(t.feed_actions, start, as_date(end) + dt.timedelta(days=1))
+    return ab_daily_cumulative_effect(spark, units, actions, start, end)
 
 
 # ------------------------------------------------------------ sample size
@@ -605,7 +611,7 @@ def ab_sample_size_job(spark: SparkSession, base: str, start=None, end=None, met
                        mde: float = 1.0) -> DataFrame:
     feed = Tables(spark, base).feed_actions
     s, e = resolve_range(feed, start, end)
-    return ab_sample_size(clean_actions(feed), s, e, metric, mde)
+    return ab_sample_size(clean_actions_between(feed, s, e), s, e, metric, mde)
 
 
 # ------------------------------------------------------------- readout

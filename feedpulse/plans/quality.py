@@ -136,8 +136,8 @@ def collector_quality_hourly(lines: DataFrame) -> DataFrame:
     parsed = parse_collector_lines(lines)
     # Good lines are ranked within their action id; bad lines are keyed by their own
     # line_id, so lines without an id never share one window partition.
-    key = F.when(F.col("good"), F.col("action_id")).otherwise(-F.col("line_id") - 1)
-    order = Window.partitionBy(key).orderBy("received_at", "line_id")
+    key = F.when(F.col("good"), F.col("action_id")).otherwise(F.col("line_id"))
+    order = Window.partitionBy("good", key).orderBy("received_at", "line_id")
     marked = parsed.withColumn("seen", F.row_number().over(order))
     per = marked.groupBy("host", F.date_trunc("hour", "received_at").alias("hour")).agg(
         F.count(F.lit(1)).alias("lines"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import age_band, norm_label, safe_div, slice_label, utc_day
 from feedpulse.operators.actions import (
-    CLEAN_ACTIONS_CTE, VALID_ROWS_CTE, clean_actions, valid_feed_rows)
+    CLEAN_ACTIONS_CTE, VALID_ROWS_CTE, clean_actions, clean_actions_between, valid_feed_rows)
 from feedpulse.operators.calendar import as_date, day_calendar, resolve_range
 from feedpulse.sources.tables import Tables
 
@@ -225,7 +225,8 @@ def daily_feed_report_job(spark: SparkSession, base: str, report_day=None,
     feed = Tables(spark, base).feed_actions
     if report_day is None:
         report_day = resolve_range(feed)[1] - dt.timedelta(days=1)
-    report = daily_feed_report(spark, clean_actions(feed), report_day)
+    report = daily_feed_report(spark, clean_actions_between(
+        feed, as_date(report_day) - dt.timedelta(days=7), as_date(report_day) + dt.timedelta(days=1)), report_day)
     if out:
         (report.withColumn("report_day", F.lit(as_date(report_day)))
          .write.mode("overwrite").partitionBy("report_day").parquet(out))
@@ -377,7 +378,8 @@ def segment_rollup_breakdown(actions: DataFrame, users: DataFrame, start=None, e
 def segment_rollup_breakdown_job(spark: SparkSession, base: str, start=None, end=None) -> DataFrame:
     """Whole log unless a day range is given."""
     t = Tables(spark, base)
-    return segment_rollup_breakdown(clean_actions(t.feed_actions), t.app_users, start, end)
+    s, e = resolve_range(t.feed_actions, start, end)
+    return segment_rollup_breakdown(clean_actions_between(t.feed_actions, s, e), t.app_users, start, end)
 
 
 SEGMENT_ROLLUP_BREAKDOWN_SQL = f"""
@@ -431,7 +433,7 @@ def hourly_weekday_profile(spark: SparkSession, actions: DataFrame, start, end)
 def hourly_weekday_profile_job(spark: SparkSession, base: str, start=None, end=None) -> DataFrame:
     feed = Tables(spark, base).feed_actions
     s, e = resolve_range(feed, start, end)
-    return hourly_weekday_profile(spark, clean_actions(feed), s, e)
+    return hourly_weekday_profile(spark, clean_actions_between(feed, s, e), s, e)
 
 
 HOURLY_WEEKDAY_PROFILE_SQL = f"""
@@ -470,7 +472,8 @@ def ctr_by_demographics(actions: DataFrame, users: DataFrame, start=None, end=No
 def ctr_by_demographics_job(spark: SparkSession, base: str, start=None, end=None) -> DataFrame:
     """Whole log unless a day range is given."""
     t = Tables(spark, base)
-    return ctr_by_demographics(clean_actions(t.feed_actions), t.app_users, start, end)
+    s, e = resolve_range(t.feed_actions, start, end)
+    return ctr_by_demographics(clean_actions_between(t.feed_actions, s, e), t.app_users, start, end)
 
 
 AGE_BAND_SQL = """CASE WHEN {a} IS NULL OR {a} < 13 OR {a} > 90 THEN 'unknown'

@@ -8,6 +8,9 @@ leaves no partial day behind.
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +25,25 @@ def write_partitions(df: DataFrame, path: str, partition: str | list[str] = "day
      .partitionBy(*cols).parquet(path))
 
 
+def replace_days(df: DataFrame, path: str, start: dt.date, end: dt.date, partition: str = "day") -> None:
+    """Make ``df`` the content of the partitions of [start, end): days without rows become empty.
+
+    Stored files that the write left in place belong to days for which ``df`` has no rows.
+    """
+    spark = df.sparkSession
+
+    def files() -> set[str]:
+        return set(read_partitions(spark, path, df.schema).inputFiles())
+
+    before = files()
+    write_partitions(df, path, partition)
+    left = {m[1] for f in before & files() if (m := re.search(rf"/{partition}=(\d{{4}}-\d\d-\d\d)/", f))}
+    nothing = spark.createDataFrame([], T.StructType([f for f in df.schema if f.name != partition])).coalesce(1)
+    for day in sorted(left):
+        if start <= dt.date.fromisoformat(day) < end:
+            nothing.write.mode("overwrite").parquet(f"{path}/{partition}={day}")
+
+
 def read_partitions(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a partitioned table back; an absent table reads as empty."""
     reader = spark.read

@@ -12,17 +12,16 @@ where it left off. Two kinds of job:
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedpulse.functions.columns import canonical_os, feed_action_valid, norm_label, utc_day
 from feedpulse.operators.actions import first_per_key
 from feedpulse.plans.etl import CLEAN_SCHEMA, FEED_COLUMNS, reject_reason
 from feedpulse.plans.profiles import CURRENT_COLUMNS, current_profiles, latest_changes
 from feedpulse.session import prepare, work_dir
-from feedpulse.sources.store import read_partitions, read_small, write_small
+from feedpulse.sources.store import read_partitions
 from feedpulse.sources.tables import SCHEMAS, Tables
 
 
@@ -55,9 +54,9 @@ def ingest_feed_batch(batch: DataFrame, batch_id: int, target: str, rejects: str
     """Merge one micro-batch of raw feed rows into the clean day-partitioned table.
 
     Valid rows are reduced to one per action_id and only ids not yet stored are
-    appended, so a replayed batch adds nothing. The stored ids are read only
-    from the day partitions within ``max_delay_days`` of the batch's event days
-    (partition pruning), so the check does not grow with the table's history.
+    appended, so a replayed batch adds nothing. Stored ids are looked up between
+    the batch's smallest and largest id, whatever their day: ids rise with time,
+    so Parquet statistics skip most of the table's history.
     Invalid rows go to the batch's own reject folder, which a replay overwrites.
     """
     spark = batch.sparkSession
@@ -68,13 +67,12 @@ def ingest_feed_batch(batch: DataFrame, batch_id: int, target: str, rejects: str
                  .select("action_id", "user_id", "post_id", norm_label("action").alias("action"), "event_time",
                          "received_at", canonical_os("os").alias("os"), "source", "app_version",
                          utc_day("event_time").alias("day")))
-        span = clean.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
+        span = clean.agg(F.min("action_id").alias("lo"), F.max("action_id").alias("hi")).first()
         if span["lo"] is not None:
-            lo = span["lo"] - dt.timedelta(days=max_delay_days)
-            hi = span["hi"] + dt.timedelta(days=max_delay_days)
             stored = read_partitions(spark, target, CLEAN_SCHEMA).filter(
-                (F.col("day") >= F.lit(lo)) & (F.col("day") <= F.lit(hi))).select("action_id")
-            clean.join(stored, "action_id", "left_anti").write.mode("append").partitionBy("day").parquet(target)
+                F.col("action_id").between(span["lo"], span["hi"])).select("action_id")
+            new = clean.join(stored, "action_id", "left_anti")
+            new.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(target)
         (marked.filter(F.col("reason").isNotNull()).write.mode("overwrite")
          .parquet(f"{rejects}/batch={batch_id}"))
     finally:
@@ -152,19 +150,17 @@ def upsert_profile_batch(batch: DataFrame, batch_id: int, users: DataFrame, targ
 
     The state keeps the latest change per (user, field) by (changed_at,
     update_id); merging is a max, so batch order and replays do not matter.
-    Each batch writes a new state version and then moves the pointer to it; a
-    batch replayed after its pointer moved only rebuilds the current table.
+    Each batch writes a new state version from the last complete one before it,
+    so a stop at any point loses nothing, and a replay writes the same version.
     """
     spark = batch.sparkSession
-    pointer = read_small(spark, f"{target}/_state_version", "version bigint")
-    done = pointer[0]["version"] if pointer else None
-    if done != batch_id:
-        changes = batch.select("user_id", "field", "changed_at", "update_id", "new_value")
-        if done is not None:
-            previous = spark.read.schema(_STATE_SCHEMA).parquet(f"{target}/state/v={done}")
-            changes = changes.unionByName(previous)
-        latest_changes(changes).write.mode("overwrite").parquet(f"{target}/state/v={batch_id}")
-        write_small(spark, [(batch_id,)], "version bigint", f"{target}/_state_version")
+    changes = batch.select("user_id", "field", "changed_at", "update_id", "new_value")
+    # A batch starts only after the one before it is complete, so every earlier version is whole.
+    states = read_partitions(spark, f"{target}/state", T.StructType.fromDDL(f"{_STATE_SCHEMA}, v bigint"))
+    last = states.filter(F.col("v") < batch_id).agg(F.max("v")).first()[0]
+    if last is not None:
+        changes = changes.unionByName(states.filter(F.col("v") == last).drop("v"))
+    latest_changes(changes).write.mode("overwrite").parquet(f"{target}/state/v={batch_id}")
     stored = spark.read.schema(_STATE_SCHEMA).parquet(f"{target}/state/v={batch_id}")
     current_profiles(users, stored).write.mode("overwrite").parquet(f"{target}/current")
 

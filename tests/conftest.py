@@ -1,8 +1,4 @@
-"""Shared fixtures: one local Spark session and the folder of the test tables.
-
-The tables live below the folder named by the TEST_DATA_DIR environment variable,
-which holds sf0.001, sf0.01 and sf0.1.
-"""
+"""Shared fixtures: one local Spark session and a scratch folder."""
 
 from __future__ import annotations
 
@@ -13,10 +9,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 
-def data_dir(scale: str = "sf0.01") -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="feedpulse-tests-")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_folders import data_dir
 from feedpulse.operators.actions import clean_actions
 from feedpulse.operators.calendar import resolve_range
 from feedpulse.operators.detectors import detect_iqr, detect_seasonal, detect_sigma

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_folders import data_dir
 from feedpulse.functions.columns import slice_label
 from feedpulse.operators.actions import clean_actions, valid_feed_rows
 from feedpulse.plans import anomaly
@@ -70,20 +70,9 @@ def test_top_posts_lists_every_heavy_hitter(feed):
     assert j.filter(F.abs(F.col("views_est") - F.col("v")) > 0.001 * F.col("total")).count() == 0
 
 
-def test_register_sketch_ignores_partitioning(spark):
-    from feedpulse.operators import sketches
-    ids = spark.range(0, 200_000).select(F.lit(1).alias("g"), (F.col("id") * 7919 % 1_000_003).alias("u"))
-    exact = ids.select("u").distinct().count()
-    got = set()
-    for n in (1, 5, 16):
-        regs = sketches.registers(ids.repartition(n), ["g"], "u")
-        got.add(sketches.estimate(regs, ["g"]).first()["estimate"])
-    assert len(got) == 1
-    assert abs(got.pop() - exact) <= 0.03 * exact
-
-
-def test_register_sketch_is_exact_enough_for_small_sets(spark):
-    from feedpulse.operators import sketches
-    ids = spark.range(0, 300).select(F.lit(1).alias("g"), F.col("id").alias("u"))
-    est = sketches.estimate(sketches.registers(ids, ["g"], "u"), ["g"]).first()["estimate"]
-    assert abs(est - 300) <= 3
+def test_daily_uniques_ignore_repeats_and_partitioning(spark):
+    rows = spark.range(0, 200_000).select(F.lit("2026-01-01").cast("date").alias("day"), F.lit("iOS").alias("os_raw"),
+                                          (F.col("id") * 7919 % 100_003).alias("user_id"))
+    exact = rows.select("user_id").distinct().count()
+    got = {r["users_est"] for n in (1, 5, 16) for r in anomaly.approx_daily_uniques(rows.union(rows.limit(n)).repartition(n)).collect()}
+    assert len(got) == 1 and abs(got.pop() - exact) <= 0.03 * exact

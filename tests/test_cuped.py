@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from conftest import data_dir
+from table_folders import data_dir
 from feedpulse.plans import experiments
 
 

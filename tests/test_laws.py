@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_folders import data_dir
 from feedpulse.operators.actions import clean_actions
 from feedpulse.plans import audience, content, etl, profiles, reporting
 from feedpulse.sources.tables import Tables

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir
+from table_folders import data_dir
 from oracle import check
 from feedpulse.plans import anomaly, audience, content, etl, experiments, profiles, quality, reporting
 from feedpulse.streaming import jobs as streaming_jobs

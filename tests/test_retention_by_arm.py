@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from conftest import data_dir
+from table_folders import data_dir
 from oracle import duck
 from feedpulse.plans import experiments
 

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_folders import data_dir
 from feedpulse.operators.actions import clean_actions
 from feedpulse.plans import profiles
 from feedpulse.sources.tables import Tables
