@@ -12,12 +12,15 @@ where it left off. Two kinds of job:
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedpulse.functions.columns import canonical_os, feed_action_valid, norm_label, utc_day
-from feedpulse.operators.actions import first_per_key
+from feedpulse.operators.actions import clean_actions_between, first_per_key
+from feedpulse.operators.calendar import as_date, bucket_grid, resolve_range, utc_timestamp
 from feedpulse.plans.etl import CLEAN_SCHEMA, FEED_COLUMNS, reject_reason
 from feedpulse.plans.profiles import CURRENT_COLUMNS, current_profiles, latest_changes
 from feedpulse.session import prepare, work_dir
@@ -140,6 +143,51 @@ def stream_message_counters_job(spark: SparkSession, base: str, out: str | None
         f"{out}/windows")
 
 
+# ---------------------------------------------------------- live alerts
+
+def usual_bounds(actions: DataFrame, before, days: int = 7) -> DataFrame:
+    """Bounds of hourly views and likes: (metric, hour, lower, upper), 48 rows.
+
+    Half and one and a half times the median of the same hour on the ``days`` days before ``before``.
+    """
+    end = as_date(before)
+    per_hour = actions.groupBy(F.date_trunc("hour", "event_time").alias("bucket")).agg(
+        F.count_if(F.col("action") == "view").alias("views"), F.count_if(F.col("action") == "like").alias("likes"))
+    grid = bucket_grid(actions.sparkSession, end - dt.timedelta(days=days), end, 60)
+    metrics = F.array(*[F.struct(F.lit(m).alias("metric"), F.coalesce(F.col(m), F.lit(0)).alias("value")) for m in ("views", "likes")])
+    usual = (grid.join(per_hour, "bucket", "left").select(F.hour("bucket").alias("hour"), F.explode(metrics).alias("m"))
+             .groupBy("m.metric", "hour").agg(F.median("m.value").alias("median")))
+    return usual.select("metric", "hour", (F.col("median") * 0.5).alias("lower"), (F.col("median") * 1.5).alias("upper"))
+
+
+def live_alerts(stream: DataFrame, bounds: DataFrame, start) -> DataFrame:
+    """Closed hours from ``start`` on whose views or likes lie outside the bounds of their hour."""
+    counts = feed_counters(stream, "1 hour").filter(F.col("window_start") >= utc_timestamp(start))
+    metrics = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in ("views", "likes")])
+    rows = counts.select("window_start", F.hour("window_start").alias("hour"), F.explode(metrics).alias("m"))
+    rows = rows.select("m.metric", "hour", "window_start", "m.value").join(F.broadcast(bounds), ["metric", "hour"])
+    return rows.filter((F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper"))).select(
+        "metric", "window_start", "value", "lower", "upper")
+
+
+def stream_alerts_job(spark: SparkSession, base: str, start=None, out: str | None = None) -> DataFrame:
+    """Append alerts of the feed's closed hours to ``out``/alerts and return them.
+
+    ``start`` defaults to a week after the first day with activity. The bounds are stored
+    with the first run, so a restarted job compares with the same ones.
+    """
+    feed = Tables(spark, base).feed_actions
+    start = as_date(start) if start else resolve_range(feed)[0] + dt.timedelta(days=7)
+    out = out or work_dir(spark, "stream_alerts")
+    schema = T.StructType.fromDDL("metric string, hour int, lower double, upper double")
+    if read_partitions(spark, f"{out}/bounds", schema).isEmpty():
+        usual = usual_bounds(clean_actions_between(feed, start - dt.timedelta(days=7), start), start)
+        usual.coalesce(1).write.mode("overwrite").parquet(f"{out}/bounds")
+    bounds = read_partitions(spark, f"{out}/bounds", schema)
+    run_append(live_alerts(read_stream(spark, base, "feed_actions"), bounds, start), f"{out}/alerts", f"{out}/_checkpoint")
+    return spark.read.schema("metric string, window_start timestamp, value bigint, lower double, upper double").parquet(f"{out}/alerts")
+
+
 # --------------------------------------------------------- profile upsert
 
 _STATE_SCHEMA = "user_id bigint, field string, changed_at timestamp, update_id bigint, new_value string"
