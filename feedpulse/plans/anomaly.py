@@ -18,6 +18,8 @@ from feedpulse.functions.columns import safe_div, slice_label
 from feedpulse.operators.actions import CLEAN_ACTIONS_CTE, clean_actions, clean_actions_between, valid_feed_rows
 from feedpulse.operators.calendar import bucket_start, resolve_range, utc_timestamp
 from feedpulse.operators.detectors import alert_incidents, detect_iqr, detect_seasonal, detect_sigma
+from feedpulse.session import work_dir
+from feedpulse.sources.store import read_partitions
 from feedpulse.sources.tables import Tables, literal_table
 
 FEED_METRICS = ("feed_users", "views", "likes", "ctr")
@@ -247,12 +249,12 @@ def alert_check(actions: DataFrame, messages: DataFrame, rules: list, start, end
 
 def alert_check_job(spark: SparkSession, base: str, start=None, end=None,
                     out: str | None = None) -> DataFrame:
-    """Run every enabled rule; with ``out`` the alerts are also written per channel."""
+    """Run every enabled rule and write its alerts below ``out``, one folder per channel."""
     t, actions, messages, s, e = _inputs(spark, base, start, end)
     alerts = alert_check(actions, messages, t.alert_rules.collect(), s, e)
-    if out:
-        alerts.write.mode("overwrite").partitionBy("channel").parquet(out)
-    return alerts
+    out = out or work_dir(spark, "alerts")
+    alerts.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("channel").parquet(out)
+    return read_partitions(spark, out, alerts.schema).select(*alerts.columns)
 
 
 # --------------------------------------------------------- approximate

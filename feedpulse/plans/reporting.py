@@ -17,6 +17,7 @@ from feedpulse.functions.columns import age_band, norm_label, safe_div, slice_la
 from feedpulse.operators.actions import (
     CLEAN_ACTIONS_CTE, VALID_ROWS_CTE, clean_actions, clean_actions_between, valid_feed_rows)
 from feedpulse.operators.calendar import as_date, day_calendar, resolve_range
+from feedpulse.session import work_dir
 from feedpulse.sources.tables import Tables
 
 KPI_METRICS = ("ctr", "dau", "likes", "views")
@@ -219,18 +220,17 @@ def daily_feed_report_job(spark: SparkSession, base: str, report_day=None,
                           out: str | None = None) -> DataFrame:
     """Build the report; the last day with activity is the default report day.
 
-    With ``out`` the rows are also saved under ``out/report_day=YYYY-MM-DD``,
-    replacing an earlier run of the same report day.
+    The rows are saved under ``out/report_day=YYYY-MM-DD``, replacing an earlier
+    run of the same report day.
     """
     feed = Tables(spark, base).feed_actions
     if report_day is None:
         report_day = resolve_range(feed)[1] - dt.timedelta(days=1)
     report = daily_feed_report(spark, clean_actions_between(
         feed, as_date(report_day) - dt.timedelta(days=7), as_date(report_day) + dt.timedelta(days=1)), report_day)
-    if out:
-        (report.withColumn("report_day", F.lit(as_date(report_day)))
-         .write.mode("overwrite").partitionBy("report_day").parquet(out))
-    return report
+    saved = f"{out or work_dir(spark, 'feed_report')}/report_day={as_date(report_day).isoformat()}"
+    report.coalesce(1).write.mode("overwrite").parquet(saved)  # eight rows
+    return spark.read.schema(report.schema).parquet(saved)
 
 
 DAILY_FEED_REPORT_SQL = f"""
