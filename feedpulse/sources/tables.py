@@ -52,6 +52,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "alert_rules": _schema(
         ("rule_id", _I), ("metric", _S), ("slice_by", _S), ("bucket_minutes", _I),
         ("detector", _S), ("lookback", _I), ("k", _D), ("enabled", _B), ("channel", _S)),
+    "incidents": _schema(
+        ("incident_id", _L), ("area", _S), ("started_at", _TS), ("ended_at", _TS), ("note", _S)),
 }
 
 

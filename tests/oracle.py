@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("feed_actions", "message_actions", "app_users", "posts", "exp_assignments",
+TABLES = ("incidents", "feed_actions", "message_actions", "app_users", "posts", "exp_assignments",
           "experiments", "profile_updates", "collector_lines", "alert_rules")
 
 
