@@ -99,7 +99,7 @@ def metric_series_grid(actions: DataFrame, messages: DataFrame, start, end,
     return series_for_configs(actions, messages, start, end, [(bucket_minutes, slice_by)]).drop("cfg")
 
 
-def _inputs(spark: SparkSession, base: str, start=None, end=None):
+def range_inputs(spark: SparkSession, base: str, start=None, end=None):
     t = Tables(spark, base)
     feed = t.feed_actions
     s, e = resolve_range(feed, start, end)
@@ -108,7 +108,7 @@ def _inputs(spark: SparkSession, base: str, start=None, end=None):
 
 def metric_series_grid_job(spark: SparkSession, base: str, start=None, end=None,
                            bucket_minutes: int = 60, slice_by: str | None = None) -> DataFrame:
-    _, actions, messages, s, e = _inputs(spark, base, start, end)
+    _, actions, messages, s, e = range_inputs(spark, base, start, end)
     return metric_series_grid(actions, messages, s, e, bucket_minutes, slice_by)
 
 
@@ -156,7 +156,7 @@ def alert_drilldown(scored: DataFrame, sliced: DataFrame, window: int = 24, top:
 
 def alert_drilldown_job(spark: SparkSession, base: str, start=None, end=None,
                         window: int = 24, top: int = 3) -> DataFrame:
-    _, actions, messages, s, e = _inputs(spark, base, start, end)
+    _, actions, messages, s, e = range_inputs(spark, base, start, end)
     configs = [(60, None), (60, "os"), (60, "source")]
     series = series_for_configs(actions, messages, s, e, configs)
     scored = detect_iqr(series.filter("cfg = 0").drop("cfg"), window)
@@ -167,47 +167,38 @@ def alert_drilldown_job(spark: SparkSession, base: str, start=None, end=None,
 
 # ------------------------------------------------------------- alert job
 
-def _by_lookback(values: dict[int, F.Column]) -> F.Column:
-    """Pick, per row, the expression computed for that row's rule lookback."""
-    out = None
-    for lookback, expr in values.items():
-        cond = F.col("lookback") == lookback
-        out = F.when(cond, expr) if out is None else out.when(cond, expr)
-    return out
+def rule_baselines(scoped: DataFrame, keys: tuple[str, ...], lookbacks: set[tuple[str, int]]) -> DataFrame:
+    """Add each bucket's baseline: its bounds are ``low`` - k * ``spread`` and ``high`` + k * ``spread``.
 
-
-def score_rules(scoped: DataFrame, row_lookbacks: list[int], day_lookbacks: list[int]) -> DataFrame:
-    """Bounds of every rule's buckets in one pass over the series.
-
-    ``scoped`` has (rule_id, detector, lookback, k, slice, bucket, value). For
-    each distinct lookback the rules use, built-in window aggregates over the
-    previous buckets (or the same clock time on previous days) are computed in
-    the same window operators, and every row keeps those of its own rule.
+    ``scoped`` has ``keys``, which name one rule and its settings, and (detector, lookback,
+    slice, bucket, value); ``lookbacks`` are the pairs (detector, lookback) in it. All rules
+    share the same few window operators, and a row takes part only in its own rule's frame.
+    A baseline is NULL while it lacks values.
     """
     day_no = F.floor(F.unix_seconds("bucket") / F.lit(86400))
     s = (scoped.withColumn("_day", day_no)
          .withColumn("_clock", F.unix_seconds("bucket") - day_no * 86400))
-    by_rows = Window.partitionBy("rule_id", "slice").orderBy("bucket")
-    by_days = Window.partitionBy("rule_id", "slice", "_clock").orderBy("_day")
-    quart = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    rows_w = {n: by_rows.rowsBetween(-n, -1) for n in row_lookbacks}
-    days_w = {n: by_days.rangeBetween(-n, -1) for n in day_lookbacks}
-    s = s.select(
-        "*",
-        _by_lookback({n: F.count("value").over(w) for n, w in rows_w.items()}).alias("_n"),
-        _by_lookback({n: F.avg("value").over(w) for n, w in rows_w.items()}).alias("_mean"),
-        _by_lookback({n: F.stddev_samp("value").over(w) for n, w in rows_w.items()}).alias("_sd"),
-        _by_lookback({n: F.percentile("value", quart).over(w) for n, w in rows_w.items()}).alias("_q"),
-        _by_lookback({n: F.count("value").over(w) for n, w in days_w.items()}).alias("_dn"),
-        _by_lookback({n: F.percentile("value", F.lit(0.5)).over(w) for n, w in days_w.items()}).alias("_med"))
-    det, k, L = F.col("detector"), F.col("k"), F.col("lookback")
-    full = F.when(det == "seasonal", F.col("_dn") == L).otherwise(F.col("_n") == L)
-    q1, q3, med = F.col("_q")[0], F.col("_q")[2], F.col("_med")
-    lower = (F.when(~full, None).when(det == "sigma", F.col("_mean") - k * F.col("_sd"))
-             .when(det == "iqr", q1 - k * (q3 - q1)).when(det == "seasonal", med - k * F.abs(med)))
-    upper = (F.when(~full, None).when(det == "sigma", F.col("_mean") + k * F.col("_sd"))
-             .when(det == "iqr", q3 + k * (q3 - q1)).when(det == "seasonal", med + k * F.abs(med)))
-    return s.select("rule_id", "slice", "bucket", "value", lower.alias("lower"), upper.alias("upper"))
+    by_rows = Window.partitionBy(*keys, "slice").orderBy("bucket")
+    by_days = Window.partitionBy(*keys, "slice", "_clock").orderBy("_day")
+
+    def earlier(measure, kind: str, *detectors: str) -> F.Column:
+        found = [F.lit(None).cast(kind)]
+        for detector, n in sorted(lookbacks):
+            if detector in detectors:
+                own = F.when((F.col("detector") == detector) & (F.col("lookback") == n), F.col("value"))
+                frame = by_days.rangeBetween(-n, -1) if detector == "seasonal" else by_rows.rowsBetween(-n, -1)
+                found.append(measure(own).over(frame))
+        return F.coalesce(*found)
+
+    ends = F.array(F.lit(0.25), F.lit(0.75))
+    s = s.select("*", earlier(lambda v: F.sum(F.when(v.isNotNull(), 1)), "bigint", "sigma", "iqr", "seasonal").alias("_n"),
+                 earlier(F.avg, "double", "sigma").alias("_mean"), earlier(F.stddev_samp, "double", "sigma").alias("_sd"),
+                 earlier(lambda v: F.percentile(v, ends), "array<double>", "iqr").alias("_q"),
+                 earlier(lambda v: F.percentile(v, F.lit(0.5)), "double", "seasonal").alias("_med"))
+    full = F.col("_n") == F.col("lookback")
+    low, high = (F.coalesce("_mean", F.col("_q")[i], "_med") for i in (0, 1))
+    spread = F.coalesce("_sd", F.col("_q")[1] - F.col("_q")[0], F.abs("_med"))
+    return s.select(*scoped.columns, *(F.when(full, c).alias(name) for c, name in ((low, "low"), (high, "high"), (spread, "spread"))))
 
 
 RULE_SCHEMA = T.StructType([
@@ -217,6 +208,11 @@ RULE_SCHEMA = T.StructType([
     T.StructField("channel", T.StringType())])
 
 
+def rule_configs(rules: list) -> list[tuple[int, str | None]]:
+    """The distinct (bucket minutes, slicing) pairs of rules, in a fixed order."""
+    return sorted({(int(r["bucket_minutes"]), r["slice_by"]) for r in rules}, key=lambda c: (c[0], c[1] or ""))
+
+
 def alert_check(actions: DataFrame, messages: DataFrame, rules: list, start, end) -> DataFrame:
     """Breaching buckets of every enabled rule over [start, end).
 
@@ -226,8 +222,7 @@ def alert_check(actions: DataFrame, messages: DataFrame, rules: list, start, end
     """
     spark = actions.sparkSession
     rules = [r for r in rules if r["enabled"]]
-    configs = sorted({(int(r["bucket_minutes"]), r["slice_by"]) for r in rules},
-                     key=lambda c: (c[0], c[1] or ""))
+    configs = rule_configs(rules)
     if not rules:
         return spark.createDataFrame(
             [], "rule_id int, slice_value string, bucket_start timestamp, value double, "
@@ -237,12 +232,10 @@ def alert_check(actions: DataFrame, messages: DataFrame, rules: list, start, end
          r["detector"], int(r["lookback"]), float(r["k"]), r["channel"]) for r in rules], RULE_SCHEMA)
     series = series_for_configs(actions, messages, start, end, configs)
     scoped = series.join(F.broadcast(table), ["cfg", "metric"])
-    row_lookbacks = sorted({int(r["lookback"]) for r in rules if r["detector"] != "seasonal"}) or [1]
-    day_lookbacks = sorted({int(r["lookback"]) for r in rules if r["detector"] == "seasonal"}) or [1]
-    scored = score_rules(scoped, row_lookbacks, day_lookbacks)
+    scored = rule_baselines(scoped, ("rule_id",), {(r["detector"], int(r["lookback"])) for r in rules}).select(
+        "*", (F.col("low") - F.col("k") * F.col("spread")).alias("lower"), (F.col("high") + F.col("k") * F.col("spread")).alias("upper"))
     hits = scored.filter((F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper")))
-    channels = table.select("rule_id", "channel")
-    return hits.join(F.broadcast(channels), "rule_id").select(
+    return hits.select(
         "rule_id", F.col("slice").alias("slice_value"), F.col("bucket").alias("bucket_start"), "value",
         "lower", "upper", "channel")
 
@@ -250,7 +243,7 @@ def alert_check(actions: DataFrame, messages: DataFrame, rules: list, start, end
 def alert_check_job(spark: SparkSession, base: str, start=None, end=None,
                     out: str | None = None) -> DataFrame:
     """Run every enabled rule and write its alerts below ``out``, one folder per channel."""
-    t, actions, messages, s, e = _inputs(spark, base, start, end)
+    t, actions, messages, s, e = range_inputs(spark, base, start, end)
     alerts = alert_check(actions, messages, t.alert_rules.collect(), s, e)
     out = out or work_dir(spark, "alerts")
     alerts.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("channel").parquet(out)

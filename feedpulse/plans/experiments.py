@@ -483,16 +483,17 @@ def ab_cuped_test_job(spark: SparkSession, base: str, exp_id: int = DEFAULT_EXPE
 
 
 def ab_retention_by_arm(assignments: DataFrame, units: DataFrame, active_days: DataFrame, exp_id: int,
-                        alpha: float = 0.05) -> DataFrame:
+                        as_of, alpha: float = 0.05) -> DataFrame:
     """Day-1 and day-7 retention of each arm's units after their first logging,
     with a two-proportion z-test of day-7 retention against control.
 
     A unit is retained on day k when it is active (valid feed action or sent
-    message) on the UTC day k days after the day of its first logging.
+    message) on the UTC day k days after the day of its first logging. Units whose seventh
+    day is not over before ``as_of`` are left out: nobody can know yet whether they return.
     """
     first = (assignments.filter(F.col("exp_id") == exp_id)
              .groupBy("user_id").agg(F.to_date(F.min("assigned_at")).alias("a_day")))
-    base = units.select("user_id", "arm").join(first, "user_id")
+    base = units.select("user_id", "arm").join(first.filter(F.date_add("a_day", 7) < F.lit(as_date(as_of))), "user_id")
     hits = (base.join(active_days, "user_id")
             .select("user_id", F.datediff("day", "a_day").alias("k"))
             .filter(F.col("k").isin(1, 7))
@@ -510,18 +511,18 @@ def ab_retention_by_arm(assignments: DataFrame, units: DataFrame, active_days: D
         "d7_diff", "d7_z", "d7_p_value")
 
 
-def ab_retention_by_arm_job(spark: SparkSession, base: str, exp_id: int = DEFAULT_EXPERIMENT) -> DataFrame:
+def ab_retention_by_arm_job(spark: SparkSession, base: str, exp_id: int = DEFAULT_EXPERIMENT, as_of=None) -> DataFrame:
     t = Tables(spark, base)
     units = single_arm_units(t.exp_assignments, exp_id)
     days = activity_days(valid_feed_rows(t.feed_actions), t.message_actions)
-    return ab_retention_by_arm(t.exp_assignments, units, days, exp_id)
+    return ab_retention_by_arm(t.exp_assignments, units, days, exp_id, as_of or resolve_range(t.feed_actions)[1])
 
 
 # ------------------------------------------------- cumulative daily effect
 
-def ab_daily_cumulative_effect(spark: SparkSession, units: DataFrame, actions: DataFrame,
-                               start, end) -> DataFrame:
-    """Per day of the run and treatment arm: cumulative ratio CTR per arm and delta-method z.
+def cumulative_effect(units: DataFrame, actions: DataFrame, start, end) -> DataFrame:
+    """Per day of the run and treatment arm: cumulative ratio CTR per arm, the difference's
+    delta-method variance and z.
 
     Sums of squares of each unit's running totals are kept as running sums of
     their changes: a unit only contributes on the days it is active, so the
@@ -562,7 +563,7 @@ def ab_daily_cumulative_effect(spark: SparkSession, units: DataFrame, actions: D
     diff = F.col("r1") - F.col("r0")
     sv = F.col("v0") + F.col("v1")
     return j.select("day", F.col("arm").cast("int"), "r0", "r1", diff.alias("diff"),
-                    F.when(sv > 0, diff / F.sqrt(sv)).alias("z"))
+                    F.when(sv > 0, diff / F.sqrt(sv)).alias("z"), sv.alias("variance"))
 
 
 def _days(start, end) -> list[dt.date]:
@@ -575,6 +576,30 @@ def _days(start, end) -> list[dt.date]:
 
 def ab_daily_cumulative_effect_job(spark: SparkSession, base: str, exp_id: int = DEFAULT_EXPERIMENT,
                                    as_of=None) -> DataFrame:
+    return cumulative_effect_of(spark, base, exp_id, as_of).drop("variance")
+
+
+def ab_sequential_test(effect: DataFrame, tau: float = 0.01, alpha: float = 0.05) -> DataFrame:
+    """A p-value per day that stays valid however often the experiment is looked at.
+
+    ``effect`` is a cumulative effect with its variance. The likelihood ratio of effects of
+    size ``tau`` against none is a martingale without an effect, so the smallest inverse seen
+    so far bounds the chance of ever stopping wrongly. Days without a z add nothing.
+    """
+    v, t2 = F.col("variance"), tau * tau
+    inverse = F.when(F.col("z").isNotNull(), F.sqrt((v + t2) / v) * F.exp(-t2 * F.col("diff") ** 2 / (2 * v * (v + t2))))
+    so_far = Window.partitionBy("arm").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    tested = effect.select("day", "arm", "diff", F.least(F.lit(1.0), F.min(inverse).over(so_far)).alias("p_always"))
+    return tested.withColumn("may_stop", F.col("p_always") < alpha)
+
+
+def ab_sequential_test_job(spark: SparkSession, base: str, exp_id: int = 101, as_of=None,
+                           tau: float = 0.01, alpha: float = 0.05) -> DataFrame:
+    return ab_sequential_test(cumulative_effect_of(spark, base, exp_id, as_of), tau, alpha)
+
+
+def cumulative_effect_of(spark: SparkSession, base: str, exp_id: int, as_of=None) -> DataFrame:
+    """``cumulative_effect`` of one experiment over its period."""
     t = Tables(spark, base)
     exp = experiment(t.experiments, exp_id)
     if exp["end_at"] is None and as_of is None:
@@ -582,7 +607,7 @@ def ab_daily_cumulative_effect_job(spark: SparkSession, base: str, exp_id: int =
     start, end = period(exp, as_of)
     units = single_arm_units(t.exp_assignments, exp_id)
     actions = clean_actions_between(t.feed_actions, start, as_date(end) + dt.timedelta(days=1))
-    return ab_daily_cumulative_effect(spark, units, actions, start, end)
+    return cumulative_effect(units, actions, start, end)
 
 
 # ------------------------------------------------------------ sample size
@@ -635,6 +660,7 @@ def experiment_readout_job(spark: SparkSession, base: str, exp_id: int = DEFAULT
                            as_of=None) -> DataFrame:
     t = Tables(spark, base)
     units, exp = unit_metrics_for(spark, base, exp_id, as_of)
+    units = materialize(units, "experiment_units")  # two tests read them
     return experiment_readout(units, t.exp_assignments, t.experiments, exp_id, [int(g) for g in exp["groups"]])
 
 
@@ -663,7 +689,7 @@ SELECT os, users, variance,
 AB_SAMPLE_SIZE_SQL = ab_sample_size_sql()
 
 
-def ab_daily_cumulative_effect_sql(exp_id: int = DEFAULT_EXPERIMENT) -> str:
+def cumulative_effect_sql(exp_id: int = DEFAULT_EXPERIMENT) -> str:
     """DuckDB text of the cumulative effect, expanding every unit over every day of the run."""
     return f"""
 WITH {CLEAN_ACTIONS_CTE},
@@ -688,12 +714,20 @@ r AS (SELECT day, arm, CASE WHEN sx <> 0 THEN sy / sx END AS r,
              CASE WHEN n >= 2 AND sx <> 0 THEN (vy - 2 * (sy / sx) * cxy + (sy / sx) * (sy / sx) * vx)
                                                 / (n * mx * mx) END AS v FROM m)
 SELECT t.day, CAST(t.arm AS INTEGER) AS arm, c.r AS r0, t.r AS r1, t.r - c.r AS diff,
-       CASE WHEN c.v + t.v > 0 THEN (t.r - c.r) / sqrt(c.v + t.v) END AS z
+       CASE WHEN c.v + t.v > 0 THEN (t.r - c.r) / sqrt(c.v + t.v) END AS z, c.v + t.v AS variance
 FROM r t LEFT JOIN r c ON c.day = t.day AND c.arm = 0 WHERE t.arm <> 0
 """
 
 
-AB_DAILY_CUMULATIVE_EFFECT_SQL = ab_daily_cumulative_effect_sql()
+AB_DAILY_CUMULATIVE_EFFECT_SQL = f"SELECT * EXCLUDE (variance) FROM ({cumulative_effect_sql()})"
+
+AB_SEQUENTIAL_TEST_SQL = f"""
+WITH l AS (SELECT *, CASE WHEN z IS NOT NULL THEN sqrt(variance / (variance + 0.0001))
+                          * exp(0.0001 * diff * diff / (2 * variance * (variance + 0.0001))) END AS ratio
+           FROM ({cumulative_effect_sql(101)}))
+SELECT day, arm, diff, p_always, p_always < 0.05 AS may_stop
+FROM (SELECT *, least(1.0, coalesce(min(1 / ratio) OVER (PARTITION BY arm ORDER BY day), 1.0)) AS p_always FROM l)
+"""
 
 
 def _poisson1_case_sql(u: str) -> str:

@@ -44,7 +44,7 @@ def replace_days(df: DataFrame, path: str, start: dt.date, end: dt.date, partiti
             nothing.write.mode("overwrite").parquet(f"{path}/{partition}={day}")
 
 
-def read_partitions(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_partitions(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
     """Read a partitioned table back; an absent table reads as empty."""
     reader = spark.read
     if schema is not None:

@@ -6,7 +6,7 @@ import pytest
 
 from table_folders import data_dir
 from oracle import check
-from feedpulse.plans import anomaly, audience, content, etl, experiments, profiles, quality, reporting
+from feedpulse.plans import anomaly, audience, clients, content, etl, experiments, profiles, quality, reporting
 from feedpulse.streaming import jobs as streaming_jobs
 
 CASES = [
@@ -50,6 +50,8 @@ CASES = [
     (experiments.ab_unit_metrics_job, experiments.AB_UNIT_METRICS_SQL),
     (experiments.ab_aa_resplit_job, experiments.AB_AA_RESPLIT_SQL),
     (experiments.ab_poisson_bootstrap_job, experiments.AB_POISSON_BOOTSTRAP_SQL),
+    (experiments.ab_sequential_test_job, experiments.AB_SEQUENTIAL_TEST_SQL),
+    (clients.unify_feed_clients_job, clients.UNIFY_FEED_CLIENTS_SQL),
     (etl.clean_feed_actions_job, etl.CLEAN_FEED_ACTIONS_SQL),
     (etl.extract_feed_by_arrival_job, etl.EXTRACT_FEED_BY_ARRIVAL_SQL),
     (etl.etl_load_partitions_job, etl.ETL_LOAD_PARTITIONS_SQL),

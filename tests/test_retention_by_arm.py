@@ -21,7 +21,7 @@ act AS (SELECT DISTINCT user_id, day FROM (
 SELECT arm, count(*) AS units,
        count(*) FILTER (WHERE EXISTS (SELECT 1 FROM act WHERE act.user_id = u.user_id AND act.day = u.a_day + 1)) AS d1,
        count(*) FILTER (WHERE EXISTS (SELECT 1 FROM act WHERE act.user_id = u.user_id AND act.day = u.a_day + 7)) AS d7
-FROM units u GROUP BY arm ORDER BY arm
+FROM units u WHERE a_day + 7 < DATE '2026-03-16' GROUP BY arm ORDER BY arm
 """
 
 
