@@ -18,7 +18,7 @@ from feedpulse.functions.columns import safe_div, slice_label
 from feedpulse.operators.actions import CLEAN_ACTIONS_CTE, clean_actions, clean_actions_between, valid_feed_rows
 from feedpulse.operators.calendar import bucket_start, resolve_range, utc_timestamp
 from feedpulse.operators.detectors import alert_incidents, detect_iqr, detect_seasonal, detect_sigma
-from feedpulse.session import work_dir
+from feedpulse.session import materialize, work_dir
 from feedpulse.sources.store import read_partitions
 from feedpulse.sources.tables import Tables, literal_table
 
@@ -72,6 +72,10 @@ def series_for_configs(actions: DataFrame, messages: DataFrame, start, end,
     mc = mx.groupBy("cfg", "slice", "bucket").agg(
         F.count_distinct("sender_id").alias("msg_users"),
         F.count_distinct("message_id").alias("messages"))
+    # The grid needs the slices first and the counts again, so both logs are read once and for all here.
+    counts = materialize(fc.unionByName(mc, allowMissingColumns=True), "metric_counts")
+    fc = counts.filter("feed_users is not null").select(*fc.columns)
+    mc = counts.filter("messages is not null").select(*mc.columns)
     keys = ["cfg", "slice", "bucket"]
     fg = _grid(fc, start, end, configs).join(fc, keys, "left")
     mg = _grid(mc, start, end, configs).join(mc, keys, "left")

@@ -14,6 +14,7 @@ from feedpulse.functions.columns import FEED_KINDS, norm_label
 from feedpulse.operators.actions import first_per_key
 from feedpulse.operators.calendar import utc_timestamp
 from feedpulse.session import work_dir
+from feedpulse.sources.store import write_version
 from feedpulse.sources.tables import Tables
 
 FIELDS = ("gender", "age", "country", "city", "os")
@@ -94,12 +95,10 @@ def profile_history_scd2(users: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def profile_history_scd2_job(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
-    """Rebuild the history table in ``target`` from all changes and return it from storage."""
+    """Store the history after all changes as the newest version of the table ``target`` and return it."""
     t = Tables(spark, base)
     target = target or work_dir(spark, "profile_history")
-    history = profile_history_scd2(t.app_users, t.profile_updates)
-    history.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return write_version(profile_history_scd2(t.app_users, t.profile_updates), target)
 
 
 PROFILE_HISTORY_SCD2_SQL = """
@@ -221,12 +220,10 @@ def profile_current_upsert(users: DataFrame, updates: DataFrame, as_of=None) ->
 
 
 def profile_current_upsert_job(spark: SparkSession, base: str, as_of=None, target: str | None = None) -> DataFrame:
-    """Merge changes into the current dimension stored in ``target``; return it from storage."""
+    """Store the dimension after all changes as the newest version of the table ``target`` and return it."""
     t = Tables(spark, base)
     target = target or work_dir(spark, "user_current")
-    current = profile_current_upsert(t.app_users, t.profile_updates, as_of)
-    current.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target).select(*CURRENT_COLUMNS)
+    return write_version(profile_current_upsert(t.app_users, t.profile_updates, as_of), target).select(*CURRENT_COLUMNS)
 
 
 PROFILE_CURRENT_UPSERT_SQL = """

@@ -59,6 +59,26 @@ def read_partitions(spark: SparkSession, path: str, schema: T.StructType | str |
         raise
 
 
+def write_version(df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` as the newest version of the table at ``path`` and return it from there.
+
+    A version counts once its number is listed, which is the last step. A run that stops
+    before leaves the table as it was. Earlier versions stay until their owner drops them.
+    """
+    spark = df.sparkSession
+    last = read_partitions(spark, f"{path}/versions", "version bigint").agg(F.max("version")).first()[0]
+    version = 0 if last is None else last + 1
+    df.write.mode("overwrite").parquet(f"{path}/data/version={version}")
+    spark.range(version, version + 1).toDF("version").coalesce(1).write.mode("append").parquet(f"{path}/versions")
+    return read_version(spark, path)
+
+
+def read_version(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of a table that ``write_version`` wrote."""
+    last = spark.read.schema("version bigint").parquet(f"{path}/versions").agg(F.max("version")).first()[0]
+    return spark.read.parquet(f"{path}/data/version={last}")
+
+
 def partition_counts(spark: SparkSession, path: str, days: DataFrame, partition: str = "day",
                      schema: T.StructType | None = None) -> DataFrame:
     """Rows per partition of ``path`` for the partitions listed in ``days``, read back from storage."""

@@ -7,11 +7,13 @@ import os
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from feedpulse.operators import abtests
 from feedpulse.operators.actions import clean_actions, clean_actions_between
 from feedpulse.plans import etl, nightly, reconcile
+from feedpulse.sources.store import read_version, write_version
 from feedpulse.sources.tables import SCHEMAS, Tables
 from feedpulse.streaming import jobs
 from table_folders import data_dir
@@ -126,3 +128,13 @@ def test_live_alerts_name_the_outage_once(spark, scratch_dir):
     rows = [(r["metric"], r["window_start"]) for r in found.collect()]
     assert len(rows) == len(set(rows)) and found.filter("metric = 'likes' and window_start = '2026-03-03 20:00:00' and value > upper").count() == 1
     assert jobs.stream_alerts_job(spark, data_dir(), out=scratch_dir).count() == len(rows)  # a restart repeats nothing
+
+
+def test_stopped_write_leaves_the_last_version(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "table")
+    assert write_version(spark.range(3), path).count() == 3
+    broken = spark.range(5).select(F.raise_error(F.lit("made to fail for the test")).cast("bigint").alias("id"))
+    with pytest.raises(Exception, match="made to fail"):
+        write_version(broken, path)
+    assert read_version(spark, path).count() == 3
+    assert write_version(spark.range(4), path).count() == 4 == read_version(spark, path).count()
