@@ -263,8 +263,8 @@ def approx_daily_uniques(feed_rows: DataFrame, rsd: float = 0.01) -> DataFrame:
     """
     users = F.approx_count_distinct("user_id", rsd).alias("users_est")
     keyed = feed_rows.select("day", slice_label("os_raw").alias("os"), "user_id")
-    return keyed.groupBy("day", "os").agg(users).unionByName(
-        keyed.groupBy("day").agg(users).select("day", F.lit("all").alias("os"), "users_est"))
+    both = keyed.groupingSets([["day", "os"], ["day"]], "day", "os").agg(users, F.grouping("os").alias("whole"))
+    return both.select("day", F.when(F.col("whole") == 1, "all").otherwise(F.col("os")).alias("os"), "users_est")
 
 
 def approx_daily_uniques_job(spark: SparkSession, base: str) -> DataFrame:

@@ -16,6 +16,7 @@ from feedpulse.functions.columns import norm_label, safe_div, utc_day
 from feedpulse.operators.actions import (
     CLEAN_ACTIONS_CTE, UNIQUE_MESSAGES_CTE, VALID_ROWS_CTE, activity_days, clean_actions, valid_feed_rows)
 from feedpulse.operators.calendar import as_date, resolve_range
+from feedpulse.session import materialize
 from feedpulse.sources.tables import Tables
 
 
@@ -143,11 +144,14 @@ def audience_new_retained_gone(feed_rows: DataFrame) -> DataFrame:
                        F.lead("week").over(w).alias("next"))
     status = (F.when(F.col("prev").isNull(), "new")
               .when(F.col("prev") == F.date_sub("week", 7), "retained").otherwise("returned"))
-    active = marked.select("week", status.alias("status"))
-    gone = (marked.filter(F.col("next").isNull() | (F.col("next") != F.date_add("week", 7)))
-            .select(F.date_add("week", 7).alias("week"), F.lit("gone").alias("status")))
-    counts = active.unionByName(gone).groupBy("week", "status").agg(F.count(F.lit(1)).alias("users"))
-    bounds = uw.agg(F.min("week").alias("lo"), F.max("week").alias("hi"))
+    stays = F.coalesce(F.col("next") == F.date_add("week", 7), F.lit(False))
+    counted = F.array_compact(F.array(
+        F.struct(F.col("week"), status.alias("status")),
+        F.when(~stays, F.struct(F.date_add("week", 7).alias("week"), F.lit("gone").alias("status")))))
+    # A few rows per week, read for the range of weeks and again for the counts.
+    counts = materialize(marked.select(F.explode(counted).alias("c")).groupBy("c.week", "c.status")
+                         .agg(F.count(F.lit(1)).alias("users")), "audience")
+    bounds = counts.filter("status != 'gone'").agg(F.min("week").alias("lo"), F.max("week").alias("hi"))
     grid = (bounds.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 7 DAYS"))).alias("week"))
             .select("week", F.explode(F.array(*[F.lit(x) for x in STATUSES])).alias("status")))
     return grid.join(counts, ["week", "status"], "left").select(
@@ -182,16 +186,11 @@ def user_engagement_tiers(actions: DataFrame) -> DataFrame:
                 .agg(F.count_distinct("day").alias("days"),
                      F.count_if(F.col("action") == "view").alias("views")))
     tier = F.when(F.col("days") <= 2, "casual").when(F.col("days") <= 5, "regular").otherwise("core")
-    counts = (per_user.groupBy("week", tier.alias("tier"))
-              .agg(F.count(F.lit(1)).alias("users"), F.sum("views").alias("views")))
-    weeks = counts.select("week").distinct()
-    grid = weeks.select("week", F.explode(F.array(*[F.lit(x) for x in TIERS])).alias("tier"))
-    out = grid.join(counts, ["week", "tier"], "left")
-    users = F.coalesce("users", F.lit(0)).cast("bigint")
-    total = F.sum(users).over(Window.partitionBy("week"))
-    return out.select("week", "tier", users.alias("users"),
-                      F.coalesce("views", F.lit(0)).cast("bigint").alias("views"),
-                      safe_div(users, total).alias("share_users"))
+    weeks = per_user.withColumn("tier", tier).groupBy("week").agg(F.count(F.lit(1)).alias("total"), *(
+        F.struct(F.lit(x).alias("tier"), F.count_if(F.col("tier") == x).alias("users"),
+                 F.coalesce(F.sum(F.when(F.col("tier") == x, F.col("views"))), F.lit(0)).alias("views")).alias(x) for x in TIERS))
+    return weeks.select("week", "total", F.inline(F.array(*TIERS))).select(
+        "week", "tier", "users", "views", safe_div(F.col("users"), F.col("total")).alias("share_users"))
 
 
 def user_engagement_tiers_job(spark: SparkSession, base: str) -> DataFrame:

@@ -207,13 +207,10 @@ def late_data_backfill(feed: DataFrame, prev_cutoff, cutoff) -> DataFrame:
     """
     lo, hi = utc_timestamp(prev_cutoff), utc_timestamp(cutoff)
     actions = clean_actions(feed).filter(F.col("received_at") < hi)
-    late = (actions.filter((F.col("received_at") >= lo) & (F.col("day") < F.to_date(lo)))
-            .groupBy("day").agg(F.count(F.lit(1)).alias("late_actions")))
-    rebuilt = (actions.join(late.select("day"), "day", "left_semi")
-               .groupBy("day").agg(F.count_distinct("user_id").alias("dau"),
-                                   F.count_if(F.col("action") == "view").alias("views"),
-                                   F.count_if(F.col("action") == "like").alias("likes")))
-    return late.join(rebuilt, "day").select("day", "late_actions", "dau", "views", "likes")
+    return (actions.filter(F.col("day") < F.to_date(lo)).groupBy("day")
+            .agg(F.count_if(F.col("received_at") >= lo).alias("late_actions"), F.count_distinct("user_id").alias("dau"),
+                 F.count_if(F.col("action") == "view").alias("views"), F.count_if(F.col("action") == "like").alias("likes"))
+            .filter("late_actions > 0"))
 
 
 def late_data_backfill_job(spark: SparkSession, base: str, prev_cutoff=None, cutoff=None,

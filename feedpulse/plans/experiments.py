@@ -622,12 +622,10 @@ def ab_sample_size(actions: DataFrame, start, end, metric: str = "likes", mde: f
                 .agg(F.count_if(F.col("action") == kind).alias("value"),
                      F.min(F.struct("event_time", slice_label("os_raw").alias("os"))).alias("first")))
     rows = per_user.select(F.col("first.os").alias("os"), F.col("value").cast("double").alias("value"))
-    by_os = rows.groupBy("os").agg(F.count(F.lit(1)).alias("users"), F.var_samp("value").alias("variance"))
-    total = rows.agg(F.count(F.lit(1)).alias("users"), F.var_samp("value").alias("variance")) \
-        .select(F.lit("all").alias("os"), "users", "variance")
+    out = rows.rollup("os").agg(F.count(F.lit(1)).alias("users"), F.var_samp("value").alias("variance"),
+                                F.grouping("os").alias("whole"))
     k = 2 * (z_quantile(1 - alpha / 2) + z_quantile(power)) ** 2 / (mde * mde)
-    out = by_os.unionByName(total)
-    return out.select("os", "users", "variance",
+    return out.select(F.when(F.col("whole") == 1, "all").otherwise(F.col("os")).alias("os"), "users", "variance",
                       F.when(F.col("users") >= 2, F.ceil(F.lit(k) * F.col("variance"))).cast("bigint")
                       .alias("n_per_arm"))
 

@@ -17,7 +17,7 @@ from feedpulse.functions.columns import age_band, norm_label, safe_div, slice_la
 from feedpulse.operators.actions import (
     CLEAN_ACTIONS_CTE, VALID_ROWS_CTE, clean_actions, clean_actions_between, valid_feed_rows)
 from feedpulse.operators.calendar import as_date, day_calendar, resolve_range
-from feedpulse.session import work_dir
+from feedpulse.session import materialize, work_dir
 from feedpulse.sources.tables import Tables
 
 KPI_METRICS = ("ctr", "dau", "likes", "views")
@@ -70,7 +70,7 @@ def active_users_windows(actions: DataFrame, windows: tuple[int, ...] = (1, 7, 3
     user_days = actions.select("user_id", "day").distinct()
     prev = F.lag("day").over(Window.partitionBy("user_id").orderBy("day"))
     marks = user_days.withColumn("prev", prev)
-    deltas = []
+    deltas = [F.array(F.struct(F.col("day").alias("at"), F.lit(0).alias("w"), F.lit(0).alias("d")))]  # marks an active day
     for n in windows:
         first = F.when(F.col("prev").isNull(), F.col("day")).otherwise(
             F.greatest(F.col("day"), F.date_add(F.col("prev"), n)))
@@ -82,8 +82,10 @@ def active_users_windows(actions: DataFrame, windows: tuple[int, ...] = (1, 7, 3
         *[F.coalesce(d, F.array().cast("array<struct<at:date,w:int,d:int>>")) for d in deltas])))
         .alias("c"))
         .select("c.*")
-        .groupBy("at").pivot("w", list(windows)).agg(F.sum("d")))
-    bounds = user_days.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
+        .groupBy("at").agg(F.bool_or(F.col("w") == 0).alias("active"),
+                           *[F.sum(F.when(F.col("w") == n, F.col("d"))).alias(str(n)) for n in windows]))
+    changes = materialize(changes, "active_users")  # a row per day, read for the range and again for the sums
+    bounds = changes.filter("active").agg(F.min("at").alias("lo"), F.max("at").alias("hi"))
     calendar = bounds.select(F.explode(F.sequence("lo", "hi")).alias("day"))
     running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     joined = calendar.join(changes, calendar["day"] == changes["at"], "left")
