@@ -26,9 +26,16 @@ _DATE = r"(?<!\d)(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?!\d)"
 _PHONE = r"\+\d(?:[ .-]?\(?\d{1,4}\)?){2,6}(?!\d)|\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)|(?<!\d)\d{3}[.-]\d{3}[.-]\d{4}(?!\d)"
 _SOCIAL = r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d-])"
 _CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
+_OTHERS = "|".join((_MAIL, _IPV4, _DATE, _SOCIAL, _PHONE))
+
+#: Neighbouring numbers that may hold cards, up to the next value of another format.
+_NUMBERS = rf"(?<!\d)\d(?:(?![ -](?:{_OTHERS}))[ -]?\d){{12,}}+"
 
 #: Everything that may be personal data; formats are told apart afterwards.
-PATTERN = "|".join((_MAIL, _IPV4, _DATE, _SOCIAL, _PHONE, _CARD))
+PATTERN = f"{_OTHERS}|{_NUMBERS}"
+
+#: Lengths of card numbers, the most usual first.
+_CARD_DIGITS = (16, 15, 14, 19, 18, 17, 13)
 
 #: Dates of the 270 * 270 days from this one on (until August 2099) are permuted among themselves.
 _FIRST_DAY, _DAYS = "1900-01-01", 270
@@ -100,12 +107,26 @@ def _card(value: Column, key: str) -> Column:
     """All digits but the last are permuted, the last makes the number valid again."""
     def renumber(digits: Column) -> Column:
         body = permute_digits(F.substring(digits, F.lit(1), F.length(digits) - 1), key, "card")
-        return F.when(luhn_sum(digits) % 10 == 0, let(body, lambda b: F.concat(
-            b, ((10 - luhn_sum(F.concat(b, F.lit("0"))) % 10) % 10).cast("string")))).otherwise(digits)
+        return let(body, lambda b: F.concat(b, ((10 - luhn_sum(F.concat(b, F.lit("0"))) % 10) % 10).cast("string")))
 
     return _fill(value, let(F.regexp_replace(value, r"\D", ""), renumber))
 
 
+def _cards(value: Column, key: str) -> Column:
+    """Neighbouring numbers with every valid card among them replaced.
+
+    A card may begin and end at any separator. Next to other numbers it is looked for in groups of
+    three digits or more, as cards are printed; otherwise lists of small numbers would be full of them.
+    """
+    stretches = lambda size: F.regexp_extract_all(value, F.lit(rf"(?<!\d)(?=(\d(?:[ -]?\d){{{size - 1}}})(?!\d))"), F.lit(1))
+    grouped = F.filter(F.concat(*map(stretches, _CARD_DIGITS)), lambda x: ~x.rlike(r"(?<!\d)\d\d?(?!\d)"))
+    found = F.array_distinct(F.concat(grouped, F.regexp_extract_all(value, F.lit(_CARD), F.lit(0))))
+    valid = F.filter(found, lambda x: luhn_sum(F.regexp_replace(x, r"\D", "")) % 10 == 0)
+    # What overlaps a card replaced before no longer occurs.
+    return F.aggregate(valid, value, lambda text, card: F.when(text.contains(card), F.regexp_replace(
+        text, F.concat(F.lit(r"(?<!\d)"), card, F.lit(r"(?!\d)")), _card(card, key))).otherwise(text))
+
+
 def _phone(value: Column, key: str) -> Column:
     """The digit after a plus sign, which begins the country code, stays."""
     kept = F.when(value.startswith("+"), 1).otherwise(0)
@@ -121,7 +142,7 @@ def pseudonym(value: Column, key: str) -> Column:
             .when(value.rlike(f"^(?:{_IPV4})$"), _ipv4(value, key))
             .when(value.rlike(f"^(?:{_SOCIAL})$"), _fill(value, permute_digits(F.regexp_replace(value, "-", ""), key, "social")))
             .when(value.rlike(f"^(?:{_PHONE})$"), _phone(value, key))
-            .otherwise(_card(value, key)))
+            .otherwise(_cards(value, key)))
 
 
 def pseudonymise(documents: DataFrame, key: str) -> DataFrame:

@@ -52,6 +52,30 @@ def test_invalid_and_ordinary_numbers_stay(spark):
     assert changed(spark, texts) == texts
 
 
+def test_cards_next_to_other_numbers(spark):
+    cards = ["4111111111111111", "4111 1111 1111 1111", "3782-822463-10005"]
+    around = ["{} 12/25", "{} 123", "order 12 {}", "order 12345 {}", "{}-1234 7", "1 {} 20230228 99", "{} 5500 0000 0000 0004"]
+    alone = changed(spark, cards)
+    found = changed(spark, [form.format(card) for card in cards for form in around])
+    second = changed(spark, ["5500 0000 0000 0004"])[0]
+    assert found == [form.format(card).replace("5500 0000 0000 0004", second) for card in alone for form in around]
+    assert not set(alone) & set(cards)
+
+
+def test_other_formats_after_numbers(spark):
+    others = ["2023-02-28", "12/31/1999", "78.184.71.136", "123-45-6789", "202-555-0143", "12jo@mail.example.com"]
+    numbers = ["378282246310005", "12345678", "4111 1111 1111 1111"]
+    alone = changed(spark, others + numbers)
+    found = changed(spark, [f"{n} {o}" for n in numbers for o in others])
+    assert found == [f"{n} {o}" for n in alone[len(others):] for o in alone[:len(others)]]
+
+
+def test_long_rows_of_numbers(spark):
+    small = " ".join(str(i % 100) for i in range(30_000))
+    table = changed(spark, [f"{small} 4111 1111 1111 1111"])[0]
+    assert "4111 1111 1111 1111" not in table and len(table) == len(small) + 20
+
+
 def test_permutation_is_one_to_one(spark):
     table = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("digits"))
     found = {r[0] for r in table.select(pii.permute_digits(F.col("digits"), "k", "t")).collect()}
