@@ -4,7 +4,8 @@ Card numbers, phone numbers, social security numbers, IPv4 addresses and dates a
 permuted by a keyed Feistel network among all values of their format: a pseudonym looks
 like the original, equal values get equal pseudonyms in every document, and without the
 key nobody can turn one back. A card number must pass its check digit and gets one that
-passes; a date must exist. Mail addresses become keyed addresses at example.org.
+passes; a date must exist. Dates with slashes have the month first, or the day where only
+that gives a date. Mail addresses become keyed addresses at example.org.
 
 Numbers that are no valid value of a format stay as they are. Null texts stay null.
 """
@@ -86,13 +87,14 @@ def _fill(layout: Column, digits: Column) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    form = F.when(value.contains("-"), "yyyy-MM-dd").when(value.contains("."), "dd.MM.yyyy").otherwise("MM/dd/yyyy")
-    day = F.datediff(F.try_to_timestamp(value, form).cast("date"), F.lit(_FIRST_DAY).cast("date"))
+    month_first = F.try_to_timestamp(value, F.lit("MM/dd/yyyy")).isNotNull()
+    by_form = lambda use: (F.when(value.contains("-"), use("yyyy-MM-dd")).when(value.contains("."), use("dd.MM.yyyy"))
+                           .when(month_first, use("MM/dd/yyyy")).otherwise(use("dd/MM/yyyy")))
+    day = F.datediff(F.try_to_timestamp(value, by_form(F.lit)).cast("date"), F.lit(_FIRST_DAY).cast("date"))
     size = F.lit(_DAYS)
     pair = feistel(F.floor(day / _DAYS), day % _DAYS, size, size, key, "date")
     moved = let(pair, lambda p: F.date_add(F.lit(_FIRST_DAY).cast("date"), (p["left"] * _DAYS + p["right"]).cast("int")))
-    text = F.when(value.contains("-"), F.date_format(moved, "yyyy-MM-dd")).when(
-        value.contains("."), F.date_format(moved, "dd.MM.yyyy")).otherwise(F.date_format(moved, "MM/dd/yyyy"))
+    text = let(moved, lambda d: by_form(lambda form: F.date_format(d, form)))
     return F.when(day.between(0, _DAYS * _DAYS - 1), text).otherwise(value)
 
 

@@ -70,6 +70,12 @@ def test_other_formats_after_numbers(spark):
     assert found == [f"{n} {o}" for n in alone[len(others):] for o in alone[:len(others)]]
 
 
+def test_dates_with_the_day_first(spark):
+    first, same, month_first, none = changed(spark, ["31/12/1990", "1990-12-31", "12/31/1990", "31/31/1990"])
+    day = datetime.datetime.strptime(same, "%Y-%m-%d")
+    assert (first, month_first, none) == (day.strftime("%d/%m/%Y"), day.strftime("%m/%d/%Y"), "31/31/1990") and first != "31/12/1990"
+
+
 def test_long_rows_of_numbers(spark):
     small = " ".join(str(i % 100) for i in range(30_000))
     table = changed(spark, [f"{small} 4111 1111 1111 1111"])[0]
