@@ -227,14 +227,14 @@ def similar_sets(documents: DataFrame, summary: DataFrame, words: int, threshold
         "set", "tokens", "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
 
     def compare(rows: pa.Table) -> pa.Table:
-        names = rows["set"].to_numpy()
-        _, first = np.unique(names, return_index=True)
-        rows = rows.take(first)
-        values = [np.array(s.as_py(), np.int64).view(np.uint64) for s in rows["tokens"]]
-        right = [i for i, s in enumerate(values) if _set_key(s) == names[first[i]]]  # an id may have several texts
-        links = connecting_links([values[i] for i in right], threshold)
-        names = names[first][right]
-        return pa.table({"a": pa.array([int(names[a]) for a, _ in links], pa.int64()), "b": pa.array([int(names[b]) for _, b in links], pa.int64())})
+        sets: dict[int, np.ndarray] = {}
+        for name, tokens in zip(rows["set"].to_pylist(), rows["tokens"], strict=True):
+            if name not in sets:
+                values = np.array(tokens.as_py(), np.int64).view(np.uint64)
+                if _set_key(values) == name:  # an id may have several texts, and each set comes with all of them
+                    sets[name] = values
+        names, links = list(sets), connecting_links(list(sets.values()), threshold)
+        return pa.table({"a": pa.array([names[a] for a, _ in links], pa.int64()), "b": pa.array([names[b] for _, b in links], pa.int64())})
 
     return pairs.groupBy("component", "low", "high").applyInArrow(compare, "a long, b long")
 

@@ -65,6 +65,14 @@ def test_repeated_ids_and_empty_tables(spark):
     assert jaccard.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_ids_with_two_texts_each_with_a_near_copy(spark):
+    text = lambda i, kind, last: " ".join([f"{kind}{i}w{n}" for n in range(60)] + [last])
+    rows = [(i + shift, text(i, kind, last)) for i in range(20)
+            for shift, kind, last in ((0, "a", "x"), (0, "b", "x"), (100, "a", "y"), (200, "b", "y"))]
+    found = jaccard.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 0.9).collect()
+    assert len(found) == len(rows) and all(r["component_id"] == r["doc_id"] % 100 for r in found)
+
+
 def test_tree_finds_every_connection():
     rng = np.random.default_rng(3)
     base = [rng.integers(0, 1 << 63, 60).astype(np.uint64) for _ in range(12)]
