@@ -20,7 +20,8 @@ from feedpulse.llm.tables import corpus_table
 
 BUCKETS = 1 << 15
 
-#: The classifier is fitted on at most this many texts; document frequencies cover all of them.
+#: The classifier is fitted on at most this many texts, or one per language if these are more;
+#: document frequencies cover all texts.
 SAMPLE_ROWS = 6000
 
 #: Characters are hashed at once in pieces of this length, which bounds memory for long texts.
@@ -84,16 +85,22 @@ class LanguageModel:
 def fit_language(documents: DataFrame, rows: int = SAMPLE_ROWS) -> LanguageModel:
     """Learn from ``documents`` (doc_id, text, lang); rows without text or language are left out.
 
-    Document frequencies come from all rows, weights from a fixed pseudo-random choice of at most ``rows``.
+    Languages and document frequencies come from all rows, weights from a fixed pseudo-random choice of
+    at most ``rows``. Every language has about the same share of these, or all its texts if it has fewer.
     """
     known = documents.where("text is not null and lang is not null").select("doc_id", "text", "lang")
-    chosen = known.select("doc_id", "lang").distinct().orderBy(F.xxhash64("doc_id"), "doc_id", "lang").limit(rows)
-    sample = known.join(F.broadcast(chosen), ["doc_id", "lang"]).dropDuplicates(["doc_id", "lang"])
-    languages = [row["lang"] for row in chosen.select("lang").distinct().orderBy("lang").collect()]
+    pairs = known.select("doc_id", "lang").distinct().withColumn("place", F.xxhash64("doc_id") / 2.0 ** 64 + 0.5)  # from 0 to 1
+    sizes = pairs.groupBy("lang").agg(F.count("*").alias("texts"), F.min("place").alias("first")).orderBy("lang").collect()
+    languages = [row["lang"] for row in sizes]
     idf = inverse_frequencies(known)
     if not languages:
         return LanguageModel([], idf, np.zeros((BUCKETS + 1, 1), np.float32))
     label = F.array_position(F.array(*map(F.lit, languages)), F.col("lang")).cast("int") - 1
+    of_language = lambda name: F.get(F.array(*(F.lit(row[name]) for row in sizes)), label)
+    # A text's place times the number of texts is about its rank within the language.
+    chosen = pairs.orderBy(F.col("place") > of_language("first"), F.col("place") * of_language("texts"), "doc_id", "lang").limit(
+        max(rows, len(languages))).select("doc_id", "lang")
+    sample = known.join(F.broadcast(chosen), ["doc_id", "lang"]).dropDuplicates(["doc_id", "lang"])
     return LanguageModel(languages, idf, fit(sample.withColumn("label", label), lambda text: tf_idf(text, idf), BUCKETS, len(languages)))
 
 

@@ -47,6 +47,15 @@ def test_language_on_unseen_texts(spark):
     assert found[900]["found"]["lang"] == found[902]["found"]["lang"] == "und"
 
 
+def test_rare_languages_are_learned_from_large_tables(spark):
+    rare = ["kaksi yksi kolme", "yksi kolme kaksi kaksi", "kolme kolme yksi", "kaksi kolme", "yksi yksi kaksi", "kolme yksi kaksi yksi"]
+    rows = [(i, made_up(i, "aa" if i % 3 else "bb"), "aa" if i % 3 else "bb") for i in range(3000)]
+    rows += [(5000 + i, text, "cc") for i, text in enumerate(rare)] + [(6000, "ŋŋŋ", "dd")]
+    model = language.fit_language(spark.createDataFrame(rows, "doc_id long, text string, lang string"), rows=60)
+    assert model.languages == ["aa", "bb", "cc", "dd"]
+    assert model.predict("kolme kaksi yksi kaksi")[0] == "cc" and model.predict(made_up(9000, "aa"))[0] == "aa"
+
+
 def test_document_frequencies_count_every_text_once(spark):
     texts = ["ab", "ab ab", "b", None, ""]
     idf = language.inverse_frequencies(spark.createDataFrame([(t,) for t in texts], "text string"))
