@@ -3,7 +3,7 @@
 Three known forms are found by pattern: values assigned to a password, secret, token or key;
 access key ids; long hexadecimal strings. Beyond them, candidate strings are scanned with a
 sliding window whose Shannon entropy is kept up to date by counting the character that
-enters and the one that leaves. The limit depends on the characters a candidate is made of,
+enters and the one that leaves. The limit depends on the characters inside each window,
 and strings on the allow-list are never reported. Only Spark's own functions are used.
 
 Spans are (kind, start, end) in characters, the end not included. Null texts have none.
@@ -12,6 +12,7 @@ Spans are (kind, start, end) in characters, the end not included. Null texts hav
 from __future__ import annotations
 
 import math
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,34 +28,72 @@ KNOWN = {"assign": (_ASSIGN, 2, 8), "access": ("AKIA[A-Z0-9]+", 0, 16), "hex": (
 CANDIDATE = "[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
 
-#: Bits per character from which on a window counts as random, by what the candidate consists of.
-LIMITS = {"^[0-9A-Fa-f]+$": 3.1, "[0-9].*[A-Za-z]|[A-Za-z].*[0-9]": 3.9}
+#: Bits per character from which on a window counts as random, by what it consists of. About 99 of 100
+#: windows of evenly drawn characters reach them. "cases" stands for letters of both cases.
+LIMITS = {"digits": 2.5, "hex": 2.85, "letters": 3.2, "letters, digits": 3.4, "cases": 3.55, "cases, digits": 3.65}
+
+#: The limit of windows that look like words or names; it only holds in candidates with letters and digits.
+WORDS_LIMIT = 3.9
+
+#: Usual pairs of letters in English, German, French and Spanish; so many in a window make it look like words.
+PAIRS = ("th he in er an re nd on en at ou ed ha to or it is hi es ng te ti ar st se le al me ea ne ll ra ve de ri ro io li ic la "
+         "co ma ce ch ei ie ge be un au sc ht si di us ss ta el em om qu ue ur os as nt ns ec tr et ai il no ad ac ca do so su po "
+         "pe pa wa wh am im ig ho ut ol op lo sh fa af da na ft mi ck").split()
+WORD_PAIRS = 7
+
+#: What is counted in a window, each in a byte of one number.
+_COUNTED = {"digit": "[0-9]", "lower": "[a-z]", "upper": "[A-Z]", "beyond_hex": "[g-zG-Z]", "sign": "[^0-9A-Za-z]"}
 
 #: Harmless strings that look random: UUIDs, paths, runs of the alphabet, documented examples.
 ALLOWED = ("^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", "^/?([A-Za-z_-]+/)+[a-z0-9_-]*$",
            "(?i:abcdefgh|0123456789|example)")
 
 
-def random_part(value: Column, limit: Column) -> Column:
-    """First and last character (from 0) of the windows of an ASCII string that reach ``limit``, else nulls."""
+def _contents(chars: Column) -> Column:
+    """Per character what it adds to the counts of a window; the highest byte counts usual pairs that end with it."""
+    weights = F.array(*(F.lit(sum(256 ** i for i, form in enumerate(_COUNTED.values()) if re.match(form, chr(code)))).cast("long")
+                        for code in range(128)))
+    pair = lambda c, i: F.lower(F.concat(F.when(i > 0, F.get(chars, i - 1)).otherwise(""), c)).isin(PAIRS)
+    return let(weights, lambda table: F.transform(chars, lambda c, i: F.get(table, F.ascii(c)) + pair(c, i).cast("long") * 256 ** len(_COUNTED)))
+
+
+def window_limit(contents: Column, mixed: Column) -> Column:
+    """The limit for a window with these counts, in a candidate with (``mixed``) or without both letters and digits."""
+    count = lambda i: F.shiftright(contents, 8 * i).bitwiseAND(F.lit(255))
+    digit, lower, upper, beyond_hex, sign = (count(i) > 0 for i in range(len(_COUNTED)))
+    words = F.when(mixed, WORDS_LIMIT).otherwise(float("inf"))
+    return (F.when(sign & ~(lower & upper), words)
+            .when(~lower & ~upper, LIMITS["digits"])
+            .when(~beyond_hex & ~sign, LIMITS["hex"])
+            .when(count(len(_COUNTED)) >= WORD_PAIRS, words)
+            .when(lower & upper, F.when(digit, LIMITS["cases, digits"]).otherwise(LIMITS["cases"]))
+            .otherwise(F.when(digit, LIMITS["letters, digits"]).otherwise(LIMITS["letters"])))
+
+
+def random_part(value: Column) -> Column:
+    """First and last character (from 0) of the windows of an ASCII string that reach their limit, else nulls."""
+    mixed = value.rlike("[0-9].*[A-Za-z]|[A-Za-z].*[0-9]")
     term = F.array(F.lit(0.0), *(F.lit(c * math.log2(c)) for c in range(1, WINDOW + 1)))  # c * log2(c)
 
-    def step(codes: Column, terms: Column):
+    def step(codes: Column, terms: Column, contents: Column, mixed: Column):
         def move(state: Column, i: Column) -> Column:
             new, old = codes[i], F.when(i >= WINDOW, F.get(codes, i - WINDOW)).otherwise(-1)
             had, left = state["counts"][new] - (new == old).cast("int"), F.get(state["counts"], old)
             total = (state["total"] + F.when(old >= 0, terms[left - 1] - terms[left]).otherwise(0.0) + terms[had + 1] - terms[had])
             counts = F.transform(state["counts"], lambda n, k: n + (k == new).cast("int") - (k == old).cast("int"))
-            return let(total, lambda t: let((i >= WINDOW - 1) & (math.log2(WINDOW) - t / WINDOW >= limit), lambda high: F.struct(
-                counts.alias("counts"), t.alias("total"),
+            held = state["held"] + contents[i] - F.when(i >= WINDOW, F.get(contents, i - WINDOW)).otherwise(0)
+            reached = lambda t: (i >= WINDOW - 1) & (math.log2(WINDOW) - t / WINDOW >= window_limit(held, mixed) - 1e-9)
+            return let(total, lambda t: let(reached(t), lambda high: F.struct(
+                counts.alias("counts"), t.alias("total"), held.alias("held"),
                 F.when(state["first"].isNull() & high, i - WINDOW + 1).otherwise(state["first"]).alias("first"),
                 F.when(high, i).otherwise(state["last"]).alias("last"))))
         return move
 
-    start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("total"),
+    start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("total"), F.lit(0).cast("long").alias("held"),
                      F.lit(None).cast("int").alias("first"), F.lit(None).cast("int").alias("last"))
-    return let(term, lambda terms: let(F.transform(F.split(value, ""), F.ascii), lambda codes: F.aggregate(
-        F.sequence(F.lit(0), F.size(codes) - 1), start, step(codes, terms))))
+    return let(term, lambda terms: let(mixed, lambda both: let(F.split(value, ""), lambda chars: let(_contents(chars), lambda contents: let(
+        F.transform(chars, F.ascii), lambda codes: F.aggregate(
+            F.sequence(F.lit(0), F.size(codes) - 1), start, step(codes, terms, contents, both)))))))
 
 
 def _span(kind: str, start: Column, end: Column) -> Column:
@@ -75,9 +114,8 @@ def known_spans(text: Column, kind: str) -> Column:
 def random_spans(text: Column) -> Column:
     """Spans of candidate strings that hold at least one random window."""
     allowed = lambda value: F.lit(False) if not ALLOWED else F.lit(False) | value.rlike("|".join(ALLOWED))
-    limit = lambda value: F.when(value.rlike([*LIMITS][0]), [*LIMITS.values()][0]).when(value.rlike([*LIMITS][1]), [*LIMITS.values()][1])
-    candidates = F.filter(match_places(text, CANDIDATE), lambda x: limit(x["match"]).isNotNull() & ~allowed(x["match"]))
-    parts = F.transform(candidates, lambda x: let(random_part(x["match"], limit(x["match"])), lambda part: _span(
+    candidates = F.filter(match_places(text, CANDIDATE), lambda x: ~allowed(x["match"]))
+    parts = F.transform(candidates, lambda x: let(random_part(x["match"]), lambda part: _span(
         "random", x["start"] + part["first"], x["start"] + part["last"] + 1)))
     return F.filter(parts, lambda span: span["start"].isNotNull())
 
