@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedpulse.llm.tables import corpus_table
+from feedpulse.session import materialize
 
 #: Queries sent along with one pass over the vectors; more queries take more passes.
 QUERY_BLOCK = 20_000
@@ -85,15 +86,16 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     asked = queries.distinct()
     blocks = 1 + asked.count() // QUERY_BLOCK
     parts = []
-    for block in range(blocks):
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    for block in range(blocks):  # each is searched and stored before the next is collected, so the driver holds one
         rows = asked.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).collect()
         asks = [(row["vec_id"], np.array(row["weights"], np.float64)) for row in rows]
-        parts.append(vectors.select("vec_id", "weights").mapInArrow(_searcher(asks, k), "query_id long, vec_id long, score long"))
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        found = vectors.select("vec_id", "weights").mapInArrow(_searcher(asks, k), "query_id long, vec_id long, score long")
+        parts.append(materialize(found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k), "best"))
     merged = parts[0]
     for part in parts[1:]:
         merged = merged.union(part)
-    return merged.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return merged.select("query_id", "rank", "vec_id", "score")
 
 
 def _searcher(queries: list[tuple[int, np.ndarray]], k: int):

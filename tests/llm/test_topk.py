@@ -25,6 +25,13 @@ def test_same_as_scoring_every_pair(spark, monkeypatch):
     assert sorted(map(tuple, found.collect())) == brute_force(rows, 5, 20)
 
 
+def test_blocks_are_searched_before_the_result_is_read(spark, monkeypatch):
+    monkeypatch.setattr(topk, "QUERY_BLOCK", 10)
+    table = spark.createDataFrame([(i, [i, 1]) for i in range(40)], "vec_id long, weights array<long>")
+    found = topk.top_k(table, table, 2)
+    assert "MapInArrow" not in found._jdf.queryExecution().toString() and found.count() == 80
+
+
 def test_odd_vectors_take_no_part(spark, tmp_path):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.5]), (1, [0.5, -0.1]), (2, None), (3, [nan, 1.0]), (4, [inf, 1.0]), (5, [None, 1.0]), (None, [1.0, 1.0]), (50, None)]
