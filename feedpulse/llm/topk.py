@@ -1,11 +1,11 @@
 """Exact top-k search by inner product with MaxScore over shards of term postings.
 
 Every dimension of a vector is a term; its postings are the weights of all vectors in a
-shard. For a query, terms are ordered by the most they can add to a score. The terms whose
-sum of bounds stays below the k-th best score so far are non-essential: a vector that only
-they speak for cannot enter the result. Essential postings are traversed for the whole
-shard, the others are probed only for vectors that are still competitive. The best k of
-each shard are merged per query.
+shard. For a query, terms are ordered by how far their part of a score can vary. The k-th
+best score of the shard's first vectors is the least that a result needs. Postings are
+traversed for the whole shard until the bounds of the remaining terms rule out half of the
+vectors; from then on terms are probed only for vectors that are still competitive. Vectors
+are dense, so no term can be left out beforehand. The best k of each shard are merged per query.
 
 Vectors that are null or have null or non-finite components neither ask nor answer; so do
 vectors without an id. Repeated rows are candidates each, but ask once; rows with the
