@@ -3,8 +3,8 @@
 Card numbers, phone numbers, social security numbers, IPv4 addresses and dates are
 permuted by a keyed Feistel network among all values of their format: a pseudonym looks
 like the original, equal values get equal pseudonyms in every document, and without the
-key nobody can turn one back. A card number must pass its check digit and gets one that
-passes; a date must exist. Dates with slashes have the month first, or the day where only
+key nobody can turn one back. A card number must begin as an issuer's do, be written unbroken
+or in the groups it is printed in, and pass its check digit; so does its pseudonym. A date must exist. Dates with slashes have the month first, or the day where only
 that gives a date. Mail addresses become keyed addresses at example.org.
 
 Numbers that are no valid value of a format stay as they are. Null texts stay null.
@@ -20,23 +20,26 @@ from feedpulse.llm.tables import corpus_table
 
 _ROUNDS = 8
 
-_MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
+_MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 _IPV4 = rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d)"
 _DATE = r"(?<!\d)(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?!\d)"
 _PHONE = r"\+\d(?:[ .-]?\(?\d{1,4}\)?){2,6}(?!\d)|\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)|(?<!\d)\d{3}[.-]\d{3}[.-]\d{4}(?!\d)"
 _SOCIAL = r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d-])"
-_CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
 _OTHERS = "|".join((_MAIL, _IPV4, _DATE, _SOCIAL, _PHONE))
 
-#: Neighbouring numbers that may hold cards, up to the next value of another format.
-_NUMBERS = rf"(?<!\d)\d(?:(?![ -](?:{_OTHERS}))[ -]?\d){{12,}}+"
+#: Card numbers by their issuers' first digits, unbroken or in groups as printed.
+_GROUPED = [rf"(?:4\d|5[1-5]|2[2-7]|35|6\d)\d\d{_}\d{{4}}{_}\d{{4}}{_}\d{{4}}" for _ in " -"]
+_CARDS = [r"(?:4\d|5[1-5]|2[2-7]|35|6\d)\d{14}", r"[46]\d{18}", r"4\d{12}",
+          *(rf"3[47]\d\d{_}\d{{6}}{_}\d{{5}}|3[0689]\d\d{_}\d{{6}}{_}\d{{4}}" for _ in ("", " ", "-"))]
+_CARD = rf"(?<!\d)(?:{'|'.join(_CARDS)})(?!\d)"
 
-#: Everything that may be personal data; formats are told apart afterwards.
-PATTERN = f"{_OTHERS}|{_NUMBERS}"
+#: Four to twelve neighbouring groups of four digits, with cards beginning at any. Longer rows are tables of numbers.
+_FOUR = rf"(?![ -](?:{_OTHERS}))[ -]\d{{4}}(?!\d)"
+_FOURS = rf"(?<!\d)(?<!\b\d{{4}}[ -])\d{{4}}(?:{_FOUR}){{3,11}}(?!{_FOUR})"
 
-#: Lengths of card numbers, the most usual first.
-_CARD_DIGITS = (16, 15, 14, 19, 18, 17, 13)
+#: Everything that may be personal data; formats are told apart afterwards.
+PATTERN = f"{_OTHERS}|{_FOURS}|{_CARD}"
 
 #: Dates of the 270 * 270 days from this one on (until August 2099) are permuted among themselves.
 _FIRST_DAY, _DAYS = "1900-01-01", 270
@@ -106,23 +109,18 @@ def _ipv4(value: Column, key: str) -> Column:
 
 
 def _card(value: Column, key: str) -> Column:
-    """All digits but the last are permuted, the last makes the number valid again."""
+    """The two digits that name the issuer stay, the last makes the number valid again, the others are permuted."""
     def renumber(digits: Column) -> Column:
-        body = permute_digits(F.substring(digits, F.lit(1), F.length(digits) - 1), key, "card")
-        return let(body, lambda b: F.concat(b, ((10 - luhn_sum(F.concat(b, F.lit("0"))) % 10) % 10).cast("string")))
+        body = permute_digits(F.substring(digits, F.lit(3), F.length(digits) - 3), key, "card")
+        return let(F.concat(F.substring(digits, 1, 2), body), lambda b: F.concat(b, ((10 - luhn_sum(F.concat(b, F.lit("0"))) % 10) % 10).cast("string")))
 
     return _fill(value, let(F.regexp_replace(value, r"\D", ""), renumber))
 
 
 def _cards(value: Column, key: str) -> Column:
-    """Neighbouring numbers with every valid card among them replaced.
-
-    A card may begin and end at any separator. Next to other numbers it is looked for in groups of
-    three digits or more, as cards are printed; otherwise lists of small numbers would be full of them.
-    """
-    stretches = lambda size: F.regexp_extract_all(value, F.lit(rf"(?<!\d)(?=(\d(?:[ -]?\d){{{size - 1}}})(?!\d))"), F.lit(1))
-    grouped = F.filter(F.concat(*map(stretches, _CARD_DIGITS)), lambda x: ~x.rlike(r"(?<!\d)\d\d?(?!\d)"))
-    found = F.array_distinct(F.concat(grouped, F.regexp_extract_all(value, F.lit(_CARD), F.lit(0))))
+    """A card or a few groups of four digits, with every valid card replaced."""
+    anywhere = rf"(?<!\d)(?=({'|'.join(_CARDS + _GROUPED)})(?!\d))"
+    found = F.array_distinct(F.regexp_extract_all(value, F.lit(anywhere), F.lit(1)))
     valid = F.filter(found, lambda x: luhn_sum(F.regexp_replace(x, r"\D", "")) % 10 == 0)
     # What overlaps a card replaced before no longer occurs.
     return F.aggregate(valid, value, lambda text, card: F.when(text.contains(card), F.regexp_replace(

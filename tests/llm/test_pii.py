@@ -6,6 +6,7 @@ All personal data here is made up for the tests.
 from __future__ import annotations
 
 import datetime
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -82,6 +83,20 @@ def test_long_rows_of_numbers(spark):
     assert "4111 1111 1111 1111" not in table and len(table) == len(small) + 20
 
 
+def test_tables_of_numbers_stay(spark):
+    rng = random.Random(8)
+    texts = [" ".join(str(rng.randint(100, 999)) for _ in range(40_000)), "-".join(str(rng.randint(1000, 9999)) for _ in range(40_000)),
+             "\n".join(" ".join(str(rng.randint(0, 99)) for _ in range(12)) for _ in range(5000)), "9807915762804490", "1111 2222 3333 4444"]
+    assert changed(spark, texts) == texts
+
+
+def test_very_long_values(spark):
+    host, letters, digits = "a@b" + ".c" * 100_000, "a" * 1_000_000, "7" * 1_000_000
+    found = changed(spark, [f"x {host} y", letters, digits, "1." * 300_000, "+1" + " 23" * 200_000, "a@" * 300_000, "4111-" * 200_000])
+    assert found[0].startswith("x user-") and found[0].endswith("@example.org y")
+    assert found[1:4] == [letters, digits, "1." * 300_000]
+
+
 def test_permutation_is_one_to_one(spark):
     table = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("digits"))
     found = {r[0] for r in table.select(pii.permute_digits(F.col("digits"), "k", "t")).collect()}
