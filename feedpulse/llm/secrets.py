@@ -45,7 +45,7 @@ WORD_PAIRS = 7
 _COUNTED = {"digit": "[0-9]", "lower": "[a-z]", "upper": "[A-Z]", "beyond_hex": "[g-zG-Z]", "sign": "[^0-9A-Za-z]"}
 
 #: Harmless strings that look random: UUIDs, paths, runs of the alphabet, documented examples.
-ALLOWED = ("^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", "^/?([A-Za-z_-]+/)+[a-z0-9_-]*$",
+ALLOWED = ("^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", "^/?(?:[A-Za-z_-]++/)++[a-z0-9_-]*$",
            "(?i:abcdefgh|0123456789|example)")
 
 
@@ -72,15 +72,20 @@ def window_limit(contents: Column, mixed: Column) -> Column:
 
 def random_part(value: Column) -> Column:
     """First and last character (from 0) of the windows of an ASCII string that reach their limit, else nulls."""
-    mixed = value.rlike("[0-9].*[A-Za-z]|[A-Za-z].*[0-9]")
+    mixed = value.rlike("[0-9]") & value.rlike("[A-Za-z]")
     term = F.array(F.lit(0.0), *(F.lit(c * math.log2(c)) for c in range(1, WINDOW + 1)))  # c * log2(c)
 
+    # Counts of eight characters share a number, a byte each, so a step changes 16 numbers and not 128.
+    place = lambda code: code.bitwiseAND(F.lit(7)) * 8
+    in_window = lambda counts, code: F.call_function("shiftright", F.get(counts, F.shiftright(code, 3)), place(code)).bitwiseAND(F.lit(255)).cast("int")
+    one = lambda code, k: F.when(k == F.shiftright(code, 3), F.call_function("shiftleft", F.lit(1).cast("long"), place(code))).otherwise(0)
+
     def step(codes: Column, terms: Column, contents: Column, mixed: Column):
         def move(state: Column, i: Column) -> Column:
             new, old = codes[i], F.when(i >= WINDOW, F.get(codes, i - WINDOW)).otherwise(-1)
-            had, left = state["counts"][new] - (new == old).cast("int"), F.get(state["counts"], old)
+            had, left = in_window(state["counts"], new) - (new == old).cast("int"), in_window(state["counts"], old)
             total = (state["total"] + F.when(old >= 0, terms[left - 1] - terms[left]).otherwise(0.0) + terms[had + 1] - terms[had])
-            counts = F.transform(state["counts"], lambda n, k: n + (k == new).cast("int") - (k == old).cast("int"))
+            counts = F.transform(state["counts"], lambda n, k: n + one(new, k) - one(old, k))
             held = state["held"] + contents[i] - F.when(i >= WINDOW, F.get(contents, i - WINDOW)).otherwise(0)
             reached = lambda t: (i >= WINDOW - 1) & (math.log2(WINDOW) - t / WINDOW >= window_limit(held, mixed) - 1e-9)
             return let(total, lambda t: let(reached(t), lambda high: F.struct(
@@ -89,7 +94,7 @@ def random_part(value: Column) -> Column:
                 F.when(high, i).otherwise(state["last"]).alias("last"))))
         return move
 
-    start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("total"), F.lit(0).cast("long").alias("held"),
+    start = F.struct(F.array_repeat(F.lit(0).cast("long"), 16).alias("counts"), F.lit(0.0).alias("total"), F.lit(0).cast("long").alias("held"),
                      F.lit(None).cast("int").alias("first"), F.lit(None).cast("int").alias("last"))
     return let(term, lambda terms: let(mixed, lambda both: let(F.split(value, ""), lambda chars: let(_contents(chars), lambda contents: let(
         F.transform(chars, F.ascii), lambda codes: F.aggregate(
