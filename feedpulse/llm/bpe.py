@@ -31,6 +31,10 @@ PIECE_CHARS = 100_000
 _SAFE_CUT = re.compile(r"[^\s\x1c-\x1f](?=[ \n])")
 
 
+#: White space so long that the split pattern would exhaust its stack on it.
+_LONG_BLANK = re.compile(rf"[^\S\x1c-\x1f]{{{PIECE_CHARS},}}")
+
+
 def read_ranks(path: str | None = None) -> bytes:
     """The content of a rank file; by default ``byte_bpe_50k.tiktoken`` of the folder TOKENIZER_DIR."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
@@ -54,13 +58,30 @@ def safe_pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
     yield text[start:]
 
 
+def token_ids(text: str, tokenizer: tiktoken.Encoding) -> list[int]:
+    """The ids of a whole text of any length.
+
+    The split pattern takes a run of white space as one piece, but leaves its last character to a word
+    after it. Very long runs are encoded as this piece directly.
+    """
+    ids, done = [], 0
+    for run in _LONG_BLANK.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        for piece in safe_pieces(text[done:run.start()]):
+            ids += tokenizer.encode_ordinary(piece)
+        ids += tokenizer._encode_single_piece(text[run.start():end])
+        done = end
+    for piece in safe_pieces(text[done:]):
+        ids += tokenizer.encode_ordinary(piece)
+    return ids
+
+
 def encode(text: Column, ranks: bytes) -> Column:
     """Token ids of a text column as ``array<int>``, without special tokens; null gives an empty array."""
 
     def ids_of(texts: pa.Array) -> pa.Array:
         tokenizer = encoding(ranks)
-        return pa.array([[token for piece in safe_pieces(value or "") for token in tokenizer.encode_ordinary(piece)]
-                         for value in texts.to_pylist()], pa.list_(pa.int32()))
+        return pa.array([token_ids(value or "", tokenizer) for value in texts.to_pylist()], pa.list_(pa.int32()))
 
     return F.arrow_udf(ids_of, "array<int>")(text)
 

@@ -33,6 +33,18 @@ def test_pieces_are_cut_only_where_no_token_spans():
         assert [t for p in pieces for t in whole.encode_ordinary(p)] == whole.encode_ordinary(text)
 
 
+def test_very_long_white_space():
+    """Runs longer than the library can split: the ids of a shorter run, with more of its inner ones."""
+    tokenizer = bpe.encoding(bpe.read_ranks())
+    for blank, after in ((" ", "word"), ("\t ", "1 2"), ("\n", "")):
+        text = lambda times: f"one two{blank * times}{after}"
+        short = text(110_000)
+        assert bpe.token_ids(short, tokenizer) == tokenizer.encode_ordinary(short)
+        long = bpe.token_ids(text(1_000_000), tokenizer)
+        assert tokenizer.decode(long) == text(1_000_000)
+        assert long[:50] == tokenizer.encode_ordinary(short)[:50] and long[-50:] == tokenizer.encode_ordinary(short)[-50:]
+
+
 def test_empty_table(spark):
     table = spark.createDataFrame([], "text string")
     assert table.select(bpe.encode(F.col("text"), bpe.read_ranks())).count() == 0
