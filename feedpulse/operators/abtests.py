@@ -3,7 +3,7 @@
 Every test reduces its units to a few moments per arm (count, sums, variances,
 covariances) with map-side partial aggregation, then joins each treatment arm's
 row to the control row; only one row per arm ever reaches the final step.
-Rank tests and resampling keep that shape: ranks come from a distributed sort,
+Rank tests and resampling keep that shape: ranks come from a distributed sort of distinct values,
 and bootstrap replicates are aggregated right after they are generated.
 """
 
@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedpulse.functions.columns import poisson1_quantile, unit_uniform
+from feedpulse.functions.columns import poisson1_quantile, safe_div, unit_uniform
 from feedpulse.functions.stats import chi2_upper_p, normal_two_sided_p, welch, z_quantile
-from feedpulse.operators.quantiles import global_positions
+from feedpulse.operators.quantiles import counted_positions
 
 CONTROL = 0
 
@@ -28,6 +28,14 @@ def arm_moments(units: DataFrame, value: str, arm: str = "arm", by: tuple[str, .
                                    F.var_samp(value).alias("var"))
 
 
+def with_planned_arms(moments: DataFrame, arms: list[int] | None) -> DataFrame:
+    """``moments`` with a row for every planned arm, also for one that got no units; counts are 0 there."""
+    if not arms:
+        return moments
+    planned = moments.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, arms))).alias("arm"))
+    return planned.join(moments, "arm", "full").fillna(0, [c for c in ("n", "c") if c in moments.columns])
+
+
 def against_control(moments: DataFrame, arm: str = "arm", by: tuple[str, ...] = ()) -> DataFrame:
     """Pair every treatment arm's row (suffix 1) with the control row (suffix 0).
 
@@ -42,9 +50,9 @@ def against_control(moments: DataFrame, arm: str = "arm", by: tuple[str, ...] =
             .filter(F.col(arm) != CONTROL))
 
 
-def welch_test(units: DataFrame, value: str, by: tuple[str, ...] = ()) -> DataFrame:
+def welch_test(units: DataFrame, value: str, by: tuple[str, ...] = (), arms: list[int] | None = None) -> DataFrame:
     """Welch t-test of ``value`` for each treatment arm against control."""
-    pairs = against_control(arm_moments(units, value, by=by), by=by)
+    pairs = against_control(with_planned_arms(arm_moments(units, value, by=by), arms), by=by)
     se, t, df, p = welch(F.col("n0"), F.col("mean0"), F.col("var0"),
                          F.col("n1"), F.col("mean1"), F.col("var1"))
     diff = F.col("mean1") - F.col("mean0")
@@ -57,9 +65,9 @@ def welch_test(units: DataFrame, value: str, by: tuple[str, ...] = ()) -> DataFr
 def mann_whitney(units: DataFrame, value: str, arms: list[int]) -> DataFrame:
     """Mann-Whitney U of each treatment arm against control, tie-corrected normal z.
 
-    Each treatment arm is pooled with the control units and the pool is sorted
-    globally; a tie group's mid-rank comes from its first and last position, so
-    no arm is ranked inside a single task.
+    Each treatment arm is pooled with the control units, equal values are counted, and
+    the distinct values are sorted globally; a tie group's mid-rank comes from its
+    position and size, so no arm is ranked inside a single task.
     """
     v = units.filter(F.col(value).isNotNull()).select("arm", F.col(value).cast("double").alias("x"))
     treat_arms = [int(a) for a in arms if int(a) != CONTROL]
@@ -69,12 +77,9 @@ def mann_whitney(units: DataFrame, value: str, arms: list[int]) -> DataFrame:
     pooled = (v.filter(F.col("arm") != CONTROL)
               .select(F.col("arm").alias("pair"), "x", F.lit(1).alias("is_t"))
               .unionByName(control))
-    placed, groups = global_positions(pooled, ["pair"], "x", carry=("is_t",))
-    ties = (placed.groupBy("pair", "x")
-            .agg(F.min("_pos").alias("lo"), F.max("_pos").alias("hi"),
-                 F.count(F.lit(1)).alias("t"), F.sum("is_t").alias("t1")))
-    ties = ties.join(groups, "pair").withColumn(
-        "mid", (F.col("lo") + F.col("hi")) / 2.0 - F.col("_first") + 1.0)
+    values = counted_positions(pooled, ["pair"], "x", (F.sum("is_t").alias("t1"),)).withColumnRenamed("_n", "t")
+    first = values.groupBy("pair").agg(F.min("_pos").alias("_first"))
+    ties = values.join(first, "pair").withColumn("mid", F.col("_pos") - F.col("_first") + (F.col("t") + 1) / 2.0)
     per = ties.groupBy("pair").agg(
         F.sum(F.col("t1") * F.col("mid")).alias("r1"), F.sum("t1").alias("n1"),
         F.sum(F.col("t") - F.col("t1")).alias("n0"),
@@ -89,14 +94,14 @@ def mann_whitney(units: DataFrame, value: str, arms: list[int]) -> DataFrame:
                       u.alias("u"), z.alias("z"), normal_two_sided_p(z).alias("p_value"))
 
 
-def proportion_test(units: DataFrame, flag: str, alpha: float = 0.05) -> DataFrame:
+def proportion_test(units: DataFrame, flag: str, alpha: float = 0.05, arms: list[int] | None = None) -> DataFrame:
     """Two-proportion z-test (pooled) with an unpooled confidence interval."""
     m = units.groupBy("arm").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(flag).cast("bigint")).alias("c"))
-    pr = against_control(m)
+    pr = against_control(with_planned_arms(m, arms))
     n0, n1 = F.col("n0").cast("double"), F.col("n1").cast("double")
-    p0, p1 = F.col("c0") / n0, F.col("c1") / n1
-    pool = (F.col("c0") + F.col("c1")) / (n0 + n1)
-    se_pool = F.sqrt(pool * (1 - pool) * (1 / n0 + 1 / n1))
+    p0, p1 = safe_div(F.col("c0"), n0), safe_div(F.col("c1"), n1)
+    pool = safe_div(F.col("c0") + F.col("c1"), n0 + n1)
+    se_pool = F.sqrt(pool * (1 - pool) * (safe_div(F.lit(1), n0) + safe_div(F.lit(1), n1)))
     se = F.sqrt(p0 * (1 - p0) / n0 + p1 * (1 - p1) / n1)
     ok = (n0 > 0) & (n1 > 0)
     diff = F.when(ok, p1 - p0)
@@ -120,9 +125,9 @@ def ratio_moments(units: DataFrame, y: str, x: str, by: tuple[str, ...] = ("arm"
     return m.select(*by, "n", r.alias("r"), F.when((F.col("n") >= 2) & (F.col("sx") != 0), v).alias("v"))
 
 
-def ratio_delta_test(units: DataFrame, y: str = "likes", x: str = "views", alpha: float = 0.05) -> DataFrame:
+def ratio_delta_test(units: DataFrame, y: str = "likes", x: str = "views", alpha: float = 0.05, arms: list[int] | None = None) -> DataFrame:
     """Ratio-of-sums comparison (such as CTR) with delta-method variance."""
-    pr = against_control(ratio_moments(units, y, x))
+    pr = against_control(with_planned_arms(ratio_moments(units, y, x), arms))
     diff = F.col("r1") - F.col("r0")
     sv = F.col("v0") + F.col("v1")
     ok = sv > 0
@@ -135,7 +140,7 @@ def ratio_delta_test(units: DataFrame, y: str = "likes", x: str = "views", alpha
 
 
 def poisson_bootstrap(units: DataFrame, y: str = "likes", x: str = "views", replicates: int = 200,
-                      salt: str = "boot", alpha: float = 0.05) -> DataFrame:
+                      salt: str = "boot", alpha: float = 0.05, arms: list[int] | None = None) -> DataFrame:
     """Percentile interval of the ratio difference from Poisson(1) unit weights.
 
     The weight of a unit in replicate b is a pure function of (salt, b, user_id),
@@ -154,7 +159,7 @@ def poisson_bootstrap(units: DataFrame, y: str = "likes", x: str = "views", repl
         F.percentile("d", F.lit(alpha / 2)).alias("ci_low"),
         F.percentile("d", F.lit(1 - alpha / 2)).alias("ci_high"),
         F.count(F.lit(1)).alias("replicates_used"))
-    point = ratio_moments(units, y, x).select("arm", "r")
+    point = with_planned_arms(ratio_moments(units, y, x).select("arm", "r"), arms)
     pr = against_control(point)
     base = pr.select("arm", (F.col("r1") - F.col("r0")).alias("diff"))
     return base.join(ci, "arm", "left").select(

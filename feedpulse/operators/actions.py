@@ -8,11 +8,13 @@ window group-limit drops most copies before that shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import canonical_os, feed_action_valid, norm_label, utc_day
-from feedpulse.operators.calendar import as_date
+from feedpulse.operators.calendar import as_date, resolve_range
 
 
 def first_per_key(df: DataFrame, keys: list[str], order: list) -> DataFrame:
@@ -61,6 +63,15 @@ def clean_actions_between(feed: DataFrame, start, end, max_delay_days: int = 7)
     return clean_actions(copies, max_delay_days).filter(in_days)
 
 
+def actions_in_range(feed: DataFrame, start=None, end=None) -> tuple[DataFrame, dt.date, dt.date]:
+    """Clean actions of the days [start, end), and the range; by default all days with activity.
+
+    Without a range nothing can be skipped, so the log is not searched for the range's ids first.
+    """
+    first, last = resolve_range(feed, start, end)
+    return (clean_actions(feed) if start is None and end is None else clean_actions_between(feed, first, last)), first, last
+
+
 def unique_messages(messages: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """One row per message_id (rows sharing a message_id are copies).
 

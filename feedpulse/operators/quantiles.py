@@ -1,12 +1,12 @@
-"""Exact percentiles that never hold a whole group in one task.
+"""Exact positions and percentiles that never hold a whole group in one task.
 
 Spark's ``percentile`` keeps every distinct value of a group in one buffer, which
-breaks when one group (one day, one os) holds a large part of the data. Here the
-values are sorted globally with a range partitioning; each row gets its global
-position from the partition it landed in plus its place inside that partition,
-and only the rows at the needed positions are joined back. A hot group simply
-spans several sort partitions. The rows are stored after sorting and numbering:
-a second sort may cut the data elsewhere, so nothing is sorted twice.
+breaks when one group (one day, one os) holds a large part of the data. Here equal
+values are counted first, before anything is sorted: a value that most rows share,
+like the zero likes of most users, is a single row. The distinct values are then
+sorted globally with a range partitioning, and running counts inside each partition
+plus the total of the partitions before it give every value its position. The rows are
+stored after sorting: a second sort may cut the data elsewhere.
 """
 
 from __future__ import annotations
@@ -19,46 +19,41 @@ from feedpulse.session import materialize
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
-def global_positions(df: DataFrame, keys: list[str], value: str, carry: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
-    """Rows of (keys, value, carry, _pos) with the position in the sorted order, and
-    per group (keys, _first, _n): the position of its first row and its size."""
-    ordered = df.select(*keys, value, *carry).orderBy(*keys, value)
-    tagged = materialize(ordered.withColumn("_mid", F.monotonically_increasing_id()), "positions").select(
-        *keys, value, *carry,
-        F.shiftright("_mid", _LOCAL_BITS).alias("_part"),
-        F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)).alias("_local"))
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    placed = tagged.join(F.broadcast(offsets), "_part").select(
-        *keys, value, *carry, (F.col("_offset") + F.col("_local")).alias("_pos"))
-    groups = placed.groupBy(*keys).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    return placed, groups
+def counted_positions(df: DataFrame, keys: list[str], value: str, extra: tuple = ()) -> DataFrame:
+    """One row per distinct value of each group: (keys, value, _n, _pos) and the aggregates ``extra``.
+
+    ``_n`` is how many rows have the value, ``_pos`` how many rows of all groups come before them
+    in the order of keys and values.
+    """
+    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"), *extra)
+    stored = materialize(counts.orderBy(*keys, value).withColumn("_mid", F.monotonically_increasing_id()), "positions")
+    parts = stored.withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
+    everything_before = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    sizes = parts.groupBy("_part").agg(F.sum("_n").alias("_size"))  # a row per partition
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(everything_before(Window.orderBy("_part"))), F.lit(0)).alias("_offset"))
+    inside = F.coalesce(F.sum("_n").over(everything_before(Window.partitionBy("_part").orderBy("_mid"))), F.lit(0))
+    return (parts.withColumn("_inside", inside).join(F.broadcast(offsets), "_part")
+            .withColumn("_pos", F.col("_offset") + F.col("_inside")).drop("_mid", "_part", "_inside", "_offset"))
 
 
 def exact_percentiles(df: DataFrame, keys: list[str], value: str,
                       probs: dict[str, float], extra: tuple = ()) -> DataFrame:
     """Per group: ``_n``, for each name in ``probs`` the percentile with linear
     interpolation between order statistics (as numpy's default), and the
-    aggregate columns ``extra`` over the same rows."""
-    placed, groups = global_positions(df, keys, value)
-    names = list(probs)
-    targets = groups.select(*keys, "_first", "_n", F.explode(F.array(*[
-        F.struct(F.lit(n).alias("name"), F.lit(float(p)).alias("p")) for n, p in probs.items()
-    ])).alias("t")).select(*keys, "_first", "_n", "t.name", "t.p")
-    h = (F.col("_n") - 1) * F.col("p")
-    targets = targets.select(*keys, "_n", "name", (F.col("_first") + F.floor(h)).alias("_lo"),
-                             (h - F.floor(h)).alias("_frac"))
-    wanted = targets.select(F.explode(F.array(F.col("_lo"), F.col("_lo") + 1)).alias("_pos")).distinct()
-    values = placed.join(wanted, "_pos", "left_semi").select("_pos", value)
-    lo = values.select(F.col("_pos").alias("_lo"), F.col(value).alias("_vlo"))
-    hi = values.select((F.col("_pos") - 1).alias("_lo"), F.col(value).alias("_vhi"))
-    got = targets.join(lo, "_lo", "left").join(hi, "_lo", "left")
-    interp = F.when(F.col("_frac") > 0,
-                    F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))
-                    ).otherwise(F.col("_vlo")).cast("double")
-    out = (got.groupBy(*keys, "_n").pivot("name", names).agg(F.first(interp))
-           .select(*keys, "_n", *names))
-    if extra:
-        out = out.join(placed.groupBy(*keys).agg(*extra), keys)
-    return out
+    aggregate columns ``extra`` over its distinct values with their counts ``_n``."""
+    placed = counted_positions(df, keys, value)
+    groups = placed.groupBy(*keys).agg(F.min("_pos").alias("_first"), F.sum("_n").alias("_total"), *extra)
+    # The two neighbours of each percentile lie at these positions; a value covers _n of them.
+    wanted = []
+    for name, p in probs.items():
+        place = (F.col("_total") - 1) * F.lit(float(p))
+        wanted += [F.struct(F.lit(name).alias("name"), F.lit(side).alias("side"), (F.col("_first") + F.floor(place) + side).alias("at"),
+                            (place - F.floor(place)).alias("share")) for side in (0, 1)]
+    covers = lambda t: (t["at"] >= F.col("_pos")) & (t["at"] < F.col("_pos") + F.col("_n"))
+    hits = placed.join(groups.select(*keys, F.array(*wanted).alias("_wanted")), keys).select(
+        *keys, F.col(value).alias("_value"), F.explode(F.filter("_wanted", covers)).alias("_hit"))
+    side = lambda name, number: F.max(F.when((F.col("_hit.name") == name) & (F.col("_hit.side") == number), F.col("_value")))
+    share = lambda name: F.max(F.when(F.col("_hit.name") == name, F.col("_hit.share")))
+    between = lambda name: F.when(share(name) > 0, side(name, 0) + share(name) * (side(name, 1) - side(name, 0))).otherwise(side(name, 0))
+    found = hits.groupBy(*keys).agg(*(between(name).cast("double").alias(name) for name in probs))
+    return groups.join(found, keys).drop("_first").withColumnRenamed("_total", "_n")

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedpulse.functions.columns import safe_div, slice_label
-from feedpulse.operators.actions import CLEAN_ACTIONS_CTE, clean_actions, clean_actions_between, valid_feed_rows
-from feedpulse.operators.calendar import bucket_start, resolve_range, utc_timestamp
+from feedpulse.operators.actions import CLEAN_ACTIONS_CTE, actions_in_range, clean_actions, valid_feed_rows
+from feedpulse.operators.calendar import bucket_start, utc_timestamp
 from feedpulse.operators.detectors import alert_incidents, detect_iqr, detect_seasonal, detect_sigma
 from feedpulse.session import materialize, work_dir
 from feedpulse.sources.store import read_partitions
@@ -106,8 +106,8 @@ def metric_series_grid(actions: DataFrame, messages: DataFrame, start, end,
 def range_inputs(spark: SparkSession, base: str, start=None, end=None):
     t = Tables(spark, base)
     feed = t.feed_actions
-    s, e = resolve_range(feed, start, end)
-    return t, clean_actions_between(feed, s, e), t.message_actions, s, e
+    actions, s, e = actions_in_range(feed, start, end)
+    return t, actions, t.message_actions, s, e
 
 
 def metric_series_grid_job(spark: SparkSession, base: str, start=None, end=None,

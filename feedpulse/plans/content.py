@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import safe_div, slice_label, utc_day
-from feedpulse.operators.actions import CLEAN_ACTIONS_CTE, UNIQUE_MESSAGES_CTE, clean_actions, clean_actions_between
-from feedpulse.operators.calendar import as_date, resolve_range, utc_timestamp
+from feedpulse.operators.actions import CLEAN_ACTIONS_CTE, UNIQUE_MESSAGES_CTE, actions_in_range, clean_actions
+from feedpulse.operators.calendar import as_date, utc_timestamp
 from feedpulse.sources.tables import Tables
 
 
@@ -113,8 +113,8 @@ def author_engagement(actions: DataFrame, posts: DataFrame, start, end) -> DataF
 def author_engagement_job(spark: SparkSession, base: str, start=None, end=None) -> DataFrame:
     t = Tables(spark, base)
     feed = t.feed_actions
-    s, e = resolve_range(feed, start, end)
-    return author_engagement(clean_actions_between(feed, s, e), t.posts, s, e)
+    actions, s, e = actions_in_range(feed, start, end)
+    return author_engagement(actions, t.posts, s, e)
 
 
 AUTHOR_ENGAGEMENT_SQL = f"""

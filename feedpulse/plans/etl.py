@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from feedpulse.functions.columns import (
     FEED_KINDS, age_band, canonical_os, clock_ok, norm_label, utc_day)
-from feedpulse.operators.actions import CLEAN_ACTIONS_CTE, clean_actions, clean_actions_between, first_per_key
+from feedpulse.operators.actions import CLEAN_ACTIONS_CTE, actions_in_range, clean_actions, clean_actions_between, first_per_key
 from feedpulse.operators.calendar import as_date, resolve_range, utc_timestamp
 from feedpulse.session import work_dir
 from feedpulse.sources.collector import COLLECTOR_PARSED_CTE, parse_collector_lines
@@ -349,9 +349,9 @@ def etl_user_day_metrics_job(spark: SparkSession, base: str, start=None, end=Non
     """Load user-day rows of [start, end) into ``target`` by day and return them from storage."""
     t = Tables(spark, base)
     feed = t.feed_actions
-    s, e = resolve_range(feed, start, end)
+    actions, s, e = actions_in_range(feed, start, end)
     target = target or work_dir(spark, "user_day")
-    rows = etl_user_day_metrics(clean_actions_between(feed, s, e), t.message_actions, t.app_users, s, e)
+    rows = etl_user_day_metrics(actions, t.message_actions, t.app_users, s, e)
     replace_days(rows, target, s, e)
     stored = read_partitions(spark, target, USER_DAY_SCHEMA)
     return stored.filter((F.col("day") >= F.lit(s)) & (F.col("day") < F.lit(e))).select(*USER_DAY_COLUMNS)
@@ -420,9 +420,9 @@ def etl_slice_mart_job(spark: SparkSession, base: str, start=None, end=None,
     """
     t = Tables(spark, base)
     feed = t.feed_actions
-    s, e = resolve_range(feed, start, end)
+    actions, s, e = actions_in_range(feed, start, end)
     target = target or work_dir(spark, "slice_mart")
-    user_days = etl_user_day_metrics(clean_actions_between(feed, s, e), t.message_actions, t.app_users, s, e)
+    user_days = etl_user_day_metrics(actions, t.message_actions, t.app_users, s, e)
     replace_days(etl_slice_mart(user_days), f"{target}/mart", s, e)
     stored = read_partitions(spark, f"{target}/mart", MART_SCHEMA).filter(
         (F.col("day") >= F.lit(s)) & (F.col("day") < F.lit(e)))

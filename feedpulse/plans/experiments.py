@@ -20,7 +20,7 @@ from feedpulse.functions.stats import welch, z_quantile
 from feedpulse.operators.abtests import (
     CONTROL, against_control, arm_moments, mann_whitney, poisson_bootstrap, proportion_test,
     ratio_delta_test, ratio_moments, srm_chi2, welch_test)
-from feedpulse.operators.actions import CLEAN_ACTIONS_CTE, activity_days, clean_actions, clean_actions_between, valid_feed_rows
+from feedpulse.operators.actions import CLEAN_ACTIONS_CTE, actions_in_range, activity_days, clean_actions, clean_actions_between, valid_feed_rows
 from feedpulse.operators.calendar import as_date, resolve_range, utc_timestamp
 from feedpulse.session import materialize
 from feedpulse.sources.tables import Tables
@@ -312,8 +312,8 @@ def _default_units(spark, base, exp_id, as_of=None):
 
 def ab_welch_test_job(spark: SparkSession, base: str, exp_id: int = DEFAULT_EXPERIMENT,
                       metric: str = "ctr") -> DataFrame:
-    units, _ = _default_units(spark, base, exp_id)
-    return welch_test(units, metric).drop("se")
+    units, arms = _default_units(spark, base, exp_id)
+    return welch_test(units, metric, arms=arms).drop("se")
 
 
 def ab_mann_whitney_job(spark: SparkSession, base: str, exp_id: int = DEFAULT_EXPERIMENT,
@@ -324,20 +324,20 @@ def ab_mann_whitney_job(spark: SparkSession, base: str, exp_id: int = DEFAULT_EX
 
 def ab_proportion_test_job(spark: SparkSession, base: str, exp_id: int = DEFAULT_EXPERIMENT,
                            alpha: float = 0.05) -> DataFrame:
-    units, _ = _default_units(spark, base, exp_id)
-    return proportion_test(units, "converted", alpha)
+    units, arms = _default_units(spark, base, exp_id)
+    return proportion_test(units, "converted", alpha, arms)
 
 
 def ab_ratio_delta_test_job(spark: SparkSession, base: str, exp_id: int = DEFAULT_EXPERIMENT,
                             alpha: float = 0.05) -> DataFrame:
-    units, _ = _default_units(spark, base, exp_id)
-    return ratio_delta_test(units, "likes", "views", alpha)
+    units, arms = _default_units(spark, base, exp_id)
+    return ratio_delta_test(units, "likes", "views", alpha, arms)
 
 
 def ab_poisson_bootstrap_job(spark: SparkSession, base: str, exp_id: int = DEFAULT_EXPERIMENT,
                              replicates: int = 200, alpha: float = 0.05) -> DataFrame:
-    units, _ = _default_units(spark, base, exp_id)
-    return poisson_bootstrap(units, "likes", "views", replicates, "boot", alpha)
+    units, arms = _default_units(spark, base, exp_id)
+    return poisson_bootstrap(units, "likes", "views", replicates, "boot", alpha, arms)
 
 
 def _welch_columns(pairs: DataFrame, by: tuple[str, ...] = (), n_names=("n0", "n1"),
@@ -633,8 +633,8 @@ def ab_sample_size(actions: DataFrame, start, end, metric: str = "likes", mde: f
 def ab_sample_size_job(spark: SparkSession, base: str, start=None, end=None, metric: str = "likes",
                        mde: float = 1.0) -> DataFrame:
     feed = Tables(spark, base).feed_actions
-    s, e = resolve_range(feed, start, end)
-    return ab_sample_size(clean_actions_between(feed, s, e), s, e, metric, mde)
+    actions, s, e = actions_in_range(feed, start, end)
+    return ab_sample_size(actions, s, e, metric, mde)
 
 
 # ------------------------------------------------------------- readout

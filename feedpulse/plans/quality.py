@@ -76,7 +76,7 @@ def ingestion_lag_report(feed: DataFrame) -> DataFrame:
                         delay.alias("delay"))
     pct = exact_percentiles(rows, ["day", "os"], "delay", {"p50": 0.5, "p95": 0.95, "p99": 0.99},
                             extra=(F.max("delay").alias("max_delay"),
-                                   F.avg((F.col("delay") > 3600).cast("double")).alias("late_share")))
+                                   (F.sum(F.when(F.col("delay") > 3600, F.col("_n")).otherwise(0)) / F.sum("_n")).alias("late_share")))
     return pct.select(
         "day", "os", F.col("_n").alias("actions"), "p50", "p95", "p99", "max_delay", "late_share")
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import age_band, norm_label, safe_div, slice_label, utc_day
 from feedpulse.operators.actions import (
-    CLEAN_ACTIONS_CTE, VALID_ROWS_CTE, clean_actions, clean_actions_between, valid_feed_rows)
+    CLEAN_ACTIONS_CTE, VALID_ROWS_CTE, actions_in_range, clean_actions, clean_actions_between, valid_feed_rows)
 from feedpulse.operators.calendar import as_date, day_calendar, resolve_range
 from feedpulse.session import materialize, work_dir
 from feedpulse.sources.tables import Tables
@@ -380,8 +380,9 @@ def segment_rollup_breakdown(actions: DataFrame, users: DataFrame, start=None, e
 def segment_rollup_breakdown_job(spark: SparkSession, base: str, start=None, end=None) -> DataFrame:
     """Whole log unless a day range is given."""
     t = Tables(spark, base)
-    s, e = resolve_range(t.feed_actions, start, end)
-    return segment_rollup_breakdown(clean_actions_between(t.feed_actions, s, e), t.app_users, start, end)
+    whole = start is None and end is None
+    actions = clean_actions(t.feed_actions) if whole else actions_in_range(t.feed_actions, start, end)[0]
+    return segment_rollup_breakdown(actions, t.app_users, start, end)
 
 
 SEGMENT_ROLLUP_BREAKDOWN_SQL = f"""
@@ -434,8 +435,8 @@ def hourly_weekday_profile(spark: SparkSession, actions: DataFrame, start, end)
 
 def hourly_weekday_profile_job(spark: SparkSession, base: str, start=None, end=None) -> DataFrame:
     feed = Tables(spark, base).feed_actions
-    s, e = resolve_range(feed, start, end)
-    return hourly_weekday_profile(spark, clean_actions_between(feed, s, e), s, e)
+    actions, s, e = actions_in_range(feed, start, end)
+    return hourly_weekday_profile(spark, actions, s, e)
 
 
 HOURLY_WEEKDAY_PROFILE_SQL = f"""
@@ -474,8 +475,9 @@ def ctr_by_demographics(actions: DataFrame, users: DataFrame, start=None, end=No
 def ctr_by_demographics_job(spark: SparkSession, base: str, start=None, end=None) -> DataFrame:
     """Whole log unless a day range is given."""
     t = Tables(spark, base)
-    s, e = resolve_range(t.feed_actions, start, end)
-    return ctr_by_demographics(clean_actions_between(t.feed_actions, s, e), t.app_users, start, end)
+    whole = start is None and end is None
+    actions = clean_actions(t.feed_actions) if whole else actions_in_range(t.feed_actions, start, end)[0]
+    return ctr_by_demographics(actions, t.app_users, start, end)
 
 
 AGE_BAND_SQL = """CASE WHEN {a} IS NULL OR {a} < 13 OR {a} > 90 THEN 'unknown'

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from feedpulse.operators import abtests
+from feedpulse.operators import abtests, quantiles
 from feedpulse.operators.detectors import detect_iqr, detect_sigma
 from feedpulse.plans.experiments import ab_sample_size
 
@@ -169,3 +169,24 @@ def test_poisson_weights_have_unit_mean(spark):
     r = df.agg(F.avg("w").alias("m"), F.var_samp("w").alias("v")).first()
     assert math.isclose(r["m"], 1.0, abs_tol=0.03)
     assert math.isclose(r["v"], 1.0, abs_tol=0.05)
+
+
+def test_every_planned_arm_has_a_row(units):
+    arms = [0, 1, 2]
+    for found in (abtests.welch_test(units, "clicks", arms=arms), abtests.proportion_test(units.withColumn("hit", F.lit(1)), "hit", arms=arms),
+                  abtests.ratio_delta_test(units, "clicks", "views", arms=arms)):
+        rows = {r["arm"]: r for r in found.collect()}
+        assert set(rows) == {1, 2} and (rows[2]["n0"], rows[2]["n1"], rows[2]["p_value"]) == (5, 0, None) and rows[1]["n1"] == 5
+    empty = {r["arm"]: r for r in abtests.poisson_bootstrap(units, "clicks", "views", 20, arms=arms).collect()}[2]
+    assert (empty["diff"], empty["ci_low"], empty["replicates_used"]) == (None, None, 0)
+
+
+def test_equal_values_are_counted_before_they_are_sorted(spark):
+    """Nine of ten values are equal; positions and percentiles still are those of single rows."""
+    values = [0.0] * 900 + [float(i) for i in range(1, 101)]
+    rows = spark.createDataFrame([("a", v) for v in values] + [("b", 7.0)], "key string, x double").repartition(7)
+    placed = quantiles.counted_positions(rows, ["key"], "x").orderBy("key", "x").collect()
+    assert len(placed) == 102 and placed[0]["_n"] == 900 and [r["_pos"] for r in placed] == [0, *range(900, 1001)]
+    found = {r["key"]: r for r in quantiles.exact_percentiles(rows, ["key"], "x", {"p50": 0.5, "p95": 0.95, "p999": 0.999}).collect()}
+    assert [found["a"][c] for c in ("_n", "p50", "p95", "p999")] == pytest.approx([1000, *np.percentile(values, [50, 95, 99.9])])
+    assert [found["b"][c] for c in ("_n", "p50", "p999")] == [1, 7, 7]
