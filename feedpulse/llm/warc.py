@@ -88,6 +88,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     An archive must start with a record; what follows a damaged record is left out.
     """
+    if not spark.conf.get("spark.sql.files.minPartitionNum", None):
+        # Archives are scanned twice, and row ids must agree. Left open, this follows the number of cores at the time.
+        spark.conf.set("spark.sql.files.minPartitionNum", str(spark.sparkContext.defaultParallelism))
     value = F.col("value")
     pieces = spark.read.option("lineSep", MAGIC).text(path).select(
         "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
