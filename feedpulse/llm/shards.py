@@ -1,10 +1,10 @@
 """Range-partitioning a corpus into shards of nearly equal size with sampled splitters.
 
-Every record gets a 64-bit key: a hash of its text, then a hash of its id. Equal texts lie
-side by side, yet a text repeated very often can still be cut between its copies. A sample
-weighted by size gives the splitters of many small ranges; the ranges are measured exactly,
-those that came out too full are subdivided, and whole ranges are dealt to the shards,
-largest first, each to the lightest shard.
+Every record gets a 64-bit key: a hash of its text, then a hash of its id. A sample weighted by
+size gives the splitters of many small ranges; the ranges are measured exactly, those that
+came out too full are subdivided, and whole ranges are dealt to the shards, largest first,
+each to the lightest shard. Splitters lie between texts, so equal texts share a shard. Only
+copies of one text that fill half a shard are cut between them.
 """
 
 from __future__ import annotations
@@ -21,6 +21,9 @@ from feedpulse.llm.tables import corpus_table
 #: Ranges per shard that the sampled splitters aim at; shard sizes differ by less than one range.
 RANGES_PER_SHARD = 64
 
+#: Copies of one text stay together up to this many times the mean range.
+WHOLE_TEXT = RANGES_PER_SHARD // 2
+
 #: Expected sample rows per range.
 _SAMPLES = 16
 
@@ -31,6 +34,11 @@ def range_key(text: Column, record_id: Column) -> Column:
     return F.shiftleft(F.xxhash64(text), 32).bitwiseOR(low)
 
 
+def text_border(key: np.ndarray) -> np.ndarray:
+    """The smallest key that the text of ``key`` can have."""
+    return key >> 32 << 32
+
+
 def range_of(key: Column, splitters: np.ndarray) -> Column:
     """Number of the range a key falls into: how many splitters are not above it."""
 
@@ -54,29 +62,35 @@ def sampled_splitters(records: DataFrame, ranges: int) -> np.ndarray:
     if not len(keys):
         return np.empty(0, np.int64)
     quantiles = np.floor(np.cumsum(weights) / weights.sum() * ranges)
-    return np.unique(keys[np.flatnonzero(np.diff(quantiles, prepend=0) > 0)])
+    return np.unique(text_border(keys[np.flatnonzero(np.diff(quantiles, prepend=0) > 0)]))
+
+
+def cuts_within(low: int, high: int, pieces: int) -> np.ndarray:
+    """Splitters for a range with keys from ``low`` to ``high``: between texts, or between the copies of its only text."""
+    even = np.array([low + 1 + (high - low - 1) * i // pieces for i in range(pieces + 1)], np.int64)
+    if low >> 32 == high >> 32:
+        return even
+    return np.unique(np.append(text_border(even[1:]), [text_border(np.int64(low)) + (1 << 32), text_border(np.int64(high))]))
 
 
-def measured_ranges(records: DataFrame, ranges: int, rounds: int = 3) -> tuple[np.ndarray, DataFrame]:
+def measured_ranges(records: DataFrame, ranges: int, rounds: int = 6) -> tuple[np.ndarray, DataFrame]:
     """Splitters whose ranges hold at most twice the mean size, and the exact size of each range.
 
-    Overfull ranges are cut into equal stretches of the key and measured again. A range that
-    holds one record, or repeats of one, cannot be cut further and stays.
+    Overfull ranges are cut into stretches of the key and measured again. A range with a single text may
+    be WHOLE_TEXT times as large; one that holds one record, or repeats of one, cannot be cut and stays.
     """
     splitters = sampled_splitters(records, ranges)
     while True:
         sizes = (records.groupBy(range_of(F.col("key"), splitters).alias("range"))
                  .agg(F.sum("size").alias("size"), F.count("*").alias("rows"), F.min("key").alias("low"), F.max("key").alias("high"))
                  .toPandas().sort_values("range"))
-        wide = sizes[(sizes["size"] > 2 * sizes["size"].sum() / ranges) & (sizes["low"] < sizes["high"])]
+        mean, one_text = sizes["size"].sum() / ranges, sizes["low"] // 2 ** 32 == sizes["high"] // 2 ** 32
+        wide = sizes[(sizes["size"] > np.where(one_text, WHOLE_TEXT, 2) * mean) & (sizes["low"] < sizes["high"])]
         if not len(wide) or not rounds:
             return splitters, sizes
         rounds -= 1
-        cuts = [splitters]
-        for low, high, size in zip(wide["low"].tolist(), wide["high"].tolist(), wide["size"], strict=True):
-            pieces = int(np.ceil(2 * size * ranges / sizes["size"].sum()))
-            cuts.append(np.array([low + 1 + (high - low - 1) * i // pieces for i in range(pieces + 1)], np.int64))
-        splitters = np.unique(np.concatenate(cuts))
+        splitters = np.unique(np.concatenate([splitters, *(
+            cuts_within(low, high, int(np.ceil(2 * size / mean))) for low, high, size in zip(wide["low"].tolist(), wide["high"].tolist(), wide["size"], strict=True))]))
 
 
 def assign_shards(records: DataFrame, shards: int) -> DataFrame:

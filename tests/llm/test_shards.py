@@ -27,6 +27,19 @@ def test_sizes_are_nearly_equal_even_with_one_very_common_text(spark, tmp_path):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_equal_texts_share_a_shard(spark, tmp_path):
+    """Groups of up to 40 copies among 500 records a shard, some of them many times as long as others."""
+    rows = [(i, f"alone {i} " * (i % 30), None) for i in range(1500)]
+    rows += [(2000 + 50 * group + copy, f"group {group} " * (1 + group % 9), None) for group in range(60) for copy in range(2 + group % 39)]
+    found = sharded(spark, tmp_path, rows, 5)
+    texts, places, sizes = {i: text for i, text, _ in rows}, defaultdict(set), Counter()
+    for r in found:
+        places[texts[r["doc_id"]]].add(r["shard"])
+        sizes[r["shard"]] += r["size"]
+    assert all(len(shards) == 1 for shards in places.values())
+    assert max(sizes.values()) <= 1.02 * min(sizes.values())
+
+
 def test_few_and_no_records(spark, tmp_path):
     assert [(r["doc_id"], r["slot"]) for r in sharded(spark, tmp_path, [(1, "a", None)], 4)] == [(1, 0)]
     assert sharded(spark, tmp_path, [], 4) == []
