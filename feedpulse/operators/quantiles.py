@@ -19,6 +19,18 @@ from feedpulse.session import materialize
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
+def running_totals(df: DataFrame, order: list[str], columns: list[str]) -> DataFrame:
+    """Add ``<column>_before`` for each column: its sum over all rows that come earlier in the order."""
+    stored = materialize(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()), "positions")
+    parts = stored.withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
+    before = lambda name, w: F.coalesce(F.sum(name).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    sizes = parts.groupBy("_part").agg(*(F.sum(c).alias(c) for c in columns))  # a row per partition
+    offsets = sizes.select("_part", *(before(c, Window.orderBy("_part")).alias(f"_{c}_offset") for c in columns))
+    inside = parts.withColumns({f"_{c}_inside": before(c, Window.partitionBy("_part").orderBy("_mid")) for c in columns})
+    return inside.join(F.broadcast(offsets), "_part").select(
+        *df.columns, *((F.col(f"_{c}_offset") + F.col(f"_{c}_inside")).alias(f"{c}_before") for c in columns))
+
+
 def counted_positions(df: DataFrame, keys: list[str], value: str, extra: tuple = ()) -> DataFrame:
     """One row per distinct value of each group: (keys, value, _n, _pos) and the aggregates ``extra``.
 
@@ -26,14 +38,7 @@ def counted_positions(df: DataFrame, keys: list[str], value: str, extra: tuple =
     in the order of keys and values.
     """
     counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"), *extra)
-    stored = materialize(counts.orderBy(*keys, value).withColumn("_mid", F.monotonically_increasing_id()), "positions")
-    parts = stored.withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
-    everything_before = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
-    sizes = parts.groupBy("_part").agg(F.sum("_n").alias("_size"))  # a row per partition
-    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(everything_before(Window.orderBy("_part"))), F.lit(0)).alias("_offset"))
-    inside = F.coalesce(F.sum("_n").over(everything_before(Window.partitionBy("_part").orderBy("_mid"))), F.lit(0))
-    return (parts.withColumn("_inside", inside).join(F.broadcast(offsets), "_part")
-            .withColumn("_pos", F.col("_offset") + F.col("_inside")).drop("_mid", "_part", "_inside", "_offset"))
+    return running_totals(counts, [*keys, value], ["_n"]).withColumnRenamed("_n_before", "_pos")
 
 
 def exact_percentiles(df: DataFrame, keys: list[str], value: str,
