@@ -8,12 +8,12 @@ import os
 import pytest
 
 from feedpulse.plans import (
-    anomaly, audience, backtest, clients, content, etl, experiments, forecast, funnel, incidents, nightly, portfolio,
+    anomaly, audience, backtest, clients, content, etl, experiments, forecast, funnel, incidents, nightly, paths, portfolio,
     profiles, quality, reconcile, reporting)
 from feedpulse.streaming import jobs as streaming_jobs
 
 MODULES = (reporting, audience, content, quality, anomaly, backtest, forecast, experiments, portfolio, etl, clients, profiles,
-           nightly, funnel, incidents, reconcile, streaming_jobs)
+           nightly, funnel, incidents, paths, reconcile, streaming_jobs)
 JOBS = [fn for m in MODULES for name, fn in inspect.getmembers(m, inspect.isfunction)
         if name.endswith("_job") and fn.__module__ == m.__name__]
 
