@@ -1,19 +1,21 @@
 """Documents that share most of their word n-grams, joined with signature trees.
 
-The texts' distinct word n-grams (shingles) form sets; equal sets are compared once. Two
-steps find all pairs of sets whose Jaccard similarity reaches a threshold:
-
-1. Sets that may be similar are brought together. Each set has ``BANDS`` keys of minimum
-   hashes; sets that share one are tied, and tied sets form clusters. At a similarity of
-   0.9 (0.8) a pair shares no key with a probability below 1e-12 (1e-9); pairs above the
-   threshold are still likelier to meet.
-2. The sets of a cluster are compared exactly. A signature tree holds, per node, an
-   OR-combined bitmap of its sets' shingles and the range of their sizes. Two trees are
-   traversed together, and pairs of nodes that cannot overlap enough are left out, as are
-   those whose sets are connected already.
-
-Large clusters are cut into blocks by hash, so that a task compares two blocks of bounded
-size. Texts with fewer words than a shingle count as one shingle; null texts, and texts
+The texts' distinct word n-grams (shingles) form sets; equal sets are compared once. Three
+steps find links that connect all sets whose Jaccard similarity reaches a threshold:
+
+1. Sets that may be similar are brought together. Each set has keys of minimum hashes, and
+   similar sets share one: at a similarity of 0.9 (0.8) a pair shares no key with a probability
+   below 1e-12 (1e-9); pairs above the threshold are still likelier to meet.
+2. Every set is compared with one set of each of its keys, the key's centre. That connects most
+   of a group of near copies, however large, with one comparison each.
+3. Keys whose sets are not all connected yet are searched with signature trees. A tree holds, per
+   node, an OR-combined bitmap of its sets' shingles and the range of their sizes. Two nodes are
+   traversed together, and pairs that cannot overlap enough are left out, as are those whose
+   sets are connected already.
+
+Texts that merely share a template meet only under the keys they share, and only sets found
+similar are connected. Large keys are cut into blocks by hash, so that a task holds two blocks of
+bounded size. Texts with fewer words than a shingle count as one shingle; null texts, and texts
 without words, have no shingles and are linked with nothing. A text without an id is only linked
 with texts of the same set.
 """
@@ -32,7 +34,7 @@ from feedpulse.llm.components import components
 from feedpulse.llm.tables import corpus_table
 from feedpulse.session import materialize
 
-#: Shingles in one block of a cluster, about; a task holds two blocks.
+#: Shingles in one block of a key's sets, about; a task holds two blocks.
 BLOCK_SHINGLES = 3_000_000
 
 #: Bits of a node's bitmap.
@@ -156,19 +158,26 @@ def possible(tree: SignatureTree, level: int, a: np.ndarray, b: np.ndarray, thre
     return fits
 
 
-def connecting_links(sets: list[np.ndarray], threshold: float) -> list[tuple[int, int]]:
-    """Links between similar sets that connect all sets which any links connect."""
+def similar(a: np.ndarray, b: np.ndarray, threshold: float) -> bool:
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * common >= round(threshold * 100) * (len(a) + len(b) - common)
+
+
+def connecting_links(sets: list[np.ndarray], threshold: float, groups: list[int] | None = None) -> list[tuple[int, int]]:
+    """Links between similar sets that connect all sets which any links connect.
+
+    Sets of the same one of ``groups`` count as connected from the start.
+    """
     if len(sets) < 2:
         return []
     order = sorted(range(len(sets)), key=lambda i: (sets[i][:3].tolist(), len(sets[i])))  # similar sets come close together
     sets = [sets[i] for i in order]
-    group, links, percent = np.arange(len(sets)), [], round(threshold * 100)
+    group, links = np.unique([groups[i] for i in order] if groups else order, return_inverse=True)[1], []
 
     def compare(a: int, b: int) -> None:
         if group[a] == group[b]:
             return
-        common = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
-        if 100 * common >= percent * (len(sets[a]) + len(sets[b]) - common):
+        if similar(sets[a], sets[b], threshold):
             links.append((order[a], order[b]))
             group[group == group[b]] = group[a]
 
@@ -203,6 +212,56 @@ def connecting_links(sets: list[np.ndarray], threshold: float) -> list[tuple[int
     return links
 
 
+def _named_sets(rows: pa.Table, words: int) -> dict[int, np.ndarray]:
+    """The sets of rows (set, text) by name. An id may have several texts, so each set comes with all of them."""
+    found: dict[int, np.ndarray] = {}
+    for name, text in zip(rows["set"].to_pylist(), rows["text"].to_pylist(), strict=True):
+        if name not in found and _set_key(tokens := shingles(text, words)) == name:
+            found[name] = tokens
+    return found
+
+
+def _links(pairs: list[tuple[int, int]]) -> pa.Table:
+    return pa.table({"a": pa.array([a for a, _ in pairs], pa.int64()), "b": pa.array([b for _, b in pairs], pa.int64())})
+
+
+def links_to_centres(documents: DataFrame, stars: DataFrame, words: int, threshold: float) -> DataFrame:
+    """Links (a, b) of sets that are similar to their centre; ``stars`` has set, centre, doc_id, n, centres included."""
+    parts = stars.groupBy("centre").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("parts"))
+    own = F.pmod(F.xxhash64("set"), F.col("parts")).cast("int")
+    everywhere = F.sequence(F.lit(0), F.col("parts") - 1)
+    placed = stars.join(parts, "centre").select(
+        "doc_id", "set", "centre", F.explode(F.when(F.col("set") == F.col("centre"), everywhere).otherwise(F.array(own))).alias("part"))
+
+    def compare(rows: pa.Table) -> pa.Table:
+        sets, centre = _named_sets(rows, words), rows["centre"][0].as_py()
+        return _links([(name, centre) for name, tokens in sets.items() if name != centre and similar(tokens, sets[centre], threshold)])
+
+    return documents.select("doc_id", "text").join(placed, "doc_id").groupBy("centre", "part").applyInArrow(compare, "a long, b long")
+
+
+def links_within_keys(documents: DataFrame, members: DataFrame, words: int, threshold: float) -> DataFrame:
+    """Links (a, b) that connect the similar sets of every key; ``members`` has key, set, group, doc_id, n.
+
+    Left out are keys whose sets are all of one group, keys of two sets, which were compared when one was
+    the other's centre, and all but one of the keys with the same sets.
+    """
+    keys = members.groupBy("key").agg(
+        F.count("*").alias("sets"), F.bit_xor(F.xxhash64("set")).alias("which"), F.min("group").alias("least"), F.max("group").alias("most"),
+        F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks")).where("sets > 2 and least != most")
+    once = keys.groupBy("sets", "which").agg(F.min(F.struct("key", "blocks")).alias("first")).select("first.*")
+    own, other = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    placed = members.join(once, "key").select("doc_id", "set", "group", "key", own.alias("own"), other.alias("other")).select(
+        "doc_id", "set", "group", "key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+
+    def compare(rows: pa.Table) -> pa.Table:
+        sets, groups = _named_sets(rows, words), dict(zip(rows["set"].to_pylist(), rows["group"].to_pylist(), strict=True))
+        names = list(sets)
+        return _links([(names[a], names[b]) for a, b in connecting_links(list(sets.values()), threshold, [groups[name] for name in names])])
+
+    return documents.select("doc_id", "text").join(placed, "doc_id").groupBy("key", "low", "high").applyInArrow(compare, "a long, b long")
+
+
 def similar_sets(documents: DataFrame, summary: DataFrame, words: int, threshold: float) -> DataFrame:
     """Links (a, b) between names of similar sets; they connect whatever all links would connect.
 
@@ -211,32 +270,14 @@ def similar_sets(documents: DataFrame, summary: DataFrame, words: int, threshold
     sets = (summary.where("set is not null and doc_id is not null").groupBy("set")
             .agg(F.min(F.struct("doc_id", "n", "keys")).alias("first")).select("set", "first.*"))
     members = sets.select("set", F.explode("keys").alias("key"))
-    centre = members.groupBy("key").agg(F.min("set").alias("centre"), F.count("*").alias("sets")).where("sets > 1")
-    ties = members.join(centre, "key").where("set != centre").select(F.col("set").alias("a"), F.col("centre").alias("b"))
-    clusters = components(ties).withColumnRenamed("node", "set")
-    placed = clusters.join(sets.select("set", "doc_id", "n"), "set")
-    blocks = placed.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
-    chosen = materialize(placed.join(blocks, "component").select("doc_id", "set", "component", "blocks", own.alias("own")), "clusters")
-
-    def tokens(texts: pa.Array) -> pa.Array:
-        return pa.array([shingles(text, words).view(np.int64) for text in texts.to_pylist()], pa.list_(pa.int64()))
-
-    texts = documents.select("doc_id", "text").join(chosen, "doc_id").withColumn("tokens", F.arrow_udf(tokens, "array<long>")("text")).drop("text")
-    pairs = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "set", "tokens", "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-
-    def compare(rows: pa.Table) -> pa.Table:
-        sets: dict[int, np.ndarray] = {}
-        for name, tokens in zip(rows["set"].to_pylist(), rows["tokens"], strict=True):
-            if name not in sets:
-                values = np.array(tokens.as_py(), np.int64).view(np.uint64)
-                if _set_key(values) == name:  # an id may have several texts, and each set comes with all of them
-                    sets[name] = values
-        names, links = list(sets), connecting_links(list(sets.values()), threshold)
-        return pa.table({"a": pa.array([names[a] for a, _ in links], pa.int64()), "b": pa.array([names[b] for _, b in links], pa.int64())})
-
-    return pairs.groupBy("component", "low", "high").applyInArrow(compare, "a long, b long")
+    centres = members.groupBy("key").agg(F.min("set").alias("centre"), F.count("*").alias("sets")).where("sets > 1")
+    ties = members.join(centres, "key").select("set", "centre").distinct()
+    stars = materialize(ties.join(sets.select("set", "doc_id", "n"), "set"), "stars")
+    direct = materialize(links_to_centres(documents, stars, words, threshold), "links")
+    groups = components(direct).select(F.col("node").alias("set"), F.col("component").alias("group"))
+    met = sets.join(stars.select("set").distinct(), "set").join(groups, "set", "left").select(
+        "set", F.coalesce("group", "set").alias("group"), "doc_id", "n", F.explode("keys").alias("key"))
+    return direct.union(links_within_keys(documents, met, words, threshold))
 
 
 def near_duplicates(documents: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
