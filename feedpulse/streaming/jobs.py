@@ -1,7 +1,7 @@
 """Structured Streaming jobs over the app's logs.
 
-Sources are folders of Parquet files picked up incrementally (a file glob names
-the table). Progress lives in a checkpoint folder, so a stopped job resumes
+Sources are tables of Parquet files picked up incrementally (a glob names the
+table, be it files or folders of files). Progress lives in a checkpoint folder, so a stopped job resumes
 where it left off. Two kinds of job:
 
 * windowed counters: watermark on event time, per-id deduplication bounded by
@@ -13,6 +13,7 @@ where it left off. Two kinds of job:
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,18 +31,18 @@ from feedpulse.sources.tables import SCHEMAS, Tables
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None,
                 pattern: str | None = None) -> DataFrame:
-    """Stream the Parquet files of ``table`` in ``folder`` (``table*.parquet`` by default).
+    """Stream ``table`` from ``folder``: all that is named ``table*.parquet``, or ``pattern``.
 
+    Each match is a Parquet file or a folder of such files, as Spark writes a table.
     Files are taken oldest first by modification time. Event-time watermarks
     assume files land in the order their rows arrived; a file landing after a
     newer one has its rows behind the watermark, and windows may drop them.
     """
     prepare(spark)
-    reader = (spark.readStream.schema(SCHEMAS[table])
-              .option("pathGlobFilter", pattern or f"{table}*.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(os.path.join(folder, pattern or f"{table}*.parquet"))
 
 
 def _run(query) -> None:
@@ -95,7 +96,7 @@ def stream_ingest_feed(spark: SparkSession, source: str, target: str, checkpoint
 def stream_ingest_feed_job(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     out = out or work_dir(spark, "stream_ingest_feed")
     stream_ingest_feed(spark, base, f"{out}/clean", f"{out}/_checkpoint")
-    return spark.read.schema(CLEAN_SCHEMA).parquet(f"{out}/clean").select(*FEED_COLUMNS, "day")
+    return read_partitions(spark, f"{out}/clean", CLEAN_SCHEMA).select(*FEED_COLUMNS, "day")
 
 
 # ------------------------------------------------------- windowed counters

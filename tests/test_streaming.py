@@ -153,3 +153,24 @@ def test_profile_batch_replay_is_harmless(spark, scratch_dir, batch_id):
     once = sorted(map(tuple, spark.read.parquet(f"{target}/current").collect()))
     jobs.upsert_profile_batch(batch, batch_id, t.app_users, target)
     assert sorted(map(tuple, spark.read.parquet(f"{target}/current").collect())) == once
+
+
+def store_as_folder(spark, table: str, folder: str, parts: int = 3) -> str:
+    """``table`` as Spark writes it: a folder of files with names of their own."""
+    spark.read.parquet(f"{data_dir()}/{table}.parquet").repartition(parts).write.parquet(f"{folder}/{table}.parquet")
+    return folder
+
+
+def test_ingest_reads_a_table_that_is_a_folder(spark, scratch_dir):
+    got = jobs.stream_ingest_feed_job(spark, store_as_folder(spark, "feed_actions", f"{scratch_dir}/in"))
+    want = clean_actions(Tables(spark, data_dir()).feed_actions)
+    assert sorted(r[0] for r in got.select("action_id").collect()) == sorted(r[0] for r in want.select("action_id").collect())
+
+
+def test_windows_count_a_table_that_is_a_folder(spark, scratch_dir):
+    found = jobs.stream_feed_counters_job(spark, store_as_folder(spark, "feed_actions", f"{scratch_dir}/in"))
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, jobs.stream_feed_counters_job(spark, data_dir()).collect())) != []
+
+
+def test_ingest_before_anything_has_arrived(spark, scratch_dir):
+    assert jobs.stream_ingest_feed_job(spark, scratch_dir).collect() == []
