@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from feedpulse.functions.columns import feed_action_valid, norm_label
 from feedpulse.operators.actions import first_per_key
 from feedpulse.session import work_dir
+from feedpulse.sources.store import read_partitions
 from feedpulse.streaming.jobs import read_stream
 from feedpulse.streaming.state import run_batches, state_before, store_state
 
@@ -55,7 +56,7 @@ def stream_like_credit_job(spark: SparkSession, base: str, out: str | None = Non
     """Append credits for everything that has arrived in ``base`` to ``out``/credits, and return all of them."""
     out = out or work_dir(spark, "stream_like_credit")
     run_batches(read_stream(spark, base, "feed_actions", files_per_batch), f"{out}/_checkpoint", lambda batch, i: credit_batch(batch, i, out))
-    return spark.read.schema(_CREDITS).parquet(f"{out}/credits").drop("batch")
+    return read_partitions(spark, f"{out}/credits", _CREDITS).drop("batch")
 
 
 #: Likes that have a row in any case, with their views among all actions that are not late.

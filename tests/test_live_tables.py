@@ -9,7 +9,7 @@ from feedpulse.sources.tables import SCHEMAS
 from feedpulse.streaming import credit, sessions
 from oracle import assert_same, check, duck
 from table_folders import data_dir
-from test_streaming import split_table, stage
+from test_streaming import split_table, stage, store_as_folder
 
 
 def stream_in_parts(spark, scratch_dir, job, repeat):
@@ -34,6 +34,15 @@ def test_credits_match_sql(spark, scratch_dir):
     assert kept < rows / 10
 
 
+def test_credits_from_a_table_that_is_a_folder(spark, scratch_dir):
+    found = credit.stream_like_credit_job(spark, store_as_folder(spark, "feed_actions", f"{scratch_dir}/in"))
+    assert check(found, credit.STREAM_LIKE_CREDIT_SQL, data_dir()) > 0
+
+
+def test_no_credits_before_anything_has_arrived(spark, scratch_dir):
+    assert credit.stream_like_credit_job(spark, scratch_dir).collect() == []
+
+
 def expected_sessions(spark):
     found = feed_sessions_job(spark, data_dir())
     last = found.agg(F.max("session_end")).scalar()
