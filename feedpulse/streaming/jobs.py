@@ -226,4 +226,7 @@ def stream_profile_upsert_job(spark: SparkSession, base: str, out: str | None =
     out = out or work_dir(spark, "stream_profile_upsert")
     users = Tables(spark, base).app_users
     stream_profile_upsert(spark, users, base, out, f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/current").select(*CURRENT_COLUMNS)
+    unchanged = current_profiles(users, spark.createDataFrame([], _STATE_SCHEMA))
+    current = read_partitions(spark, f"{out}/current", unchanged.schema)
+    # Before the first change arrives nothing is stored, and all users are as they registered.
+    return (unchanged if current.isEmpty() else current).select(*CURRENT_COLUMNS)

@@ -174,3 +174,16 @@ def test_windows_count_a_table_that_is_a_folder(spark, scratch_dir):
 
 def test_ingest_before_anything_has_arrived(spark, scratch_dir):
     assert jobs.stream_ingest_feed_job(spark, scratch_dir).collect() == []
+
+
+def test_profile_upsert_reads_a_table_that_is_a_folder(spark, scratch_dir):
+    folder = store_as_folder(spark, "profile_updates", store_as_folder(spark, "app_users", f"{scratch_dir}/in"))
+    t = Tables(spark, data_dir())
+    want = profiles.profile_current_upsert(t.app_users, t.profile_updates)
+    assert sorted(map(str, jobs.stream_profile_upsert_job(spark, folder).collect())) == sorted(map(str, want.collect()))
+
+
+def test_profiles_before_any_change_has_arrived(spark, scratch_dir):
+    got = jobs.stream_profile_upsert_job(spark, store_as_folder(spark, "app_users", f"{scratch_dir}/in"))
+    users = Tables(spark, data_dir()).app_users
+    assert sorted(r[0] for r in got.where("updated_at is null").collect()) == sorted(r[0] for r in users.select("user_id").collect())
