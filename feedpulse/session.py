@@ -21,6 +21,13 @@ _SETTINGS = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
+#: Bytes that a task reads, and partitions of a shuffle before small ones are joined.
+_TASK_SIZES = {
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "200",
+}
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the settings the jobs depend on and return the session."""
@@ -30,6 +37,18 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def small_tasks(spark: SparkSession) -> SparkSession:
+    """Bound the memory of a task that sorts or groups log rows, and return the session.
+
+    Stored log rows take a twentieth of their size in memory or less, so with Spark's own
+    sizes a task would hold gigabytes. What the session sets itself is kept.
+    """
+    for key, value in _TASK_SIZES.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``."""
     value = spark.conf.get("spark.checkpoint.dir", None)

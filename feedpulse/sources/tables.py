@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedpulse.session import prepare
+from feedpulse.session import prepare, small_tasks
 
 _L, _I, _S, _D, _TS, _B = (T.LongType(), T.IntegerType(), T.StringType(),
                            T.DoubleType(), T.TimestampType(), T.BooleanType())
@@ -64,7 +64,7 @@ def table_path(base: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one raw table with its declared schema."""
-    prepare(spark)
+    small_tasks(prepare(spark))
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
 
 
@@ -81,7 +81,7 @@ class Tables:
     """Lazy access to the raw tables of one folder: ``Tables(spark, base).feed_actions``."""
 
     def __init__(self, spark: SparkSession, base: str):
-        self.spark = prepare(spark)
+        self.spark = small_tasks(prepare(spark))
         self.base = base
 
     def __getattr__(self, name: str) -> DataFrame:

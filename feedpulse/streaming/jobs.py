@@ -24,7 +24,7 @@ from feedpulse.operators.actions import clean_actions_between, first_per_key
 from feedpulse.operators.calendar import as_date, bucket_grid, resolve_range, utc_timestamp
 from feedpulse.plans.etl import CLEAN_SCHEMA, FEED_COLUMNS, reject_reason
 from feedpulse.plans.profiles import CURRENT_COLUMNS, current_profiles, latest_changes
-from feedpulse.session import prepare, work_dir
+from feedpulse.session import prepare, small_tasks, work_dir
 from feedpulse.sources.store import read_partitions
 from feedpulse.sources.tables import SCHEMAS, Tables
 
@@ -38,7 +38,7 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
     assume files land in the order their rows arrived; a file landing after a
     newer one has its rows behind the watermark, and windows may drop them.
     """
-    prepare(spark)
+    small_tasks(prepare(spark))
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
