@@ -19,19 +19,19 @@ from feedpulse.sources.tables import Tables
 _KEYS = ("table_name", "day", "field")
 
 
-def field_counts(table: DataFrame, name: str, fields: dict[str, Column], kind: str) -> DataFrame:
-    """Rows per arrival day, field and value: table_name, day, field, value, n."""
+def field_values(table: DataFrame, name: str, fields: dict[str, Column], kind: str) -> DataFrame:
+    """A row per delivered row and field: table_name, day of arrival, field, value."""
     entries = F.array(*(F.struct(F.lit(field).alias("field"), value.cast(kind).alias("value")) for field, value in fields.items()))
-    return (table.select(utc_day("received_at").alias("day"), F.explode(entries).alias("e")).groupBy("day", "e.field", "e.value")
-            .agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("table_name"), "day", "field", "value", "n"))
+    return table.select(F.lit(name).alias("table_name"), utc_day("received_at").alias("day"), F.inline(entries))
 
 
 def day_by_day(counts: DataFrame) -> DataFrame:
-    """Each value's rows ``now`` and on the day before (``then``)."""
-    zero = F.lit(0).cast("long")
-    now = counts.select(*_KEYS, "value", F.col("n").alias("now"), zero.alias("then"))
-    later = counts.select("table_name", F.date_add("day", 1).alias("day"), "field", "value", zero.alias("now"), F.col("n").alias("then"))
-    return now.unionByName(later).groupBy(*_KEYS, "value").agg(F.sum("now").alias("now"), F.sum("then").alias("then"))
+    """Each value's rows ``now`` and on the day before (``then``), from rows that stand for ``n`` delivered ones."""
+    n, none = F.col("n").cast("long"), F.lit(0).cast("long")
+    sides = F.array(F.struct(F.col("day"), n.alias("now"), none.alias("then")),
+                    F.struct(F.date_add("day", 1).alias("day"), none.alias("now"), n.alias("then")))
+    return (counts.select("table_name", "field", "value", F.inline(sides)).groupBy(*_KEYS, "value")
+            .agg(F.sum("now").alias("now"), F.sum("then").alias("then")))
 
 
 def _totals(pairs: DataFrame) -> DataFrame:
@@ -41,32 +41,36 @@ def _totals(pairs: DataFrame) -> DataFrame:
     return sums.where("all_now > 0 and all_then > 0").withColumn("null_change", F.col("null_now") / F.col("all_now") - F.col("null_then") / F.col("all_then"))
 
 
-def label_drift(counts: DataFrame) -> DataFrame:
+def label_drift(values: DataFrame) -> DataFrame:
     """Half the sum of changes in the share of every value, NULL being one: table_name, day, field, null_change, distance."""
-    pairs = day_by_day(counts)
+    pairs = day_by_day(values.groupBy(*_KEYS, "value").agg(F.count(F.lit(1)).alias("n")))
     change = F.abs(F.col("now") / F.col("all_now") - F.col("then") / F.col("all_then"))
     return pairs.join(_totals(pairs), list(_KEYS)).groupBy(*_KEYS, "null_change").agg((F.sum(change) / 2).alias("distance"))
 
 
-def number_drift(counts: DataFrame) -> DataFrame:
-    """The largest difference between the cumulative distributions of both days' values that are not NULL."""
-    pairs = day_by_day(counts)
-    placed = running_totals(pairs.where("value is not null"), [*_KEYS, "value"], ["now", "then"])
-    firsts = placed.groupBy(*_KEYS).agg(*(f(c).alias(a) for f, c, a in (
+def number_drift(values: DataFrame) -> DataFrame:
+    """The largest difference between the cumulative distributions of both days' values that are not NULL.
+
+    Few numbers repeat, so they are not counted per day first. NULLs are stored with the others,
+    before them, so that the totals need no second pass over the logs.
+    """
+    placed = running_totals(day_by_day(values.withColumn("n", F.lit(1))), [*_KEYS, "value"], ["now", "then"])
+    filled = placed.where("value is not null")
+    firsts = filled.groupBy(*_KEYS).agg(*(f(c).alias(a) for f, c, a in (
         (F.min, "now_before", "now_0"), (F.min, "then_before", "then_0"), (F.sum, "now", "now_n"), (F.sum, "then", "then_n"))))
     reached = lambda side: safe_div(F.col(f"{side}_before") + F.col(side) - F.col(f"{side}_0"), F.col(f"{side}_n"))
-    distances = placed.join(firsts, list(_KEYS)).groupBy(*_KEYS).agg(F.max(F.abs(reached("now") - reached("then"))).alias("distance"))
-    return _totals(pairs).join(distances, list(_KEYS), "left").select(*_KEYS, "null_change", "distance")
+    distances = filled.join(firsts, list(_KEYS)).groupBy(*_KEYS).agg(F.max(F.abs(reached("now") - reached("then"))).alias("distance"))
+    return _totals(placed).join(distances, list(_KEYS), "left").select(*_KEYS, "null_change", "distance")
 
 
 def delivery_drift_check(feed: DataFrame, messages: DataFrame, limit: float = 0.1) -> DataFrame:
     """Every checked field of both logs per day of arrival, with ``drifted`` if its values or its NULLs moved by more than ``limit``."""
     delay = lambda sent: (F.unix_micros("received_at") - F.unix_micros(sent)) / 1e6
     labels = lambda *names: {name: F.col(name) for name in names}
-    found = (label_drift(field_counts(feed, "feed_actions", labels("action", "os", "source", "app_version"), "string").unionByName(
-                 field_counts(messages, "message_actions", labels("msg_type", "os", "source"), "string")))
-             .unionByName(number_drift(field_counts(feed, "feed_actions", {"delay": delay("event_time")}, "double").unionByName(
-                 field_counts(messages, "message_actions", {"delay": delay("sent_at"), "body_len": F.col("body_len")}, "double")))))
+    found = (label_drift(field_values(feed, "feed_actions", labels("action", "os", "source", "app_version"), "string").unionByName(
+                 field_values(messages, "message_actions", labels("msg_type", "os", "source"), "string")))
+             .unionByName(number_drift(field_values(feed, "feed_actions", {"delay": delay("event_time")}, "double").unionByName(
+                 field_values(messages, "message_actions", {"delay": delay("sent_at"), "body_len": F.col("body_len")}, "double")))))
     return found.withColumn("drifted", F.coalesce(F.col("distance") > limit, F.lit(False)) | (F.abs("null_change") > limit))
 
 

@@ -48,3 +48,10 @@ def test_a_release_that_loses_a_field(spark):
     broken = t.feed_actions.withColumn("os", F.when(~day, F.col("os"))).repartition(5)
     found = drift.delivery_drift_check(broken, t.message_actions).where("table_name = 'feed_actions' and field = 'os' and abs(null_change) > 0.1").collect()
     assert [(r["day"], r["drifted"], r["null_change"] > 0.9) for r in found] == [(dt.date(2026, 2, 20), True, True)]
+
+
+def test_the_result_for_numbers_comes_from_stored_rows(spark):
+    messages = Tables(spark, data_dir()).message_actions
+    values = drift.field_values(messages, "message_actions", {"body_len": F.col("body_len")}, "double")
+    assert values.inputFiles()
+    assert not drift.number_drift(values).inputFiles()
