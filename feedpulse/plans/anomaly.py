@@ -10,6 +10,8 @@ rule scores its own small series.
 
 from __future__ import annotations
 
+from math import lcm
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,10 +35,29 @@ def _slice(slice_by: str | None, os_col: str) -> F.Column:
     return slice_label(os_col if slice_by == "os" else slice_by)
 
 
+def _mark_first(df: DataFrame, key: str, ts: str, os_col: str, configs: list[tuple[int, str | None]]) -> DataFrame:
+    """Add ``first_<key>``: for each config, whether the row is its key's first in that bucket and slice.
+
+    The sum of these marks is the number of distinct keys, so no task has to keep the keys
+    of every config. Only rows within one common multiple of the bucket widths are compared,
+    so a busy key is spread over many tasks.
+    """
+    span, at = f"_span_{key}", F.col(ts)
+    df = df.withColumn(span, bucket_start(at, lcm(*(m for m, _ in configs)))).repartition(key, span)
+    earlier = {sb: f"_earlier_{key}_{sb}" for _, sb in configs}
+    for sb, name in earlier.items():
+        w = Window.partitionBy(key, span, _slice(sb, os_col)).orderBy(ts)
+        df = df.withColumn(name, F.lag(ts).over(w))
+    marks = [F.col(key).isNotNull() & (F.col(earlier[sb]).isNull() | (bucket_start(F.col(earlier[sb]), m) < bucket_start(at, m)))
+             for m, sb in configs]
+    return df.withColumn(f"first_{key}", F.array(*marks)).drop(span, *earlier.values())
+
+
 def _expand(df: DataFrame, ts: str, os_col: str, configs: list[tuple[int, str | None]],
-            keep: list[str]) -> DataFrame:
-    entries = [F.struct(F.lit(i).alias("cfg"), bucket_start(F.col(ts), m).alias("bucket"),
-                        _slice(sb, os_col).alias("slice")) for i, (m, sb) in enumerate(configs)]
+            keys: list[str], keep: list[str]) -> DataFrame:
+    """One row per config with its bucket and slice, the marks of ``keys`` for it, and the columns ``keep``."""
+    entries = [F.struct(F.lit(i).alias("cfg"), bucket_start(F.col(ts), m).alias("bucket"), _slice(sb, os_col).alias("slice"),
+                        *(F.col(f"first_{k}")[i].alias(f"first_{k}") for k in keys)) for i, (m, sb) in enumerate(configs)]
     return df.select(*keep, F.explode(F.array(*entries)).alias("c")).select("c.*", *keep)
 
 
@@ -61,17 +82,19 @@ def series_for_configs(actions: DataFrame, messages: DataFrame, start, end,
     """
     lo, hi = utc_timestamp(start), utc_timestamp(end)
     feed = actions.filter((F.col("event_time") >= lo) & (F.col("event_time") < hi))
-    fx = _expand(feed, "event_time", "os_raw", configs, ["user_id", "action"])
+    feed = _mark_first(feed, "user_id", "event_time", "os_raw", configs)
+    fx = _expand(feed, "event_time", "os_raw", configs, ["user_id"], ["action"])
     fc = fx.groupBy("cfg", "slice", "bucket").agg(
-        F.count_distinct("user_id").alias("feed_users"),
+        F.count_if("first_user_id").alias("feed_users"),
         F.count_if(F.col("action") == "view").alias("views"),
         F.count_if(F.col("action") == "like").alias("likes"))
-    msgs = (messages.select("message_id", "sender_id", "sent_at", "os", "source").distinct()
-            .filter((F.col("sent_at") >= lo) & (F.col("sent_at") < hi)))
-    mx = _expand(msgs, "sent_at", "os", configs, ["message_id", "sender_id"])
+    msgs = messages.filter((F.col("sent_at") >= lo) & (F.col("sent_at") < hi))
+    for key in ("message_id", "sender_id"):
+        msgs = _mark_first(msgs, key, "sent_at", "os", configs)
+    mx = _expand(msgs, "sent_at", "os", configs, ["message_id", "sender_id"], [])
     mc = mx.groupBy("cfg", "slice", "bucket").agg(
-        F.count_distinct("sender_id").alias("msg_users"),
-        F.count_distinct("message_id").alias("messages"))
+        F.count_if("first_sender_id").alias("msg_users"),
+        F.count_if("first_message_id").alias("messages"))
     # The grid needs the slices first and the counts again, so both logs are read once and for all here.
     counts = materialize(fc.unionByName(mc, allowMissingColumns=True), "metric_counts")
     fc = counts.filter("feed_users is not null").select(*fc.columns)
